@@ -39,10 +39,17 @@ def register_table(spark: SparkSession, table: str, path: str, schema: StructTyp
         ddl += f" PARTITIONED BY ({parts})"
     ddl += f"{opts} LOCATION '{path}'"
     spark.sql(ddl)
-    if partition_by:
+    if partition_by and path_exists(spark, path):
         spark.catalog.recoverPartitions(table)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def table_columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
