@@ -107,7 +107,7 @@ def test_positions_then_new_commit(spark, scratch):
     register_table(spark, "positions", pos_path, ing.POSITIONS_SCHEMA, [])
     ends = ing.ingest_from_positions(spark, _messages(spark, 8), "positions", "pos_log",
                                      os.path.join(scratch, "log"), clock="timestamp")
-    assert [(r.topic, r.next_offset) for r in ends.collect()] == [("t", 8)]
+    assert ends == [("t", 0, 8)]
     assert spark.table("pos_log").count() == 3
 
 

@@ -15,13 +15,19 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
+# Any character outside ASCII; pure ASCII text is already in NFC form.
+_NON_ASCII = r"[^\x00-\x7F]"
+
+
 def nfc(c: Column) -> Column:
     """Unicode NFC form, computed in the JVM by ICU (bundled with Spark).
 
-    Null-guarded because the ICU call rejects null input.
+    The ICU call runs only for text with non-ASCII characters (ASCII text is
+    already NFC), which also keeps null input away from it.
     """
-    return F.when(c.isNotNull(), F.call_function("java_method", F.lit("com.ibm.icu.text.Normalizer"),
-                                                 F.lit("compose"), c, F.lit(False)))
+    composed = F.call_function("java_method", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c,
+                               F.lit(False))
+    return F.when(c.rlike(_NON_ASCII), composed).otherwise(c)
 
 
 def service_key(c: Column | str) -> Column:
@@ -30,11 +36,9 @@ def service_key(c: Column | str) -> Column:
     ' Roaming', 'ROAMING' and 'roaming' share one key, and so do composed and
     decomposed spellings of an accented name.
     """
-    key = F.lower(nfc(strip_space(c)))
-    return F.when(key != "", key)
+    return F.nullif(F.lower(nfc(strip_space(c))), F.lit(""))
 
 
 def client_key(c: Column | str) -> Column:
     """Client id with surrounding white space removed; empty becomes null."""
-    key = strip_space(c)
-    return F.when(key != "", key)
+    return F.nullif(strip_space(c), F.lit(""))

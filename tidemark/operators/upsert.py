@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tidemark.sources.catalog import overwrite_partitions, register_table, stage
+from tidemark.sources.catalog import overwrite_partitions, register_table, staged
 
 BUCKET = "bucket"
 
@@ -50,10 +50,13 @@ def merge_greatest(spark: SparkSession, table: str, incoming: DataFrame, keys: S
     for k in keys:
         valid = valid.where(F.col(k).isNotNull())
     reduced = reduce_greatest(valid, keys, order, values).withColumn(BUCKET, bucket_of(keys, buckets))
-    reduced = stage(reduced)
-    touched = [r[0] for r in reduced.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    stored = spark.table(table).where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
-    merged = reduce_greatest(stored.unionByName(reduced), [*keys, BUCKET], order, values)
-    overwrite_partitions(stage(merged), table)
+    with staged(reduced) as batch:
+        touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        stored = spark.table(table).where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
+        # clustering by bucket serves the grouping and leaves whole buckets per task for the write
+        both = stored.unionByName(batch).repartition(BUCKET)
+        merged = reduce_greatest(both, [*keys, BUCKET], order, values)
+        with staged(merged) as result:
+            overwrite_partitions(result, table)

@@ -30,7 +30,7 @@ from tidemark.functions.dates import DAY_FORMAT, previous_month_start
 from tidemark.operators import partitions, snapshots
 from tidemark.operators.upsert import merge_greatest, register_state_table
 from tidemark.sources.catalog import (append, clear_partition, overwrite_partitions, register_table,
-                                      session_conf, stage)
+                                      session_conf, staged)
 
 # Largest number of requested periods one run accepts (periods travel as literals).
 MAX_PERIODS = 100_000
@@ -197,10 +197,10 @@ def refresh_periods(spark: SparkSession, source: DataFrame, table: str, path: st
     """
     register_table(spark, table, path, target_schema(period_col), [period_col])
     wanted = sorted(set(periods))
-    rows = stage(latest_rows(source, wanted, "month", period_col))
-    filled = sorted(r[0] for r in rows.select(period_col).distinct().collect())
-    if filled:
-        overwrite_partitions(rows, table)
+    with staged(latest_rows(source, wanted, "month", period_col)) as rows:
+        filled = sorted(r[0] for r in rows.select(period_col).distinct().collect())
+        if filled:
+            overwrite_partitions(rows, table)
     for p in wanted:
         if p not in filled:
             clear_partition(spark, table, {period_col: p})

@@ -1,6 +1,6 @@
 """Rewrites of the service log's day partitions: de-duplication and compaction.
 
-The new rows of the chosen days are staged in the checkpoint folder first
+The new rows of the chosen days are staged as Parquet in the checkpoint folder first
 (the table cannot be read and overwritten in one job), then written with a
 dynamic partition overwrite, which swaps in each rewritten day partition and
 leaves every other partition's files alone.
@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tidemark.functions.payload import PAYLOAD_SCHEMA
 from tidemark.operators.servicelog import dedupe_days
-from tidemark.sources.catalog import overwrite_partitions, stage
+from tidemark.sources.catalog import overwrite_partitions, staged
 
 LOG_SCHEMA = StructType(list(PAYLOAD_SCHEMA.fields) + [
     StructField("update_ts", TimestampType()),
@@ -31,8 +31,8 @@ def _days(spark: SparkSession, table: str, days: list[str] | None) -> DataFrame:
 
 def dedupe_log_days(spark: SparkSession, table: str, days: list[str] | None = None) -> None:
     """Keep each distinct payload of a day once, with its earliest load time."""
-    rows = dedupe_days(_days(spark, table, days))
-    overwrite_partitions(stage(rows), table)
+    with staged(dedupe_days(_days(spark, table, days))) as rows:
+        overwrite_partitions(rows, table)
 
 
 def compact_log_days(spark: SparkSession, table: str, days: list[str] | None = None) -> None:
@@ -41,5 +41,5 @@ def compact_log_days(spark: SparkSession, table: str, days: list[str] | None = N
     A rebalance by the partition columns lets adaptive execution split very
     large days and merge small ones into files near the advisory size.
     """
-    rows = stage(_days(spark, table, days))
-    overwrite_partitions(rows.hint("rebalance", *LOG_PARTITIONS), table)
+    with staged(_days(spark, table, days)) as rows:
+        overwrite_partitions(rows.hint("rebalance", *LOG_PARTITIONS), table)

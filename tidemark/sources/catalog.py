@@ -9,6 +9,7 @@ location and recovers the partitions already on disk.
 from __future__ import annotations
 
 import contextlib
+import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,7 +84,7 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
 
     The overwrite mode is set on the session for the write, because an
     `insertInto` ignores it as a writer option.  `df` must not read `table`
-    (stage it first, see `stage`).
+    (stage it first, see `staged`).
     """
     spark = df.sparkSession
     cols = table_columns(spark, table)
@@ -117,11 +118,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the checkpoint folder, cutting its lineage.
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+@contextlib.contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """Materialise `df` once as Parquet in the checkpoint folder and read it back.
 
-    Needed before overwriting a table that `df` reads, and to keep a computed
-    result stable across several writes.
+    Cuts the lineage: needed before overwriting a table that `df` reads, and
+    keeps a result stable across several writes.  The staged folder is made
+    here and removed when the block ends.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tidemark-staging/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        _delete(spark, path)

@@ -27,7 +27,7 @@ from tidemark.functions.dates import audit_columns
 from tidemark.functions.payload import bad_value_reason, decode_text, parse_struct, payload_columns
 from tidemark.operators.messages import POSITION, latest_commits, next_positions
 from tidemark.plans.log_maintenance import LOG_PARTITIONS, LOG_SCHEMA
-from tidemark.sources.catalog import append, overwrite_partitions, register_table, stage
+from tidemark.sources.catalog import append, overwrite_partitions, register_table, staged
 
 LOG_COLUMNS = tuple(f.name for f in LOG_SCHEMA.fields)
 BATCH_COLUMN = "load_batch"
@@ -164,23 +164,23 @@ POSITIONS_SCHEMA = StructType([
 
 
 def ingest_from_positions(spark: SparkSession, messages: DataFrame, positions_table: str, table: str, path: str,
-                          *, clock: str | None = None, offset_hours: int = 3) -> DataFrame:
+                          *, clock: str | None = None, offset_hours: int = 3) -> list[tuple[str, int, int]]:
     """Batch ingestion from saved consumer positions, then save the new positions.
 
     Per topic partition the run reads offsets from its latest commit (all
     offsets without one) up to the largest offset present when the run
     starts; the upper bounds are fixed first, so the rows logged and the
     positions saved agree even if new messages arrive meanwhile.  Returns
-    the new positions.
+    the new positions (one per consumed topic partition).
     """
     register_log(spark, table, path)
     commits = spark.table(positions_table)
     start = latest_commits(commits)
     bounded = messages.join(start, on=["topic", "partition"], how="left")
     bounded = bounded.where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
-    ends = stage(next_positions(bounded, F.current_timestamp()))
-    selected = bounded.join(ends.select("topic", "partition", "next_offset"), on=["topic", "partition"])
-    selected = selected.where(F.col("offset") < F.col("next_offset"))
-    append(log_rows(selected, clock, offset_hours), table)
-    append(ends, positions_table)
-    return ends
+    with staged(next_positions(bounded, F.current_timestamp())) as ends:
+        selected = bounded.join(ends.select("topic", "partition", "next_offset"), on=["topic", "partition"])
+        selected = selected.where(F.col("offset") < F.col("next_offset"))
+        append(log_rows(selected, clock, offset_hours), table)
+        append(ends, positions_table)
+        return [(r.topic, r.partition, r.next_offset) for r in ends.select("topic", "partition", "next_offset").collect()]
