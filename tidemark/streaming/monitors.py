@@ -41,8 +41,8 @@ class _MergeCounts:
 def hourly_counts(messages: DataFrame) -> DataFrame:
     """Messages per hour of message time and normalised service (null services not counted)."""
     p = parse_struct(decode_text("value"))
-    service = payload_columns(p)[0]
-    df = messages.select(F.col("timestamp"), service_key(service).alias("service_key"))
+    parsed = messages.select("timestamp", payload_columns(p)[0])
+    df = parsed.select("timestamp", service_key("service").alias("service_key"))
     df = df.where(F.col("service_key").isNotNull())
     return df.groupBy(F.window("timestamp", HOUR).start.alias("window_start"), "service_key").agg(
         F.count(F.lit(1)).alias("messages"))
@@ -112,11 +112,11 @@ class _UpsertState:
 def service_events(messages: DataFrame) -> DataFrame:
     """Messages with a usable client and service key, as state candidates."""
     p = parse_struct(decode_text("value"))
-    service, soc, expiration_date, client_id, start_date = payload_columns(p)
-    df = messages.select(
-        client_key(client_id).alias("client_id"), service_key(service).alias("service_key"),
+    parsed = messages.select("timestamp", "topic", "partition", "offset", *payload_columns(p))
+    df = parsed.select(
+        client_key("client_id").alias("client_id"), service_key("service").alias("service_key"),
         F.col("timestamp").alias("event_ts"), "topic", F.col("partition").cast("bigint").alias("partition"),
-        "offset", soc.alias("soc"), start_date.alias("start_date"), expiration_date.alias("expiration_date"))
+        "offset", "soc", "start_date", "expiration_date")
     return df.where(F.col("client_id").isNotNull() & F.col("service_key").isNotNull())
 
 
