@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import strict_date
 from tidemark.functions.text import client_key, service_key
+from tidemark.operators.ordered import neighbour_changes
 
 PAYLOAD_DATES = ("start_date", "expiration_date")
 
@@ -96,17 +97,24 @@ def top_clients(log: DataFrame, n: int = 10) -> DataFrame:
 
 
 def soc_changes(log: DataFrame) -> DataFrame:
-    """How often each client's service code changed per service, in load order."""
+    """How often each client's service code changed per service, in load order.
+
+    Order: update_ts, start_date, expiration_date, soc (ascending, nulls
+    first).  Counts and distinct codes are plain aggregations; the neighbour
+    comparison runs on range chunks so a very active client is split.
+    """
     df = with_keys(log).where(F.col("client").isNotNull() & F.col("service_key").isNotNull()
                               & F.col("soc").isNotNull())
-    w = Window.partitionBy("client", "service_key").orderBy(
-        F.col("update_ts").asc_nulls_first(), F.col("start_date").asc_nulls_first(),
-        F.col("expiration_date").asc_nulls_first(), F.col("soc").asc_nulls_first())
-    df = df.withColumn("_changed", (F.lag("soc").over(w) != F.col("soc")).cast("int"))
-    return df.groupBy(F.col("client").alias("client_id"), "service_key").agg(
+    group = ["client", "service_key"]
+    order = [F.col(c).asc_nulls_first() for c in ("update_ts", "start_date", "expiration_date", "soc")]
+    totals = df.groupBy(*group).agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("soc").alias("distinct_socs"),
-        F.coalesce(F.sum("_changed"), F.lit(0)).cast("bigint").alias("changes"),
         F.min("update_ts").alias("first_ts"), F.max("update_ts").alias("last_ts"))
+    changes = neighbour_changes(df.select(*group, "update_ts", "start_date", "expiration_date", "soc"),
+                                group, order, "soc")
+    out = totals.join(changes, on=group, how="inner")
+    return out.select(F.col("client").alias("client_id"), "service_key", "records", "distinct_socs",
+                      "changes", "first_ts", "last_ts")
 
 
 def batches_per_day(log: DataFrame) -> DataFrame:

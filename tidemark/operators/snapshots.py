@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import OPEN_END_DATE, month_start
+from tidemark.operators.ordered import ordered_row_number
 
 # Columns of the monthly target, partition column last.
 TARGET_COLUMNS = ("client_id", "bon", "snapshot_timestamp", "create_date", "delete_date", "mondate")
@@ -89,12 +90,12 @@ def rank_versions(snapshots: DataFrame, periods: Sequence[str] | DataFrame | Non
     """Number each client's distinct active versions within each period, newest first.
 
     Repeated mapped rows count once; the full tie-break makes the numbering
-    deterministic.
+    deterministic.  Rows are range-partitioned by (month, client, version
+    order), so a client with very many versions is numbered by several tasks.
     """
     mapped = to_target_shape(active_versions(snapshots, periods)).distinct()
-    w = Window.partitionBy("mondate", "client_id").orderBy(*version_order())
-    return mapped.select("mondate", "client_id", "bon", "snapshot_timestamp", "create_date",
-                         F.row_number().over(w).alias("rank"))
+    ranked = ordered_row_number(mapped, ["mondate", "client_id"], version_order())
+    return ranked.select("mondate", "client_id", "bon", "snapshot_timestamp", "create_date", "rank")
 
 
 def timestamp_ties(snapshots: DataFrame) -> DataFrame:
