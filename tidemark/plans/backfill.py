@@ -138,7 +138,8 @@ def backfill(spark: SparkSession, source: DataFrame, calendar: DataFrame, table:
     for n, chunk in enumerate(chunks):
         if max_chunks is not None and n >= max_chunks:
             break
-        rows = latest_rows(source, chunk, grain, period_col)
+        # adaptive rebalance: few files per period, and a very large period still split across tasks
+        rows = latest_rows(source, chunk, grain, period_col).hint("rebalance", period_col)
         if legacy_parquet:
             with session_conf(spark, spark__sql__parquet__writeLegacyFormat="true"):
                 append(rows, table)
@@ -200,7 +201,7 @@ def refresh_periods(spark: SparkSession, source: DataFrame, table: str, path: st
     with staged(latest_rows(source, wanted, "month", period_col)) as rows:
         filled = sorted(r[0] for r in rows.select(period_col).distinct().collect())
         if filled:
-            overwrite_partitions(rows, table)
+            overwrite_partitions(rows.hint("rebalance", period_col), table)
     for p in wanted:
         if p not in filled:
             clear_partition(spark, table, {period_col: p})
