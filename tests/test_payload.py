@@ -126,3 +126,27 @@ def test_counts_are_consistent(spark, data_root):
         assert r.repeated_rows >= 0
     total = q.agg(F.sum("messages")).collect()[0][0]
     assert total == read_table(spark, data_dir, "broker_messages").count()
+
+
+def test_events_by_topic_day_matches_brute_force(spark, data_root):
+    import unicodedata
+
+    from tidemark.plans.message_reports import service_events_by_topic_day
+    data_dir = os.path.join(data_root, "sf0.01")
+    rows = read_table(spark, data_dir, "broker_messages").collect()
+    groups = collections.defaultdict(lambda: [0, set(), set()])
+    for r in rows:
+        service, _, _, client, _ = _python_fields(r.value)
+        key = None
+        if service is not None:
+            key = unicodedata.normalize("NFC", service.strip(" \t\n\r\x0b\x0c")).lower() or None
+        c = None if client is None else (client.strip(" \t\n\r\x0b\x0c") or None)
+        g = groups[(r.timestamp.date(), r.topic, key)]
+        g[0] += 1
+        g[1].add((r.partition, r.offset))
+        if c is not None:
+            g[2].add(c)
+    want = {k: (v[0], len(v[1]), len(v[2])) for k, v in groups.items()}
+    got = {(r.day, r.topic, r.service_key): (r.messages, r.records, r.clients)
+           for r in service_events_by_topic_day(spark, data_dir).collect()}
+    assert got == want

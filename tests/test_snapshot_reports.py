@@ -20,6 +20,7 @@ CASES = [
     (r.missing_months, r.MISSING_MONTHS_SQL),
     (r.target_partition_row_counts, r.TARGET_PARTITION_ROW_COUNTS_SQL),
     (r.reconcile_backfill, r.RECONCILE_BACKFILL_SQL),
+    (r.backfill_dry_run, r.BACKFILL_DRY_RUN_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import DAY_FORMAT, MONTH_FORMAT, SECOND_FORMAT, audit_columns, shifted_second, strict_date
+from tidemark.functions.text import client_key, service_key
 from tidemark.functions.payload import (bad_value_reason, decode_text, is_json_object,
                                         parse_struct, payload_columns)
 
@@ -159,3 +160,20 @@ def next_positions(selected: DataFrame, committed_at) -> DataFrame:
     return selected.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")).select(
         "topic", "partition", "next_offset", committed_at.alias("committed_at"))
 
+
+
+def events_by_topic_day(messages: DataFrame) -> DataFrame:
+    """Per UTC day of message time, topic and normalised service: messages, records and clients.
+
+    messages counts rows (repeated deliveries included), records distinct
+    broker positions, clients distinct trimmed payload client ids.  A null
+    service key (unreadable or missing service) is its own group.
+    """
+    p = parse_struct(decode_text("value"))
+    parsed = messages.select("topic", "partition", "offset", F.to_date("timestamp").alias("day"),
+                             *payload_columns(p))
+    df = parsed.select("day", "topic", "partition", "offset", service_key("service").alias("service_key"),
+                       client_key("client_id").alias("client"))
+    return df.groupBy("day", "topic", "service_key").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct("partition", "offset").alias("records"),
+        F.count_distinct("client").alias("clients"))

@@ -78,3 +78,23 @@ def multiset_reconcile(calendar: DataFrame, target: DataFrame, expected: DataFra
 
 def is_in(col: Column, values: list[str]) -> Column:
     return col.isin(values) if values else F.lit(False)
+
+
+def backfill_plan(calendar: DataFrame, target: DataFrame, latest: DataFrame,
+                  period_col: str = "mondate") -> DataFrame:
+    """What a backfill would do per requested period, without writing.
+
+    status: 'skip' (the target holds a row for the period), 'load' (rows
+    would be appended) or 'empty' (no active snapshot); rows_to_write is the
+    number of rows a load would append.
+    """
+    months = requested(calendar, period_col)
+    present = present_periods(target, period_col).withColumn("_present", F.lit(True))
+    counts = (latest.join(months, on=period_col, how="left_semi")
+              .groupBy(period_col).agg(F.count(F.lit(1)).alias("_rows")))
+    j = months.join(present, on=period_col, how="left").join(counts, on=period_col, how="left")
+    status = (F.when(F.col("_present"), F.lit("skip"))
+              .when(F.col("_rows") > 0, F.lit("load"))
+              .otherwise(F.lit("empty")))
+    rows = F.when(F.col("_present"), F.lit(0)).otherwise(F.coalesce("_rows", F.lit(0))).cast("bigint")
+    return j.select(period_col, status.alias("status"), rows.alias("rows_to_write"))

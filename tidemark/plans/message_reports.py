@@ -120,3 +120,8 @@ EXACT_DISTINCT_CLIENTS_PER_DAY_SQL = """
 SELECT CAST("timestamp" AS DATE) AS day, CAST(count(DISTINCT key) AS DOUBLE) AS approx_clients
 FROM broker_messages GROUP BY ALL
 """
+
+
+def service_events_by_topic_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily activations, changes, cancellations and renewals per normalised service (one topic each)."""
+    return ops.events_by_topic_day(_messages(spark, data_dir))

@@ -276,3 +276,22 @@ SELECT cal.mondate, CAST(coalesce(target_rows, 0) AS BIGINT) AS target_rows,
             WHEN NOT differs THEN 'match' ELSE 'differs' END AS status
 FROM cal LEFT JOIN g ON cal.mondate = g.mondate
 """
+
+
+def backfill_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested month: would the backfill skip it, load it (and how many rows), or find it empty."""
+    calendar = read_table(spark, data_dir, "load_calendar")
+    target = read_table(spark, data_dir, "client_monthly")
+    return partitions.backfill_plan(calendar, target, _latest(spark, data_dir))
+
+
+BACKFILL_DRY_RUN_SQL = "WITH " + LATEST_ACTIVE_CTE + """,
+cal AS (SELECT DISTINCT mondate FROM load_calendar),
+n AS (SELECT mondate, count(*) AS n FROM latest GROUP BY mondate)
+SELECT cal.mondate,
+  CASE WHEN cal.mondate IN (SELECT mondate FROM client_monthly) THEN 'skip'
+       WHEN coalesce(n.n, 0) > 0 THEN 'load' ELSE 'empty' END AS status,
+  CAST(CASE WHEN cal.mondate IN (SELECT mondate FROM client_monthly) THEN 0 ELSE coalesce(n.n, 0) END AS BIGINT)
+    AS rows_to_write
+FROM cal LEFT JOIN n ON cal.mondate = n.mondate
+"""
