@@ -124,10 +124,13 @@ def test_chunked_restart_equals_one_pass(spark, scratch):
     snaps = edge_snapshots(spark)
     cal = calendar(spark, MONTHS)
     one = bf.backfill(spark, snaps, cal, "one_pass", os.path.join(scratch, "a"))
-    first = bf.backfill(spark, snaps, cal, "chunked", os.path.join(scratch, "b"), chunk_size=1, max_chunks=2)
-    assert first.loaded == ["2022-04-01", "2022-05-01"] and first.pending == ["2022-07-01"]
-    second = bf.backfill(spark, snaps, cal, "chunked", os.path.join(scratch, "b"), chunk_size=1)
-    assert second.loaded == ["2022-07-01"]
+    first = bf.backfill(spark, snaps, cal, "chunked", os.path.join(scratch, "b"), chunk_size=2, max_chunks=1)
+    assert first.loaded == ["2022-04-01", "2022-05-01"] and first.pending == ["2022-06-01", "2022-07-01",
+                                                                                 "2022-08-01"]
+    status = {r.mondate: r.status for r in first.status.collect()}
+    assert status["2022-07-01"] == "pending" and status["2022-04-01"] == "loaded"
+    second = bf.backfill(spark, snaps, cal, "chunked", os.path.join(scratch, "b"), chunk_size=2)
+    assert second.loaded == ["2022-07-01"] and second.empty == ["2022-06-01", "2022-08-01"]
     a = sorted((_key(tuple(r)) for r in spark.table("one_pass").collect()), key=repr)
     b = sorted((_key(tuple(r)) for r in spark.table("chunked").collect()), key=repr)
     assert a == b == expected_rows()

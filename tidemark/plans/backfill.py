@@ -118,10 +118,12 @@ def backfill(spark: SparkSession, source: DataFrame, calendar: DataFrame, table:
     `source` has the client snapshot columns; `calendar` one column of
     requested periods ('yyyy-MM-dd').  The target `table` is registered over
     `path` first (a missing target is created empty; files already at `path`
-    count as rows).  `chunk_size` periods are written and committed at a time;
-    `max_chunks` stops a run after that many chunks (the rest stay pending
-    for the next run).  `legacy_parquet` writes the layout older Hive
-    readers expect.
+    count as rows).  Missing periods are taken in ascending order,
+    `chunk_size` at a time, and each chunk is written and committed before
+    the next; `max_chunks` stops a run after that many chunks (the rest stay
+    'pending' for the next run).  A chunk whose periods have no active rows
+    writes nothing.  `legacy_parquet` writes the layout older Hive readers
+    expect.
     """
     register_table(spark, table, path, target_schema(period_col), [period_col])
     requested = _requested_list(calendar)
@@ -131,39 +133,44 @@ def backfill(spark: SparkSession, source: DataFrame, calendar: DataFrame, table:
     if missing:
         probe = _source_slice(source, grain, missing).select(_period_of(grain).alias("p")).distinct()
         with_rows = {r[0] for r in probe.collect()}
-    to_load = [p for p in missing if p in with_rows]
-    size = chunk_size or max(len(to_load), 1)
-    chunks = [to_load[i:i + size] for i in range(0, len(to_load), size)]
+    size = chunk_size or max(len(missing), 1)
+    chunks = [missing[i:i + size] for i in range(0, len(missing), size)]
     done: list[str] = []
+    processed: set[str] = set()
     for n, chunk in enumerate(chunks):
         if max_chunks is not None and n >= max_chunks:
             break
+        processed.update(chunk)
+        loadable = [p for p in chunk if p in with_rows]
+        if not loadable:
+            continue
         # adaptive rebalance: few files per period, and a very large period still split across tasks
-        rows = latest_rows(source, chunk, grain, period_col).hint("rebalance", period_col)
+        rows = latest_rows(source, loadable, grain, period_col).hint("rebalance", period_col)
         if legacy_parquet:
             with session_conf(spark, spark__sql__parquet__writeLegacyFormat="true"):
                 append(rows, table)
         else:
             append(rows, table)
-        done.extend(chunk)
+        done.extend(loadable)
     written = _row_counts(spark, table, period_col, done)
     status = []
     for p in requested:
         if p in present:
             status.append((p, "skipped", 0))
-        elif p not in with_rows:
-            status.append((p, "empty", 0))
+        elif p not in processed:
+            status.append((p, "pending", 0))
         elif p in written:
             status.append((p, "loaded", int(written[p])))
         else:
-            status.append((p, "pending", 0))
+            status.append((p, "empty", 0))
     status_df = spark.createDataFrame(status, STATUS_SCHEMA)
     if period_col != "mondate":
         status_df = status_df.withColumnRenamed("mondate", period_col)
     appended = spark.table(table).where(F.col(period_col).isin(done) if done else F.lit(False))
     return BackfillResult(status=status_df, appended=appended, loaded=done,
-                          skipped=sorted(present), empty=[p for p in missing if p not in with_rows],
-                          pending=[p for p in to_load if p not in done])
+                          skipped=sorted(present),
+                          empty=[p for p in missing if p in processed and p not in written],
+                          pending=[p for p in missing if p not in processed])
 
 
 def previous_month_calendar(spark: SparkSession, clock: dt.datetime | str) -> DataFrame:
