@@ -123,3 +123,13 @@ def test_kafka_options_escape_and_verify():
     assert "kafka.sasl.jaas.config" not in relaxed
     with pytest.raises(ValueError):
         kafka_options([], ["a"])
+
+
+def test_dedupe_within_horizon(spark, scratch):
+    from tidemark.streaming.monitors import start_dedupe
+    folder, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    msgs = _messages(spark, 4)
+    msgs.unionByName(msgs).write.parquet(folder)
+    ing.drain(start_dedupe(file_stream(spark, folder), out, os.path.join(scratch, "ck"), horizon="1 day"))
+    assert spark.read.schema(MESSAGE_SCHEMA).parquet(out).count() == 4
+    assert kafka_options(["b"], ["a"], min_partitions=64)["minPartitions"] == "64"

@@ -52,12 +52,15 @@ def kafka_options(bootstrap: Sequence[str], topics: Sequence[str], *, username:
                   password: str | None = None, truststore_location: str | None = None,
                   truststore_password: str | None = None, verify_hostnames: bool = True,
                   starting_offsets: str = "earliest",
-                  max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+                  max_offsets_per_trigger: int | None = None,
+                  min_partitions: int | None = None) -> dict[str, str]:
     """Options for Spark's Kafka source: several brokers and topics, optional SASL/TLS login.
 
     Credentials go into the JAAS option quoted and escaped; host names are
     verified unless the caller opts out.  `startingOffsets` only applies to a
-    query without a checkpoint.
+    query without a checkpoint.  `max_offsets_per_trigger` bounds a
+    micro-batch over a large backlog; `min_partitions` lets Spark split a
+    busy broker partition (one hot client fills one per topic) across tasks.
     """
     if not bootstrap or not topics:
         raise ValueError("at least one broker and one topic are required")
@@ -69,6 +72,8 @@ def kafka_options(bootstrap: Sequence[str], topics: Sequence[str], *, username:
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     if username is not None:
         if password is None:
             raise ValueError("a password is required with a user name")

@@ -41,6 +41,19 @@ QUARANTINE_SCHEMA = StructType([
 ])
 
 
+def dedupe_positions_stream(messages: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Drop repeated deliveries of a broker position from a stream.
+
+    Without a horizon every position seen stays in the checkpointed state
+    (exact however late a repeat comes; use a RocksDB state store for large
+    state).  With a horizon the state expires behind a watermark on message
+    time.
+    """
+    if horizon is None:
+        return messages.dropDuplicates(list(POSITION))
+    return messages.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(list(POSITION))
+
+
 def log_rows(messages: DataFrame, clock: Column | str | None = None, offset_hours: int = 3,
              keep: Sequence[str] = ()) -> DataFrame:
     """Messages (batch or stream) as log rows; `clock` defaults to processing time."""
@@ -108,7 +121,8 @@ class LogBatchWriter:
 
 def ingest(spark: SparkSession, messages: DataFrame, table: str, path: str, checkpoint: str, *,
            clock: str | None = None, offset_hours: int = 3, topics: Sequence[str] | None = None,
-           idempotent: bool = False, dedupe: bool = False, quarantine_table: str | None = None,
+           idempotent: bool = False, dedupe: bool = False, dedupe_horizon: str | None = None,
+           quarantine_table: str | None = None,
            quarantine_path: str | None = None, trigger: str = "available_now",
            interval: str = "10 seconds", after_write: Callable[[int], None] | None = None) -> StreamingQuery:
     """Start the ingestion of a message stream into the log table.
@@ -116,7 +130,9 @@ def ingest(spark: SparkSession, messages: DataFrame, table: str, path: str, chec
     `messages` is a streaming DataFrame in the broker layout (Kafka or file
     stream).  `topics` keeps only those topics; `dedupe` drops repeated
     deliveries of a broker position, also across restarts (positions live
-    in the checkpointed state); a quarantine table receives values that are
+    in the checkpointed state; with `dedupe_horizon`, e.g. '7 days', state is
+    bounded by a watermark on message time and only repeats within that
+    horizon are dropped); a quarantine table receives values that are
     null, empty, not UTF-8 or not one JSON object, with the reason, instead
     of the log.  `trigger` is 'available_now' (drain and stop) or
     'processing_time' (always on, every `interval`).  `after_write` is called
@@ -127,7 +143,7 @@ def ingest(spark: SparkSession, messages: DataFrame, table: str, path: str, chec
     if topics:
         src = src.where(F.col("topic").isin(list(topics)))
     if dedupe:
-        src = src.dropDuplicates(list(POSITION))
+        src = dedupe_positions_stream(src, dedupe_horizon)
     keep: list[str] = []
     if quarantine_table is not None:
         if quarantine_path is None:

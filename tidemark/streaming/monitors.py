@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tidemark.functions.payload import bad_value_reason, decode_text, parse_struct, payload_columns
 from tidemark.functions.text import client_key, service_key
-from tidemark.operators.messages import POSITION
+from tidemark.streaming.ingest import dedupe_positions_stream
 from tidemark.operators.upsert import BUCKET, merge_greatest, register_state_table
 
 HOUR = "1 hour"
@@ -78,13 +78,14 @@ def start_hourly_quality(spark: SparkSession, messages: DataFrame, table: str, p
 
 
 def start_dedupe(messages: DataFrame, path: str, checkpoint: str, trigger: str = "available_now",
-                 interval: str = "1 minute") -> StreamingQuery:
+                 interval: str = "1 minute", horizon: str | None = None) -> StreamingQuery:
     """Emit each broker position the first time it is seen, to a Parquet sink at `path`.
 
     Seen positions live in the checkpointed state, so a repeat is dropped
-    however late it arrives, also after a restart.
+    however late it arrives, also after a restart (or within `horizon` of
+    message time, when given, to bound the state).
     """
-    deduped = messages.dropDuplicates(list(POSITION))
+    deduped = dedupe_positions_stream(messages, horizon)
     ws = deduped.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     ws = ws.trigger(availableNow=True) if trigger == "available_now" else ws.trigger(processingTime=interval)
     return ws.start()
