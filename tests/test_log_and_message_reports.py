@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, data_root, scale, query, sql):
+def test_matches_duckdb_statement(spark, data_root, scale, query, sql):
     data_dir = os.path.join(data_root, scale)
     assert_same(query(spark, data_dir), duck(data_dir), sql)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import servicelog as ops
 from tidemark.sources.files import read_table, use_utc
 
-# Parameters of the reports: the reference day and the look-ahead of expiries.
+# Parameters of the reports: the report day, the look-ahead of expiries, lateness and top-k sizes.
 REPORT_DAY = "2024-02-15"
 EXPIRY_WINDOW_DAYS = 30
 LATENESS_LIMIT_DAYS = 7
