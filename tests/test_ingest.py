@@ -133,3 +133,16 @@ def test_dedupe_within_horizon(spark, scratch):
     ing.drain(start_dedupe(file_stream(spark, folder), out, os.path.join(scratch, "ck"), horizon="1 day"))
     assert spark.read.schema(MESSAGE_SCHEMA).parquet(out).count() == 4
     assert kafka_options(["b"], ["a"], min_partitions=64)["minPartitions"] == "64"
+
+
+def test_processing_time_clock_is_fixed_per_batch(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    _messages(spark, 5).write.parquet(folder)
+    before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    ing.drain(ing.ingest(spark, file_stream(spark, folder), "clock_log", os.path.join(scratch, "log"),
+                         os.path.join(scratch, "ck")))
+    stamps = {r.update_ts for r in spark.table("clock_log").collect()}
+    assert len(stamps) == 1
+    (stamp,) = stamps
+    assert before + dt.timedelta(hours=3) <= stamp <= before + dt.timedelta(hours=3, minutes=5)
+    assert stamp.microsecond == 0
