@@ -208,3 +208,15 @@ def test_legacy_parquet_layout(spark, scratch, legacy, physical):
         df.write.parquet(out)
     f = glob.glob(os.path.join(out, "*.parquet"))[0]
     assert pq.ParquetFile(f).schema.column(0).physical_type == physical
+
+
+def test_listed_but_empty_partition_is_loaded(spark, scratch):
+    path = os.path.join(scratch, "t")
+    register_table(spark, "empty_part", path, bf.target_schema(), ["mondate"])
+    os.makedirs(os.path.join(path, "mondate=2022-05-01"))
+    spark.sql(f"ALTER TABLE empty_part ADD PARTITION (mondate = '2022-05-01') "
+              f"LOCATION '{os.path.join(path, 'mondate=2022-05-01')}'")
+    assert "mondate=2022-05-01" in [r[0] for r in spark.sql("SHOW PARTITIONS empty_part").collect()]
+    res = bf.backfill(spark, edge_snapshots(spark), calendar(spark, ["2022-05-01"]), "empty_part", path)
+    assert res.loaded == ["2022-05-01"]
+    assert spark.table("empty_part").count() == 1
