@@ -79,9 +79,13 @@ def dedupe_positions(messages: DataFrame) -> DataFrame:
 
 
 def producer_retries(messages: DataFrame) -> DataFrame:
-    """Groups of byte-identical key and value at two or more offsets of one topic partition."""
+    """Groups of byte-identical key and value at two or more offsets of one topic partition.
+
+    Only values the payload parser reads as one JSON object count; repeated
+    deliveries of one offset count once.
+    """
     p = parse_struct(decode_text("value"))
-    readable = messages.where(is_json_object(p) & F.is_valid_utf8(F.col("value").cast("string")))
+    readable = messages.where(is_json_object(p))
     g = readable.groupBy("topic", "partition", "key", "value").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.count_distinct("offset").alias("offsets"))
