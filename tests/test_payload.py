@@ -2,7 +2,6 @@ import collections
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.payload import PAYLOAD_FIELDS, bad_value_reason, decode_text, parse_struct
