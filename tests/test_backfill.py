@@ -159,13 +159,13 @@ def test_refresh_replaces_only_listed_months(spark, scratch):
 def test_daily_catch_up_over_two_runs(spark, scratch):
     path = os.path.join(scratch, "t")
     snaps = edge_snapshots(spark)
-    bf.catch_up_daily(spark, snaps, "daily", path, "2022-04-01", clock="2022-04-15 00:00:00")
-    bf.catch_up_daily(spark, snaps, "daily", path, "2022-04-01", clock="2022-08-01 00:00:00")
+    bf.catch_up(spark, snaps, "daily", path, "2022-04-01", clock="2022-04-15 00:00:00")
+    bf.catch_up(spark, snaps, "daily", path, "2022-04-01", clock="2022-08-01 00:00:00")
     days = {r.snap_date for r in spark.table("daily").collect()}
     assert "2022-04-20" in days and "2022-04-05" in days and "2022-07-01" in days
     assert "2022-04-25" not in days  # only a cancelled version that day
-    single = bf.catch_up_daily(spark, snaps, "daily_once", os.path.join(scratch, "u"), "2022-04-01",
-                               clock="2022-08-01 00:00:00")
+    single = bf.catch_up(spark, snaps, "daily_once", os.path.join(scratch, "u"), "2022-04-01",
+                         clock="2022-08-01 00:00:00")
     assert spark.table("daily_once").count() == spark.table("daily").count()
     assert single.skipped == []
 
@@ -220,3 +220,10 @@ def test_listed_but_empty_partition_is_loaded(spark, scratch):
     res = bf.backfill(spark, edge_snapshots(spark), calendar(spark, ["2022-05-01"]), "empty_part", path)
     assert res.loaded == ["2022-05-01"]
     assert spark.table("empty_part").count() == 1
+
+
+def test_monthly_catch_up_stops_before_clock_month(spark, scratch):
+    res = bf.catch_up(spark, edge_snapshots(spark), "monthly_catch_up", os.path.join(scratch, "t"), "2022-04-01",
+                      grain="month", clock="2022-07-15 08:00:00")
+    status = {r.mondate: r.status for r in res.status.collect()}
+    assert status == {"2022-04-01": "loaded", "2022-05-01": "loaded", "2022-06-01": "empty"}

@@ -186,14 +186,28 @@ def backfill_previous_month(spark: SparkSession, source: DataFrame, table: str,
     return backfill(spark, source, previous_month_calendar(spark, clock), table, path)
 
 
-def catch_up_daily(spark: SparkSession, source: DataFrame, table: str, path: str, start: str,
-                   clock: dt.datetime | str | None = None, period_col: str = "snap_date") -> BackfillResult:
-    """Append daily partitions for every complete day from `start` up to the day before `clock`."""
+def catch_up(spark: SparkSession, source: DataFrame, table: str, path: str, start: str, *,
+             grain: str = "day", clock: dt.datetime | str | None = None,
+             period_col: str | None = None) -> BackfillResult:
+    """Append every complete period from `start` up to the clock that the target still lacks.
+
+    Daily grain loads each day before the clock's day, monthly grain each
+    month before the clock's month; periods already holding rows are skipped,
+    so repeated runs only add what became complete since the last one.
+    """
     if clock is None:
         clock = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    last = (dt.datetime.fromisoformat(str(clock)).date() - dt.timedelta(days=1)).isoformat()
-    calendar = partitions.partition_calendar(spark, start, last, grain="day", name=period_col)
-    return backfill(spark, source, calendar, table, path, grain="day", period_col=period_col)
+    today = dt.datetime.fromisoformat(str(clock)).date()
+    if grain == "day":
+        last = (today - dt.timedelta(days=1)).isoformat()
+        name = period_col or "snap_date"
+    elif grain == "month":
+        last = (today.replace(day=1) - dt.timedelta(days=1)).replace(day=1).isoformat()
+        name = period_col or "mondate"
+    else:
+        raise ValueError(f"unknown grain {grain!r}")
+    calendar = partitions.partition_calendar(spark, start, last, grain=grain, name=name)
+    return backfill(spark, source, calendar, table, path, grain=grain, period_col=name)
 
 
 def refresh_periods(spark: SparkSession, source: DataFrame, table: str, path: str, periods: list[str],
