@@ -82,11 +82,14 @@ def producer_retries(messages: DataFrame) -> DataFrame:
     """Groups of byte-identical key and value at two or more offsets of one topic partition.
 
     Only values the payload parser reads as one JSON object count; repeated
-    deliveries of one offset count once.
+    deliveries of one offset count once.  Values are grouped by their
+    SHA-256 digest, so the shuffle carries 32 bytes per message instead of
+    the payload (which can hold kilobytes of free text).
     """
     p = parse_struct(decode_text("value"))
-    readable = messages.where(is_json_object(p))
-    g = readable.groupBy("topic", "partition", "key", "value").agg(
+    readable = messages.where(is_json_object(p)).select(
+        "topic", "partition", "key", "offset", F.sha2(F.col("value"), 256).alias("_digest"))
+    g = readable.groupBy("topic", "partition", "key", "_digest").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.count_distinct("offset").alias("offsets"))
     return g.where(F.col("offsets") >= 2).select("topic", "partition", "key", "first_offset", "last_offset",
