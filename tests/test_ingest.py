@@ -146,3 +146,14 @@ def test_processing_time_clock_is_fixed_per_batch(spark, scratch):
     (stamp,) = stamps
     assert before + dt.timedelta(hours=3) <= stamp <= before + dt.timedelta(hours=3, minutes=5)
     assert stamp.microsecond == 0
+
+
+def test_saved_start_offsets(spark, scratch):
+    from tidemark.sources.broker import starting_offsets_json
+    from tidemark.sources.catalog import register_table
+    assert starting_offsets_json([("a", 0, 5), ("a", 1, None), ("b", 0, 7)]) == '{"a": {"0": 5, "1": -2}, "b": {"0": 7}}'
+    pos_path = os.path.join(scratch, "pos")
+    spark.createDataFrame([("t", 0, 2, dt.datetime(2024, 1, 1)), ("t", 0, 5, dt.datetime(2024, 1, 2)),
+                           ("t", 3, 9, dt.datetime(2024, 1, 2))], ing.POSITIONS_SCHEMA).write.parquet(pos_path)
+    register_table(spark, "saved_pos", pos_path, ing.POSITIONS_SCHEMA, [])
+    assert ing.saved_start_offsets(spark, "saved_pos") == '{"t": {"0": 5, "3": 9}}'

@@ -8,7 +8,8 @@ file stream, which is how everything downstream is exercised offline.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField, StructType,
@@ -105,3 +106,23 @@ def read_secured_broker(spark: SparkSession, bootstrap: Sequence[str], topics: S
                           truststore_location=truststore_location, truststore_password=truststore_password,
                           verify_hostnames=True)
     return stream.select(*BROKER_COLUMNS)
+
+
+# Kafka's marker for "the earliest available offset" in a startingOffsets JSON.
+EARLIEST = -2
+
+
+def starting_offsets_json(positions: Iterable[tuple[str, int, int | None]]) -> str:
+    """startingOffsets JSON from (topic, partition, next offset) triples; None means earliest."""
+    spec: dict[str, dict[str, int]] = {}
+    for topic, partition, offset in positions:
+        spec.setdefault(topic, {})[str(partition)] = EARLIEST if offset is None else int(offset)
+    return json.dumps(spec, sort_keys=True)
+
+
+def kafka_batch(spark: SparkSession, bootstrap: Sequence[str], topics: Sequence[str], *,
+                starting_offsets: str = "earliest", ending_offsets: str = "latest", **kwargs) -> DataFrame:
+    """Read a bounded range of Kafka records as a batch (e.g. from saved consumer positions)."""
+    opts = kafka_options(bootstrap, topics, starting_offsets=starting_offsets, **kwargs)
+    opts["endingOffsets"] = ending_offsets
+    return spark.read.format("kafka").options(**opts).load()

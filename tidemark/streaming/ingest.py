@@ -27,6 +27,7 @@ from tidemark.functions.dates import audit_columns
 from tidemark.functions.payload import bad_value_reason, decode_text, parse_struct, payload_columns
 from tidemark.operators.messages import POSITION, latest_commits, next_positions
 from tidemark.plans.log_maintenance import LOG_PARTITIONS, LOG_SCHEMA
+from tidemark.sources.broker import starting_offsets_json
 from tidemark.sources.catalog import append, overwrite_partitions, register_table, staged
 
 LOG_COLUMNS = tuple(f.name for f in LOG_SCHEMA.fields)
@@ -186,7 +187,9 @@ def ingest_from_positions(spark: SparkSession, messages: DataFrame, positions_ta
     Per topic partition the run reads offsets from its latest commit (all
     offsets without one) up to the largest offset present when the run
     starts; the upper bounds are fixed first, so the rows logged and the
-    positions saved agree even if new messages arrive meanwhile.  Returns
+    positions saved agree even if new messages arrive meanwhile.  With
+    Kafka, pass a `kafka_batch` started at `saved_start_offsets` so only new
+    records are read; the position filter then changes nothing.  Returns
     the new positions (one per consumed topic partition).
     """
     register_log(spark, table, path)
@@ -200,3 +203,13 @@ def ingest_from_positions(spark: SparkSession, messages: DataFrame, positions_ta
         append(log_rows(selected, clock, offset_hours), table)
         append(ends, positions_table)
         return [(r.topic, r.partition, r.next_offset) for r in ends.select("topic", "partition", "next_offset").collect()]
+
+
+def saved_start_offsets(spark: SparkSession, positions_table: str) -> str:
+    """startingOffsets JSON for a Kafka batch read resuming at the latest saved positions.
+
+    One entry per topic partition with a commit (a short list, bounded by
+    the number of broker partitions).
+    """
+    rows = latest_commits(spark.table(positions_table)).collect()
+    return starting_offsets_json((r.topic, r.partition, r.committed_offset) for r in rows)
