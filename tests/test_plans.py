@@ -31,7 +31,8 @@ def test_no_python_evaluation(spark, data_root, report):
 def test_active_filter_reaches_scan(spark, data_root):
     text = plan(snapshot_reports.latest_active_per_client_month(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNotNull(is_cancel), EqualTo(is_cancel,0)]" in text
-    assert "partial_max" in text  # pre-reduced before the shuffle
+    tree = text.split("\n\n")[0]
+    assert "WindowGroupLimit" in tree[tree.index("Exchange"):]  # pre-reduced before the shuffle
 
 
 def test_backfill_slice_prunes_months(spark, data_root):

@@ -26,6 +26,17 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return out
 
 
+def top_per_group(df: DataFrame, group: Sequence[str], greatest: Sequence[str]) -> DataFrame:
+    """The greatest row per group by the `greatest` columns (compared in turn, nulls lowest, NaN highest).
+
+    Planned as a window group limit: each map task keeps only its best row
+    per group before the shuffle, so a hot group costs one row per task.
+    Fully tied rows are interchangeable for callers that rank whole rows.
+    """
+    w = Window.partitionBy(*group).orderBy(*[F.col(c).desc_nulls_last() for c in greatest])
+    return df.withColumn("_top_rn", F.row_number().over(w)).where(F.col("_top_rn") == 1).drop("_top_rn")
+
+
 def range_chunks(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                  chunks: int | None = None) -> DataFrame:
     """Add `_chunk`: the range partition of each row by (group, order).

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import strict_date
 from tidemark.functions.text import client_key, service_key
-from tidemark.operators.ordered import neighbour_changes
+from tidemark.operators.ordered import neighbour_changes, top_per_group
 
 PAYLOAD_DATES = ("start_date", "expiration_date")
 
@@ -43,16 +43,14 @@ def latest_state(log: DataFrame) -> DataFrame:
     """The most recent record per (client, service key).
 
     Newest update_ts wins, then the greatest start_date, expiration_date and
-    soc (code point order, nulls last).  A grouped max over that tuple, so a
-    hot client is pre-reduced on the map side.
+    soc (code point order, nulls last).  A top-1 per group, pre-reduced in
+    each map task, so a hot client does not overload one reducer.
     """
     df = with_keys(log).where(F.col("client").isNotNull() & F.col("service_key").isNotNull())
-    g = df.groupBy(F.col("client").alias("client_id"), "service_key").agg(
-        F.max(F.struct("update_ts", "start_date", "expiration_date", "soc")).alias("_top"))
-    return g.select("client_id", "service_key", F.col("_top.soc").alias("soc"),
-                    F.col("_top.start_date").alias("start_date"),
-                    F.col("_top.expiration_date").alias("expiration_date"),
-                    F.col("_top.update_ts").alias("update_ts"))
+    top = top_per_group(df.select(F.col("client").alias("client_id"), "service_key", "update_ts", "start_date",
+                                  "expiration_date", "soc"),
+                        ["client_id", "service_key"], ["update_ts", "start_date", "expiration_date", "soc"])
+    return top.select("client_id", "service_key", "soc", "start_date", "expiration_date", "update_ts")
 
 
 def active_on(log: DataFrame, day: str | dt.date) -> DataFrame:

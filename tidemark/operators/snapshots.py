@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import OPEN_END_DATE, month_start
-from tidemark.operators.ordered import ordered_row_number
+from tidemark.operators.ordered import ordered_row_number, top_per_group
 
 # Columns of the monthly target, partition column last.
 TARGET_COLUMNS = ("client_id", "bon", "snapshot_timestamp", "create_date", "delete_date", "mondate")
@@ -61,20 +61,13 @@ def to_target_shape(active: DataFrame, period: Column | str = "snapshot_month",
 def latest_per_client(mapped: DataFrame, period_name: str = "mondate") -> DataFrame:
     """Keep the newest version per (period, client_id) and add the open-ended delete_date.
 
-    Written as a grouped max over the ordered version tuple, so each map task
-    pre-reduces its rows and a hot client cannot overload one reducer.  Exact
-    repeats need no separate de-duplication: they tie on the whole tuple.
+    A top-1 per group: each map task keeps its best row per group before the
+    shuffle, so a hot client cannot overload one reducer.  Exact repeats need
+    no separate de-duplication: they tie on every column.
     """
-    top = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("_top")
-    out = mapped.groupBy(period_name, "client_id").agg(top)
-    return out.select(
-        F.col("client_id"),
-        F.col("_top.bon").alias("bon"),
-        F.col("_top.snapshot_timestamp").alias("snapshot_timestamp"),
-        F.col("_top.create_date").alias("create_date"),
-        F.lit(OPEN_END_DATE).alias("delete_date"),
-        F.col(period_name),
-    )
+    top = top_per_group(mapped, [period_name, "client_id"], VERSION_ORDER)
+    return top.select("client_id", "bon", "snapshot_timestamp", "create_date",
+                      F.lit(OPEN_END_DATE).alias("delete_date"), period_name)
 
 
 def latest_active(snapshots: DataFrame, periods: Sequence[str] | DataFrame | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tidemark.operators.ordered import top_per_group
 from tidemark.sources.catalog import overwrite_partitions, register_table, staged
 
 BUCKET = "bucket"
@@ -33,9 +34,8 @@ def register_state_table(spark: SparkSession, table: str, path: str, schema: Str
 
 def reduce_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per key, the row greatest by `order` (nulls lowest; later `values` break remaining ties)."""
-    top = F.max(F.struct(*[F.col(c) for c in (*order, *values)])).alias("_top")
-    g = rows.groupBy(*keys).agg(top)
-    return g.select(*keys, *[F.col(f"_top.{c}").alias(c) for c in (*order, *values)])
+    top = top_per_group(rows.select(*keys, *order, *values), keys, [*order, *values])
+    return top.select(*keys, *order, *values)
 
 
 def merge_greatest(spark: SparkSession, table: str, incoming: DataFrame, keys: Sequence[str],
