@@ -66,6 +66,14 @@ def bad_value_reason(value: Column | str, parsed: Column) -> Column:
     )
 
 
-def with_payload(messages, value_col: str = "value", parsed_name: str = "_parsed"):
-    """Add the parsed payload struct of `value_col` as `parsed_name` (kept for later projections)."""
-    return messages.withColumn(parsed_name, parse_struct(decode_text(value_col)))
+# Name of the parsed payload struct column added by `with_parsed`.
+PARSED = "_payload"
+
+
+def with_parsed(messages, *keep):
+    """Project `keep` columns plus the parsed payload struct, parsed once per message.
+
+    Later expressions read the struct column instead of repeating the parse,
+    which conditional expressions (CASE chains, filters) would otherwise do.
+    """
+    return messages.select(*keep, parse_struct(decode_text("value")).alias(PARSED))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import DAY_FORMAT, MONTH_FORMAT, SECOND_FORMAT, audit_columns, shifted_second, strict_date
 from tidemark.functions.text import client_key, service_key
-from tidemark.functions.payload import (bad_value_reason, decode_text, is_json_object,
-                                        parse_struct, payload_columns)
+from tidemark.functions.payload import (PARSED, bad_value_reason, decode_text, is_json_object,
+                                        payload_columns, with_parsed)
 
 POSITION = ("topic", "partition", "offset")
 
@@ -30,8 +30,7 @@ def decode(messages: DataFrame) -> DataFrame:
 
 def parsed_payload(messages: DataFrame, keep: tuple[str, ...] = POSITION) -> DataFrame:
     """Broker columns `keep` plus the five payload fields, one row per message."""
-    p = parse_struct(decode_text("value"))
-    return messages.select(*keep, p.alias("_p")).select(*keep, *payload_columns(F.col("_p")))
+    return with_parsed(messages, *keep).select(*keep, *payload_columns(F.col(PARSED)))
 
 
 def stamp(messages: DataFrame, clock: str = "timestamp", offset_hours: int = 3) -> DataFrame:
@@ -43,10 +42,10 @@ def stamp(messages: DataFrame, clock: str = "timestamp", offset_hours: int = 3)
 
 def datetime_fields(messages: DataFrame, offset_hours: int = 3) -> DataFrame:
     """Message time rendered as second, day and month texts, shifted, and payload dates read strictly."""
-    p = parse_struct(decode_text("value"))
+    p = F.col(PARSED)
     ok = is_json_object(p)
     ts = F.col("timestamp")
-    return messages.select(
+    return with_parsed(messages, "topic", "partition", "offset", "timestamp").select(
         "topic", "partition", "offset",
         F.date_format(ts, SECOND_FORMAT).alias("ts_second"),
         F.date_format(ts, DAY_FORMAT).alias("ts_day"),
@@ -59,10 +58,10 @@ def datetime_fields(messages: DataFrame, offset_hours: int = 3) -> DataFrame:
 
 def quality_by_topic_day(messages: DataFrame) -> DataFrame:
     """Per topic and UTC day: null, empty, unreadable and soc-less messages and repeated deliveries."""
-    p = parse_struct(decode_text("value"))
-    reason = bad_value_reason("value", p)
-    df = messages.select("topic", F.to_date("timestamp").alias("day"), "partition", "offset",
-                         reason.alias("reason"), p["soc"].alias("soc"))
+    p = F.col(PARSED)
+    parsed = with_parsed(messages, "topic", "timestamp", "partition", "offset", "value")
+    df = parsed.select("topic", F.to_date("timestamp").alias("day"), "partition", "offset",
+                       bad_value_reason("value", p).alias("reason"), p["soc"].alias("soc"))
     return df.groupBy("topic", "day").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("reason") == "null").alias("null_values"),
@@ -86,8 +85,10 @@ def producer_retries(messages: DataFrame) -> DataFrame:
     SHA-256 digest, so the shuffle carries 32 bytes per message instead of
     the payload (which can hold kilobytes of free text).
     """
-    p = parse_struct(decode_text("value"))
-    readable = messages.where(is_json_object(p)).select(
+    parsed = with_parsed(messages, "topic", "partition", "key", "offset", "value")
+    flagged = parsed.select("topic", "partition", "key", "offset", "value",
+                            is_json_object(F.col(PARSED)).alias("_readable"))
+    readable = flagged.where("_readable").select(
         "topic", "partition", "key", "offset", F.sha2(F.col("value"), 256).alias("_digest"))
     g = readable.groupBy("topic", "partition", "key", "_digest").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
@@ -176,9 +177,8 @@ def events_by_topic_day(messages: DataFrame) -> DataFrame:
     broker positions, clients distinct trimmed payload client ids.  A null
     service key (unreadable or missing service) is its own group.
     """
-    p = parse_struct(decode_text("value"))
-    parsed = messages.select("topic", "partition", "offset", F.to_date("timestamp").alias("day"),
-                             *payload_columns(p))
+    parsed = with_parsed(messages, "topic", "partition", "offset", F.to_date("timestamp").alias("day"))
+    parsed = parsed.select("topic", "partition", "offset", "day", *payload_columns(F.col(PARSED)))
     df = parsed.select("day", "topic", "partition", "offset", service_key("service").alias("service_key"),
                        client_key("client_id").alias("client"))
     return df.groupBy("day", "topic", "service_key").agg(

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from tidemark.functions.dates import audit_columns
-from tidemark.functions.payload import bad_value_reason, decode_text, parse_struct, payload_columns
+from tidemark.functions.dates import DAY_FORMAT, MONTH_FORMAT, audit_columns
+from tidemark.functions.payload import PARSED, bad_value_reason, payload_columns, with_parsed
 from tidemark.operators.messages import POSITION, latest_commits, next_positions
 from tidemark.plans.log_maintenance import LOG_PARTITIONS, LOG_SCHEMA
 from tidemark.sources.broker import starting_offsets_json
@@ -56,13 +56,22 @@ def dedupe_positions_stream(messages: DataFrame, horizon: str | None = None) ->
 
 
 def log_rows(messages: DataFrame, clock: Column | str | None = None, offset_hours: int = 3,
-             keep: Sequence[str] = ()) -> DataFrame:
-    """Messages (batch or stream) as log rows; `clock` defaults to processing time."""
+             keep: Sequence[str] = (), with_reason: bool = False) -> DataFrame:
+    """Messages (batch or stream) as log rows; `clock` defaults to processing time.
+
+    `keep` broker columns are carried along; `with_reason` adds `_reason`,
+    why the value cannot be ingested (null when it can).
+    """
     c = F.current_timestamp() if clock is None else (F.col(clock) if isinstance(clock, str) else clock)
-    parsed = parse_struct(decode_text("value"))
     audit = audit_columns(c, offset_hours)
-    return messages.select(*keep, *payload_columns(parsed), audit["update_ts"].alias("update_ts"),
-                           audit["update_month"].alias("update_month"), audit["update_date"].alias("update_date"))
+    stamped = messages.select(*messages.columns, audit["update_ts"].alias("update_ts"))
+    parsed = with_parsed(stamped, *keep, *(["value"] if with_reason and "value" not in keep else []), "update_ts")
+    p = F.col(PARSED)
+    extra = [bad_value_reason("value", p).alias("_reason")] if with_reason else []
+    ts = F.col("update_ts")
+    return parsed.select(*keep, *extra, *payload_columns(p), ts,
+                         F.date_format(ts, MONTH_FORMAT).alias("update_month"),
+                         F.date_format(ts, DAY_FORMAT).alias("update_date"))
 
 
 def register_log(spark: SparkSession, table: str, path: str, idempotent: bool = False) -> None:
@@ -150,9 +159,8 @@ def ingest(spark: SparkSession, messages: DataFrame, table: str, path: str, chec
         if quarantine_path is None:
             raise ValueError("a quarantine table needs a path")
         register_table(spark, quarantine_table, quarantine_path, QUARANTINE_SCHEMA, [])
-        keep = ["topic", "partition", "offset", "value",
-                bad_value_reason("value", parse_struct(decode_text("value"))).alias("_reason")]
-    stamped = log_rows(src, clock, offset_hours, keep=keep)
+        keep = ["topic", "partition", "offset", "value"]
+    stamped = log_rows(src, clock, offset_hours, keep=keep, with_reason=quarantine_table is not None)
     writer = LogBatchWriter(table, idempotent, stream_id(checkpoint), quarantine_table, after_write)
     ws = stamped.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if trigger == "available_now":

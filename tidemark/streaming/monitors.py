@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from tidemark.functions.payload import bad_value_reason, decode_text, parse_struct, payload_columns
+from tidemark.functions.payload import PARSED, bad_value_reason, payload_columns, with_parsed
 from tidemark.functions.text import client_key, service_key
 from tidemark.streaming.ingest import dedupe_positions_stream
 from tidemark.operators.upsert import BUCKET, merge_greatest, register_state_table
@@ -40,8 +40,7 @@ class _MergeCounts:
 
 def hourly_counts(messages: DataFrame) -> DataFrame:
     """Messages per hour of message time and normalised service (null services not counted)."""
-    p = parse_struct(decode_text("value"))
-    parsed = messages.select("timestamp", payload_columns(p)[0])
+    parsed = with_parsed(messages, "timestamp").select("timestamp", payload_columns(F.col(PARSED))[0])
     df = parsed.select("timestamp", service_key("service").alias("service_key"))
     df = df.where(F.col("service_key").isNotNull())
     return df.groupBy(F.window("timestamp", HOUR).start.alias("window_start"), "service_key").agg(
@@ -50,9 +49,8 @@ def hourly_counts(messages: DataFrame) -> DataFrame:
 
 def hourly_quality(messages: DataFrame) -> DataFrame:
     """All and unreadable messages per hour of message time."""
-    p = parse_struct(decode_text("value"))
-    bad = bad_value_reason("value", p).isNotNull()
-    df = messages.select("timestamp", bad.alias("bad"))
+    parsed = with_parsed(messages, "timestamp", "value")
+    df = parsed.select("timestamp", bad_value_reason("value", F.col(PARSED)).isNotNull().alias("bad"))
     return df.groupBy(F.window("timestamp", HOUR).start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if("bad").alias("unreadable"))
 
@@ -112,8 +110,8 @@ class _UpsertState:
 
 def service_events(messages: DataFrame) -> DataFrame:
     """Messages with a usable client and service key, as state candidates."""
-    p = parse_struct(decode_text("value"))
-    parsed = messages.select("timestamp", "topic", "partition", "offset", *payload_columns(p))
+    parsed = with_parsed(messages, "timestamp", "topic", "partition", "offset")
+    parsed = parsed.select("timestamp", "topic", "partition", "offset", *payload_columns(F.col(PARSED)))
     df = parsed.select(
         client_key("client_id").alias("client_id"), service_key("service").alias("service_key"),
         F.col("timestamp").alias("event_ts"), "topic", F.col("partition").cast("bigint").alias("partition"),
