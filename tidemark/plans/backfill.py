@@ -222,7 +222,7 @@ def refresh_periods(spark: SparkSession, source: DataFrame, table: str, path: st
     with staged(latest_rows(source, wanted, "month", period_col)) as rows:
         filled = sorted(r[0] for r in rows.select(period_col).distinct().collect())
         if filled:
-            overwrite_partitions(rows.hint("rebalance", period_col), table)
+            overwrite_partitions(rows, table, rebalance=True)
     for p in wanted:
         if p not in filled:
             clear_partition(spark, table, {period_col: p})

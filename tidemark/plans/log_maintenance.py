@@ -32,7 +32,7 @@ def _days(spark: SparkSession, table: str, days: list[str] | None) -> DataFrame:
 def dedupe_log_days(spark: SparkSession, table: str, days: list[str] | None = None) -> None:
     """Keep each distinct payload of a day once, with its earliest load time."""
     with staged(dedupe_days(_days(spark, table, days))) as rows:
-        overwrite_partitions(rows, table)
+        overwrite_partitions(rows, table, rebalance=True)
 
 
 def compact_log_days(spark: SparkSession, table: str, days: list[str] | None = None) -> None:
@@ -42,4 +42,4 @@ def compact_log_days(spark: SparkSession, table: str, days: list[str] | None = N
     large days and merge small ones into files near the advisory size.
     """
     with staged(_days(spark, table, days)) as rows:
-        overwrite_partitions(rows.hint("rebalance", *LOG_PARTITIONS), table)
+        overwrite_partitions(rows, table, rebalance=True)

@@ -79,17 +79,26 @@ def session_conf(spark: SparkSession, **settings: str) -> Iterator[None]:
                 spark.conf.set(k, v)
 
 
-def overwrite_partitions(df: DataFrame, table: str) -> None:
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def overwrite_partitions(df: DataFrame, table: str, rebalance: bool = False) -> None:
     """Replace exactly the partitions present in `df`; all others keep their files.
 
     The overwrite mode is set on the session for the write, because an
     `insertInto` ignores it as a writer option.  `df` must not read `table`
-    (stage it first, see `staged`).
+    (stage it first, see `staged`).  `rebalance` first spreads rows by the
+    table's partition columns with an adaptive rebalance, so each partition
+    gets a few files of the advisory size instead of one per task.
     """
     spark = df.sparkSession
     cols = table_columns(spark, table)
+    out = df.select(*cols)
+    if rebalance:
+        out = out.hint("rebalance", *partition_columns(spark, table))
     with session_conf(spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
-        df.select(*cols).write.insertInto(table, overwrite=True)
+        out.write.insertInto(table, overwrite=True)
 
 
 def clear_partition(spark: SparkSession, table: str, spec: dict[str, str]) -> None:
