@@ -20,10 +20,6 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
-
-
 def register_table(spark: SparkSession, table: str, path: str, schema: StructType,
                    partition_by: Sequence[str], options: dict[str, str] | None = None) -> None:
     """Create `table` over `path` unless the catalog already has it, then recover partitions.
@@ -38,7 +34,8 @@ def register_table(spark: SparkSession, table: str, path: str, schema: StructTyp
     ddl = f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({cols}) USING parquet"
     if partition_by:
         ddl += f" PARTITIONED BY ({parts})"
-    ddl += f"{opts} LOCATION '{path}'"
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    ddl += f"{opts} LOCATION '{location}'"
     spark.sql(ddl)
     if partition_by and path_exists(spark, path):
         spark.catalog.recoverPartitions(table)
@@ -105,7 +102,7 @@ def clear_partition(spark: SparkSession, table: str, spec: dict[str, str]) -> No
     """Leave a partition with no rows, by a static overwrite with an empty selection."""
     schema = spark.table(table).schema
     data = StructType([f for f in schema.fields if f.name not in spec])
-    view = "_tidemark_empty_rows"
+    view = f"_tidemark_empty_{uuid.uuid4().hex}"
     spark.createDataFrame([], data).createOrReplaceTempView(view)
     part = ", ".join(f"`{k}` = '{v}'" for k, v in spec.items())
     try:
