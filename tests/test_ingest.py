@@ -157,3 +157,19 @@ def test_saved_start_offsets(spark, scratch):
                            ("t", 3, 9, dt.datetime(2024, 1, 2))], ing.POSITIONS_SCHEMA).write.parquet(pos_path)
     register_table(spark, "saved_pos", pos_path, ing.POSITIONS_SCHEMA, [])
     assert ing.saved_start_offsets(spark, "saved_pos") == '{"t": {"0": 5, "3": 9}}'
+
+
+def test_quarantine_replay_is_idempotent(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    bad = spark.createDataFrame([(None, b"{oops", "t", 0, 10, dt.datetime(2024, 3, 1), 0)], MESSAGE_SCHEMA)
+    _messages(spark, 2).unionByName(bad).write.parquet(folder)
+    kwargs = dict(clock="timestamp", idempotent=True, quarantine_table="q_idem",
+                  quarantine_path=os.path.join(scratch, "bad"))
+    q = ing.ingest(spark, file_stream(spark, folder), "q_idem_log", os.path.join(scratch, "log"),
+                   os.path.join(scratch, "ck"), after_write=_Crash(), **kwargs)
+    with pytest.raises(Exception):
+        ing.drain(q)
+    ing.drain(ing.ingest(spark, file_stream(spark, folder), "q_idem_log", os.path.join(scratch, "log"),
+                         os.path.join(scratch, "ck"), **kwargs))
+    assert spark.table("q_idem").count() == 1
+    assert spark.table("q_idem_log").count() == 2

@@ -105,24 +105,24 @@ class LogBatchWriter:
         self.quarantine = quarantine
         self.after_write = after_write
 
-    def _write_log(self, rows: DataFrame, batch_id: int) -> None:
+    def _write(self, rows: DataFrame, table: str, batch_id: int) -> None:
         if self.idempotent:
             tagged = rows.withColumn(BATCH_COLUMN, F.lit(f"{self.stream}-{batch_id:012d}"))
-            overwrite_partitions(tagged, self.table)
+            overwrite_partitions(tagged, table)
         else:
-            append(rows, self.table)
+            append(rows, table)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.quarantine is None:
-            self._write_log(batch.select(*LOG_COLUMNS), batch_id)
+            self._write(batch.select(*LOG_COLUMNS), self.table, batch_id)
         else:
             batch = batch.persist()
             try:
                 good = batch.where(F.col("_reason").isNull()).select(*LOG_COLUMNS)
                 bad = batch.where(F.col("_reason").isNotNull()).select(
                     "topic", "partition", "offset", "value", F.col("_reason").alias("reason"))
-                append(bad, self.quarantine)
-                self._write_log(good, batch_id)
+                self._write(bad, self.quarantine, batch_id)
+                self._write(good, self.table, batch_id)
             finally:
                 batch.unpersist()
         if self.after_write is not None:
@@ -144,7 +144,8 @@ def ingest(spark: SparkSession, messages: DataFrame, table: str, path: str, chec
     bounded by a watermark on message time and only repeats within that
     horizon are dropped); a quarantine table receives values that are
     null, empty, not UTF-8 or not one JSON object, with the reason, instead
-    of the log.  `trigger` is 'available_now' (drain and stop) or
+    of the log (written the same way as the log, so also exactly once with
+    `idempotent`).  `trigger` is 'available_now' (drain and stop) or
     'processing_time' (always on, every `interval`).  `after_write` is called
     after a batch is written and before it is committed.
     """
@@ -158,7 +159,11 @@ def ingest(spark: SparkSession, messages: DataFrame, table: str, path: str, chec
     if quarantine_table is not None:
         if quarantine_path is None:
             raise ValueError("a quarantine table needs a path")
-        register_table(spark, quarantine_table, quarantine_path, QUARANTINE_SCHEMA, [])
+        q_schema, q_parts = QUARANTINE_SCHEMA, []
+        if idempotent:
+            q_schema = StructType(list(q_schema.fields) + [StructField(BATCH_COLUMN, StringType())])
+            q_parts = [BATCH_COLUMN]
+        register_table(spark, quarantine_table, quarantine_path, q_schema, q_parts)
         keep = ["topic", "partition", "offset", "value"]
     stamped = log_rows(src, clock, offset_hours, keep=keep, with_reason=quarantine_table is not None)
     writer = LogBatchWriter(table, idempotent, stream_id(checkpoint), quarantine_table, after_write)
