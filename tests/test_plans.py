@@ -51,3 +51,9 @@ def test_top_k_limits_before_shuffle(spark, data_root):
 def test_projection_prunes_columns(spark, data_root):
     text = plan(log_reports.log_partition_row_counts(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<update_ts:timestamp,update_month:string,update_date:string>" in text
+
+
+def test_calendar_months_reach_scan(spark, data_root):
+    text = plan(snapshot_reports.filter_active_months(spark, os.path.join(data_root, "sf0.001")))
+    assert "In(snapshot_month, [2022-01-01," in text
+    assert "Join" not in text.split("\n\n")[0]

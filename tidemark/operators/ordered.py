@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 CHUNK = "_chunk"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    out = left.join(right, on=cond, how="inner")
-    for k in keys:
-        out = out.drop(right[k])
-    return out
+GROUP = "_group"
+
+
+def _with_group_key(df: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One struct column for the group: never null, and struct equality treats null fields as equal."""
+    return df.withColumn(GROUP, F.struct(*[F.col(g) for g in group]))
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], greatest: Sequence[str]) -> DataFrame:
@@ -39,7 +39,7 @@ def top_per_group(df: DataFrame, group: Sequence[str], greatest: Sequence[str])
 
 def range_chunks(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                  chunks: int | None = None) -> DataFrame:
-    """Add `_chunk`: the range partition of each row by (group, order).
+    """Add `_chunk`: the range partition of each row by (group, order), and `_group`.
 
     Chunks of one group hold consecutive runs of its order, so chunk number
     order is row order.  Every later use of the result must come from the
@@ -49,14 +49,14 @@ def range_chunks(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    return df.repartitionByRange(n, *keys).withColumn(CHUNK, F.spark_partition_id())
+    return _with_group_key(df.repartitionByRange(n, *keys), group).withColumn(CHUNK, F.spark_partition_id())
 
 
-def chunk_offsets(chunked: DataFrame, group: Sequence[str]) -> DataFrame:
+def chunk_offsets(chunked: DataFrame) -> DataFrame:
     """Per (group, chunk): rows of the group in earlier chunks."""
-    sizes = chunked.groupBy(*group, CHUNK).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(*group).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    return sizes.select(*group, CHUNK, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    sizes = chunked.groupBy(GROUP, CHUNK).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(GROUP).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select(GROUP, CHUNK, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
 
 
 def ordered_row_number(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "rank",
@@ -64,13 +64,16 @@ def ordered_row_number(df: DataFrame, group: Sequence[str], order: Sequence[Colu
     """`row_number() over (partition by group order by order)`, without one task per group.
 
     The order must be total within a group for the numbering to be
-    deterministic (as for any row_number).
+    deterministic (as for any row_number).  The rows stay partitioned by
+    (chunk, group) from the window to the join with the small per-chunk
+    offsets, so only the offsets move.
     """
     chunked = range_chunks(df, group, order, chunks)
-    local = Window.partitionBy(CHUNK, *group).orderBy(*order)
+    local = Window.partitionBy(CHUNK, GROUP).orderBy(*order)
     numbered = chunked.withColumn("_local", F.row_number().over(local))
-    out = _null_safe_join(numbered, chunk_offsets(chunked, group), [*group, CHUNK])
-    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(CHUNK, "_local", "_offset")
+    out = numbered.join(chunk_offsets(chunked), on=[CHUNK, GROUP], how="inner")
+    return (out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop(CHUNK, GROUP, "_local", "_offset"))
 
 
 def neighbour_changes(df: DataFrame, group: Sequence[str], order: Sequence[Column], value: str,
@@ -82,15 +85,16 @@ def neighbour_changes(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     of the group's next chunk.
     """
     chunked = range_chunks(df, group, order, chunks)
-    local = Window.partitionBy(CHUNK, *group).orderBy(*order)
-    marked = chunked.select(*group, CHUNK, F.col(value).alias("_v"),
+    local = Window.partitionBy(CHUNK, GROUP).orderBy(*order)
+    marked = chunked.select(*group, GROUP, CHUNK, F.col(value).alias("_v"),
                             F.row_number().over(local).alias("_i"),
                             F.lag(value).over(local).alias("_prev"))
     marked = marked.withColumn("_chg", ((F.col("_i") > 1) & ~F.col("_prev").eqNullSafe(F.col("_v"))).cast("int"))
-    per_chunk = marked.groupBy(*group, CHUNK).agg(
+    per_chunk = marked.groupBy(GROUP, CHUNK).agg(
         F.coalesce(F.sum("_chg"), F.lit(0)).alias("_inner"),
         F.min_by("_v", "_i").alias("_first"), F.max_by("_v", "_i").alias("_last"))
-    w = Window.partitionBy(*group).orderBy(CHUNK)
+    w = Window.partitionBy(GROUP).orderBy(CHUNK)
     border = (~F.lag("_last").over(w).eqNullSafe(F.col("_first"))) & F.lag(CHUNK).over(w).isNotNull()
     stitched = per_chunk.withColumn("_border", border.cast("int"))
-    return stitched.groupBy(*group).agg((F.sum("_inner") + F.sum("_border")).cast("bigint").alias("changes"))
+    totals = stitched.groupBy(GROUP).agg((F.sum("_inner") + F.sum("_border")).cast("bigint").alias("changes"))
+    return totals.select(*[F.col(f"{GROUP}.{g}").alias(g) for g in group], "changes")

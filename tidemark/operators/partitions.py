@@ -28,6 +28,30 @@ def requested(calendar: DataFrame, name: str = "mondate") -> DataFrame:
     return calendar.select(F.col(calendar.columns[0]).alias(name)).where(F.col(name).isNotNull()).distinct()
 
 
+# Largest period list turned into scan literals; beyond it a semi join is used.
+MAX_LITERAL_PERIODS = 10_000
+
+
+def period_values(calendar: DataFrame, limit: int = MAX_LITERAL_PERIODS) -> list[str] | None:
+    """The distinct requested periods as a short sorted list, or None when there are more than `limit`."""
+    rows = requested(calendar, "p").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return sorted(r[0] for r in rows)
+
+
+def restrict_to_periods(df: DataFrame, calendar: DataFrame, period_col: str) -> DataFrame:
+    """Rows of `df` whose `period_col` is a requested period.
+
+    A bounded list of periods becomes an IN filter the scan can prune with;
+    a longer one falls back to a semi join.
+    """
+    values = period_values(calendar)
+    if values is None:
+        return df.join(requested(calendar, period_col), on=period_col, how="left_semi").select(*df.columns)
+    return df.where(F.col(period_col).isin(values)) if values else df.where(F.lit(False))
+
+
 def present_periods(target: DataFrame, period_col: str = "mondate") -> DataFrame:
     """Periods holding at least one row of the target."""
     return target.select(period_col).distinct()
@@ -55,10 +79,8 @@ def multiset_reconcile(calendar: DataFrame, target: DataFrame, expected: DataFra
     'match' or 'differs'.
     """
     months = requested(calendar, period_col)
-    t = (target.join(months, on=period_col, how="left_semi")
-         .groupBy(*columns).agg(F.count(F.lit(1)).alias("tn")))
-    e = (expected.join(months, on=period_col, how="left_semi")
-         .groupBy(*columns).agg(F.count(F.lit(1)).alias("en")))
+    t = restrict_to_periods(target, calendar, period_col).groupBy(*columns).agg(F.count(F.lit(1)).alias("tn"))
+    e = restrict_to_periods(expected, calendar, period_col).groupBy(*columns).agg(F.count(F.lit(1)).alias("en"))
     cond = [t[c].eqNullSafe(e[c]) for c in columns]
     j = t.join(e, on=cond, how="full_outer").select(
         F.coalesce(t[period_col], e[period_col]).alias(period_col),
@@ -90,7 +112,7 @@ def backfill_plan(calendar: DataFrame, target: DataFrame, latest: DataFrame,
     """
     months = requested(calendar, period_col)
     present = present_periods(target, period_col).withColumn("_present", F.lit(True))
-    counts = (latest.join(months, on=period_col, how="left_semi")
+    counts = (restrict_to_periods(latest, calendar, period_col)
               .groupBy(period_col).agg(F.count(F.lit(1)).alias("_rows")))
     j = months.join(present, on=period_col, how="left").join(counts, on=period_col, how="left")
     status = (F.when(F.col("_present"), F.lit("skip"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import OPEN_END_DATE, month_start
 from tidemark.operators.ordered import ordered_row_number, top_per_group
+from tidemark.operators.partitions import restrict_to_periods
 
 # Columns of the monthly target, partition column last.
 TARGET_COLUMNS = ("client_id", "bon", "snapshot_timestamp", "create_date", "delete_date", "mondate")
@@ -33,15 +34,15 @@ def active_versions(snapshots: DataFrame, periods: Sequence[str] | DataFrame | N
                     period_col: str = "snapshot_month") -> DataFrame:
     """Rows whose cancel flag is exactly '0' (untrimmed; null fails), optionally of some periods.
 
-    `periods` may be a short list of values (pushed to the scan as literals) or
-    a DataFrame with one column of periods (a semi join; repeats count once).
+    `periods` may be a list of values or a calendar DataFrame with one column
+    of periods (repeats count once); either way a bounded list reaches the
+    scan as literals, so a source partitioned by period is pruned.
     """
     df = snapshots.where(F.col("is_cancel") == F.lit(ACTIVE_FLAG))
     if periods is None:
         return df
     if isinstance(periods, DataFrame):
-        values = periods.select(F.col(periods.columns[0]).alias(period_col))
-        return df.join(values, on=period_col, how="left_semi").select(*snapshots.columns)
+        return restrict_to_periods(df, periods, period_col)
     return df.where(F.col(period_col).isin(list(periods)))
 
 

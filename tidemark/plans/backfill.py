@@ -90,10 +90,10 @@ def latest_rows(source: DataFrame, periods: list[str], grain: str = "month",
 
 
 def _requested_list(calendar: DataFrame) -> list[str]:
-    rows = partitions.requested(calendar, "p").limit(MAX_PERIODS + 1).collect()
-    if len(rows) > MAX_PERIODS:
+    values = partitions.period_values(calendar, MAX_PERIODS)
+    if values is None:
         raise ValueError(f"more than {MAX_PERIODS} requested periods; split the calendar")
-    return sorted(r[0] for r in rows)
+    return values
 
 
 def _present(spark: SparkSession, table: str, period_col: str, wanted: list[str]) -> set[str]:

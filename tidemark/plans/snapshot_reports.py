@@ -35,7 +35,7 @@ def filter_active_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active snapshot rows (flag exactly '0') of the months listed in load_calendar."""
     snaps = _snapshots(spark, data_dir)
     calendar = read_table(spark, data_dir, "load_calendar")
-    return snapshots.active_versions(snaps, partitions.requested(calendar, "snapshot_month"))
+    return snapshots.active_versions(snaps, calendar)
 
 
 FILTER_ACTIVE_MONTHS_SQL = """
@@ -48,7 +48,7 @@ def rank_client_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each distinct active version within its client and requested month, newest first."""
     snaps = _snapshots(spark, data_dir)
     calendar = read_table(spark, data_dir, "load_calendar")
-    return snapshots.rank_versions(snaps, partitions.requested(calendar, "snapshot_month"))
+    return snapshots.rank_versions(snaps, calendar)
 
 
 RANK_CLIENT_VERSIONS_SQL = """
