@@ -21,6 +21,19 @@ POSITION = ("topic", "partition", "offset")
 # Offsets are cut into blocks of this many for gap search, bounding each window partition.
 GAP_BLOCK = 1 << 16
 
+# Largest number of rows of a small side that a join broadcasts after counting it.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark `df` for broadcast when it has at most `max_rows` rows (counted, not estimated).
+
+    Beyond that the join stays a shuffle join, where adaptive execution
+    splits a skewed key.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
 
 def decode(messages: DataFrame) -> DataFrame:
     """Key and value as text, with the broker position."""
@@ -129,9 +142,13 @@ def latest_commits(commits: DataFrame) -> DataFrame:
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per topic partition of the messages: committed position, end offset and records pending."""
+    """Per topic partition of the messages: committed position, end offset and records pending.
+
+    The latest commit per partition (one row per broker partition) is
+    broadcast after a row count, so the messages are not shuffled to meet it.
+    """
     pos = messages.select("topic", "partition", "offset")
-    j = pos.join(latest_commits(commits), on=["topic", "partition"], how="left")
+    j = pos.join(broadcast_if_small(latest_commits(commits)), on=["topic", "partition"], how="left")
     pending = F.when(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")),
                      F.col("offset"))
     return j.groupBy("topic", "partition").agg(
@@ -158,7 +175,7 @@ def approx_clients_per_day(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def messages_from_position(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Messages at or after their partition's latest committed position (all, without a commit)."""
-    j = messages.join(latest_commits(commits), on=["topic", "partition"], how="left")
+    j = messages.join(broadcast_if_small(latest_commits(commits)), on=["topic", "partition"], how="left")
     keep = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
     return j.where(keep).drop("committed_offset")
 

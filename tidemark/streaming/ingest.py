@@ -25,7 +25,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, Str
 
 from tidemark.functions.dates import DAY_FORMAT, MONTH_FORMAT, audit_columns
 from tidemark.functions.payload import PARSED, bad_value_reason, payload_columns, with_parsed
-from tidemark.operators.messages import POSITION, latest_commits, next_positions
+from tidemark.operators.messages import POSITION, broadcast_if_small, latest_commits, next_positions
 from tidemark.plans.log_maintenance import LOG_PARTITIONS, LOG_SCHEMA
 from tidemark.sources.broker import starting_offsets_json
 from tidemark.sources.catalog import append, overwrite_partitions, register_table, staged
@@ -207,11 +207,12 @@ def ingest_from_positions(spark: SparkSession, messages: DataFrame, positions_ta
     """
     register_log(spark, table, path)
     commits = spark.table(positions_table)
-    start = latest_commits(commits)
+    start = broadcast_if_small(latest_commits(commits))
     bounded = messages.join(start, on=["topic", "partition"], how="left")
     bounded = bounded.where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
     with staged(next_positions(bounded, F.current_timestamp())) as ends:
-        selected = bounded.join(ends.select("topic", "partition", "next_offset"), on=["topic", "partition"])
+        ends_small = broadcast_if_small(ends.select("topic", "partition", "next_offset"))
+        selected = bounded.join(ends_small, on=["topic", "partition"])
         selected = selected.where(F.col("offset") < F.col("next_offset"))
         append(log_rows(selected, clock, offset_hours), table)
         append(ends, positions_table)
