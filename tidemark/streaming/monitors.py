@@ -18,14 +18,24 @@ from tidemark.functions.payload import PARSED, bad_value_reason, payload_columns
 from tidemark.functions.text import client_key, service_key
 from tidemark.streaming.ingest import dedupe_positions_stream
 from tidemark.operators.upsert import BUCKET, merge_greatest, register_state_table
+from tidemark.sources.catalog import session_conf
 
 HOUR = "1 hour"
 
+# State partitions of the hourly monitors: their state is one row per hour (and service), small at any
+# data volume, and map-side partial counts keep the shuffle into it small too.
+HOURLY_STATE_PARTITIONS = 8
 
-def _start(df: DataFrame, checkpoint: str, writer, trigger: str, interval: str, mode: str = "update") -> StreamingQuery:
+
+def _start(df: DataFrame, checkpoint: str, writer, trigger: str, interval: str, mode: str = "update",
+           state_partitions: int | None = None) -> StreamingQuery:
     ws = df.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", checkpoint)
     ws = ws.trigger(availableNow=True) if trigger == "available_now" else ws.trigger(processingTime=interval)
-    return ws.start()
+    if state_partitions is None:
+        return ws.start()
+    # the count is fixed in the checkpoint when the query first starts
+    with session_conf(df.sparkSession, spark__sql__shuffle__partitions=str(state_partitions)):
+        return ws.start()
 
 
 class _MergeCounts:
@@ -62,7 +72,8 @@ def start_hourly_service_counts(spark: SparkSession, messages: DataFrame, table:
                          StructField("batch_id", LongType()), StructField("messages", LongType())])
     register_state_table(spark, table, path, schema)
     writer = _MergeCounts(table, ["window_start", "service_key"], ["messages"])
-    return _start(hourly_counts(messages), checkpoint, writer, trigger, interval)
+    return _start(hourly_counts(messages), checkpoint, writer, trigger, interval,
+                  state_partitions=HOURLY_STATE_PARTITIONS)
 
 
 def start_hourly_quality(spark: SparkSession, messages: DataFrame, table: str, path: str, checkpoint: str,
@@ -72,7 +83,8 @@ def start_hourly_quality(spark: SparkSession, messages: DataFrame, table: str, p
                          StructField("messages", LongType()), StructField("unreadable", LongType())])
     register_state_table(spark, table, path, schema)
     writer = _MergeCounts(table, ["window_start"], ["messages", "unreadable"])
-    return _start(hourly_quality(messages), checkpoint, writer, trigger, interval)
+    return _start(hourly_quality(messages), checkpoint, writer, trigger, interval,
+                  state_partitions=HOURLY_STATE_PARTITIONS)
 
 
 def start_dedupe(messages: DataFrame, path: str, checkpoint: str, trigger: str = "available_now",
