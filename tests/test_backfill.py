@@ -227,3 +227,14 @@ def test_monthly_catch_up_stops_before_clock_month(spark, scratch):
                       grain="month", clock="2022-07-15 08:00:00")
     status = {r.mondate: r.status for r in res.status.collect()}
     assert status == {"2022-04-01": "loaded", "2022-05-01": "loaded", "2022-06-01": "empty"}
+
+
+def test_runs_are_logged(spark, scratch):
+    snaps, cal = edge_snapshots(spark), calendar(spark, MONTHS)
+    for _ in range(2):
+        bf.backfill(spark, snaps, cal, "logged_target", os.path.join(scratch, "t"), status_table="backfill_runs",
+                    status_path=os.path.join(scratch, "runs"))
+    runs = spark.table("backfill_runs").groupBy("run_at").count().collect()
+    assert len(runs) == 2 and all(r["count"] == 5 for r in runs)
+    statuses = {r.status for r in spark.table("backfill_runs").collect()}
+    assert statuses == {"loaded", "empty", "skipped"}

@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField, StructType,
-                               TimestampNTZType)
+                               TimestampNTZType, TimestampType)
 
 from tidemark.functions.dates import DAY_FORMAT, previous_month_start
 from tidemark.operators import partitions, snapshots
@@ -112,7 +112,8 @@ def _row_counts(spark: SparkSession, table: str, period_col: str, periods: list[
 
 def backfill(spark: SparkSession, source: DataFrame, calendar: DataFrame, table: str, path: str, *,
              grain: str = "month", period_col: str = "mondate", chunk_size: int | None = None,
-             max_chunks: int | None = None, legacy_parquet: bool = False) -> BackfillResult:
+             max_chunks: int | None = None, legacy_parquet: bool = False,
+             status_table: str | None = None, status_path: str | None = None) -> BackfillResult:
     """Append the latest active snapshot per client for every requested period the target lacks.
 
     `source` has the client snapshot columns; `calendar` one column of
@@ -123,7 +124,8 @@ def backfill(spark: SparkSession, source: DataFrame, calendar: DataFrame, table:
     the next; `max_chunks` stops a run after that many chunks (the rest stay
     'pending' for the next run).  A chunk whose periods have no active rows
     writes nothing.  `legacy_parquet` writes the layout older Hive readers
-    expect.
+    expect.  `status_table` (at `status_path`) receives each run's status
+    rows with the run time, as an audit trail of what every run did.
     """
     register_table(spark, table, path, target_schema(period_col), [period_col])
     requested = _requested_list(calendar)
@@ -164,6 +166,8 @@ def backfill(spark: SparkSession, source: DataFrame, calendar: DataFrame, table:
         else:
             status.append((p, "empty", 0))
     status_df = spark.createDataFrame(status, STATUS_SCHEMA)
+    if status_table is not None:
+        _log_status(spark, status_df, status_table, status_path)
     if period_col != "mondate":
         status_df = status_df.withColumnRenamed("mondate", period_col)
     appended = spark.table(table).where(F.col(period_col).isin(done) if done else F.lit(False))
@@ -173,6 +177,22 @@ def backfill(spark: SparkSession, source: DataFrame, calendar: DataFrame, table:
                           pending=[p for p in missing if p not in processed])
 
 
+# Run log of backfills: one row per requested period and run.
+RUN_LOG_SCHEMA = StructType([
+    StructField("period", StringType()),
+    StructField("status", StringType()),
+    StructField("rows_written", LongType()),
+    StructField("run_at", TimestampType()),
+])
+
+
+def _log_status(spark: SparkSession, status: DataFrame, table: str, path: str | None) -> None:
+    if path is None:
+        raise ValueError("a status table needs a path")
+    register_table(spark, table, path, RUN_LOG_SCHEMA, [])
+    append(status.withColumnRenamed("mondate", "period").withColumn("run_at", F.current_timestamp()), table)
+
+
 def previous_month_calendar(spark: SparkSession, clock: dt.datetime | str) -> DataFrame:
     """One-row calendar: the first day of the month before the clock's month."""
     return spark.range(1).select(previous_month_start(F.lit(str(clock)).cast("timestamp")).alias("mondate"))
