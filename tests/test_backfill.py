@@ -238,3 +238,10 @@ def test_runs_are_logged(spark, scratch):
     assert len(runs) == 2 and all(r["count"] == 5 for r in runs)
     statuses = {r.status for r in spark.table("backfill_runs").collect()}
     assert statuses == {"loaded", "empty", "skipped"}
+
+
+def test_registered_elsewhere_is_refused(spark, scratch):
+    register_table(spark, "placed_target", os.path.join(scratch, "a"), bf.target_schema(), ["mondate"])
+    register_table(spark, "placed_target", os.path.join(scratch, "a") + "/", bf.target_schema(), ["mondate"])
+    with pytest.raises(ValueError):
+        register_table(spark, "placed_target", os.path.join(scratch, "b"), bf.target_schema(), ["mondate"])

@@ -25,7 +25,13 @@ def register_table(spark: SparkSession, table: str, path: str, schema: StructTyp
     """Create `table` over `path` unless the catalog already has it, then recover partitions.
 
     Existing files at `path` become the table's rows; nothing is rewritten.
+    A table the catalog already holds at another location is an error, so a
+    job never writes somewhere its caller did not name.
     """
+    if spark.catalog.tableExists(table):
+        current = table_location(spark, table)
+        if current is not None and not _same_location(current, path):
+            raise ValueError(f"table {table} is registered at {current}, not at {path}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(f"`{c}`" for c in partition_by)
     opts = ""
@@ -41,6 +47,24 @@ def register_table(spark: SparkSession, table: str, path: str, schema: StructTyp
         spark.catalog.recoverPartitions(table)
 
 
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """The storage location the catalog records for `table`, if any."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect():
+        if row[0] == "Location":
+            return row[1]
+    return None
+
+
+def _same_location(a: str, b: str) -> bool:
+    def norm(p: str) -> str:
+        if p.startswith("file://"):
+            p = p[len("file://"):]
+        elif p.startswith("file:"):
+            p = p[len("file:"):]
+        return p.rstrip("/")
+    return norm(a) == norm(b)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists, asked of the Hadoop file system that serves it."""
     jvm = spark.sparkContext._jvm
