@@ -39,3 +39,21 @@ def test_neighbour_changes_equals_brute_force(spark):
         by_group.setdefault(r.g, []).append(r.v)
     want = {g: sum(1 for a, b in zip(vs, vs[1:]) if a != b) for g, vs in by_group.items()}
     assert got == want
+
+
+def test_offset_gaps_across_blocks(spark):
+    import datetime as dt
+
+    from tidemark.operators.messages import offset_gaps
+    from tidemark.sources.broker import MESSAGE_SCHEMA
+    offsets = {("a", 0): [0, 1, 2, 3, 9, 10, 11, 17, 18, 30, 31, 32, 33], ("a", 1): [5, 5, 6, 8], ("b", 0): [7]}
+    rows = [(None, None, t, p, o, dt.datetime(2024, 3, 1), 0) for (t, p), offs in offsets.items() for o in offs]
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    got = sorted(tuple(r) for r in offset_gaps(df, block=4).collect())
+    want = []
+    for (t, p), offs in offsets.items():
+        u = sorted(set(offs))
+        for a, b in zip(u, u[1:]):
+            if b > a + 1:
+                want.append((t, p, a + 1, b - 1, b - a - 1))
+    assert got == sorted(want)
