@@ -145,15 +145,17 @@ def test_refresh_replaces_only_listed_months(spark, scratch):
     spark.createDataFrame(stale, bf.target_schema()).write.insertInto("refresh_target")
     sept = os.path.join(path, "mondate=2022-09-01")
     before = _files(sept)
-    bf.refresh_periods(spark, edge_snapshots(spark), "refresh_target", path, ["2022-04-01", "2022-06-01"])
+    bf.refresh_periods(spark, edge_snapshots(spark), "refresh_target", path, ["2022-04-01", "2022-06-01", "2022-08-01"])
     rows = spark.table("refresh_target").collect()
     by_month = {}
     for r in rows:
         by_month.setdefault(r.mondate, []).append(r)
     assert len(by_month["2022-04-01"]) == 6
-    assert "2022-06-01" not in by_month
+    assert "2022-06-01" not in by_month and "2022-08-01" not in by_month
     assert [r.client_id for r in by_month["2022-09-01"]] == [999]
     assert _files(sept) == before
+    listed = [r[0] for r in spark.sql("SHOW PARTITIONS refresh_target").collect()]
+    assert "mondate=2022-08-01" not in listed
 
 
 def test_daily_catch_up_over_two_runs(spark, scratch):

@@ -243,9 +243,9 @@ def refresh_periods(spark: SparkSession, source: DataFrame, table: str, path: st
         filled = sorted(r[0] for r in rows.select(period_col).distinct().collect())
         if filled:
             overwrite_partitions(rows, table, rebalance=True)
-    for p in wanted:
-        if p not in filled:
-            clear_partition(spark, table, {period_col: p})
+    stale = _present(spark, table, period_col, [p for p in wanted if p not in filled])
+    for p in sorted(stale):
+        clear_partition(spark, table, {period_col: p})
     return filled
 
 
