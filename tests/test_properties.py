@@ -67,3 +67,25 @@ def test_latest_and_ranks_match_rules(spark, rows):
     for m in ("2022-04-01", "2022-05-01"):
         by_month |= {tuple(_norm(x) for x in r) for r in snapshots.latest_active(df, [m]).collect()}
     assert by_month == got_latest
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from([1, 2, None]), st.integers(0, 5), st.sampled_from(["a", "b", None])),
+                max_size=60),
+       st.integers(1, 6))
+def test_chunked_operators_match_plain_python(spark, rows, chunks):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.ordered import neighbour_changes, ordered_row_number
+    data = [(g, t, v, i) for i, (g, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g int, t int, v string, id int")
+    order = [F.col("t").desc(), F.col("id")]
+    got = {r.id: r.rank for r in ordered_row_number(df, ["g"], order, chunks=chunks).collect()}
+    by_group = {}
+    for g, t, v, i in sorted(data, key=lambda r: (-r[1], r[3])):
+        by_group.setdefault(g, []).append((i, v))
+    want = {i: n for members in by_group.values() for n, (i, _) in enumerate(members, start=1)}
+    assert got == want
+    changes = {r.g: r.changes for r in neighbour_changes(df, ["g"], order, "v", chunks=chunks).collect()}
+    want_changes = {g: sum(1 for (_, a), (_, b) in zip(m, m[1:]) if a != b) for g, m in by_group.items()}
+    assert changes == want_changes
