@@ -25,7 +25,7 @@ class Layout(NamedTuple):
 
 
 def _turns(*pairs: tuple[str, str]) -> Callable[[], Column]:
-    return lambda: F.array(*[F.struct(F.lit(role), F.col(text)) for role, text in pairs]).cast(TURNS)
+    return lambda: F.array(*[F.struct(F.lit(role).alias("role"), F.col(text).alias("text")) for role, text in pairs]).cast(TURNS)
 
 
 def _messages(field: str, role: str, text: str) -> Callable[[], Column]:
