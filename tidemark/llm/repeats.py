@@ -16,13 +16,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import window_hashes
-from tidemark.llm.rows import stage, with_columns_from
+from tidemark.llm.rows import sorted_groups, stage, with_columns_from
 from tidemark.sources.files import read_table
 
 WIDTH = 400
@@ -87,11 +87,16 @@ def reaches(before: list[bytes], after: list[bytes], width: int = WIDTH) -> list
 
 
 def _sorted_way(places: DataFrame, width: int) -> DataFrame:
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        left, right = zip(*reaches(list(rows["before"]), list(rows["after"]), width), strict=True)
-        return pd.DataFrame({"gram": rows["gram"], "around": rows["around"], "left": left, "right": right})
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in sorted_groups(batches, "gram"):
+            reach = reaches([r["before"] for r in rows], [r["after"] for r in rows], width)
+            found = [(r["gram"], r["around"], *sides) for r, sides in zip(rows, reach, strict=True) if any(sides)]
+            if found:
+                columns = [pa.array(c, kind) for c, kind in zip(zip(*found, strict=True), (pa.int64(), pa.binary(), pa.int32(), pa.int32()), strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, names=["gram", "around", "left", "right"])
 
-    return places.groupBy("gram").applyInPandas(search, "gram bigint, around binary, left int, right int")
+    together = places.select("gram", "around", "before", "after").repartition("gram").sortWithinPartitions("gram")
+    return together.mapInArrow(search, "gram bigint, around binary, left int, right int")
 
 
 def _counted_way(places: DataFrame, width: int) -> DataFrame:
@@ -140,7 +145,7 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH, crowd: int = CROWD)
              .union(_counted_way(several.where(F.col("count") > crowd), width)))
     # Equal surroundings found twice are repeated as a whole.
     whole = kinds.where("n > 1").select("gram", "around", F.octet_length("before").alias("left"), F.octet_length("after").alias("right"))
-    reach = reach.where("right > 0").union(whole).groupBy("gram", "around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    reach = reach.union(whole).groupBy("gram", "around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
     covered = places.select("text_id", "gram", "at", "around").join(reach, ["gram", "around"])
     return copied.union(covered.select("text_id", F.expr("at - left"), F.expr("at + right")))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -34,6 +35,12 @@ def with_columns_from(df: DataFrame, inputs: list[str], fields: str, compute: Ca
     return df.mapInArrow(run, schema)
 
 
+def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
+    """The rows of each `key`, one group at a time, from batches in which equal keys stand together."""
+    for _, rows in itertools.groupby((row for batch in batches for row in batch.to_pylist()), key=lambda row: row[key]):
+        yield list(rows)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Write `df` once to the shared checkpoint folder and read it back.
 
