@@ -3,8 +3,8 @@
 Every distinct shingle set has a MinHash signature.  Sets are posted in a list for each value of each
 signature coordinate.  Two similar sets agree in MATCHES coordinates or more, so they meet in a list
 even if each set is posted only under its COORDINATES - MATCHES + 1 rarest values (prefix), and values
-no other set has need no list at all (skip).  Pairs that agree often enough are confirmed on the full
-sets.
+no other set has need no list at all (skip).  Pairs of a list whose sketches, one bit for each of many
+more coordinates, agree often enough are confirmed on the full sets.
 
 Large groups of near copies would make every pair of a list a candidate.  So each set is first
 compared with one hub per list; then only pairs that these links leave in different groups are.
@@ -28,11 +28,15 @@ from tidemark.sources.files import read_table
 SHINGLE_WORDS = 5
 #: Percent of the union that two linked sets share at least.
 SIMILARITY = 75
-#: At that similarity, fewer matches than MATCHES have a chance of about 3 in a million.
-COORDINATES, MATCHES = 48, 22
+#: At that similarity, fewer matches than MATCHES have a chance below 1 in a million.
+COORDINATES, MATCHES = 16, 3
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))[:, None] | np.uint64(1)
+#: Coordinates of which a sketch keeps one bit each.  At the similarity asked for 7/8 of the bits agree,
+#: and fewer than SKETCH_MATCHES again with a chance of about 3 in a million.
+SKETCH_BITS, SKETCH_MATCHES = 512, 411
+_SKETCH_SEEDS = mix(np.arange(1000, 1000 + SKETCH_BITS, dtype=np.uint64)).astype(np.uint32)[:, None] | np.uint32(1)
 #: Shingles that are compared with all coordinates at a time.
-BLOCK = 1 << 14
+BLOCK = 1 << 11
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -40,40 +44,48 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(shingle_hashes((text or "").encode().lower().split(), SHINGLE_WORDS))
 
 
+def _least(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Per seed, the least of all shingles in an order of its own."""
+    blocks = [((shingles[i:i + BLOCK] ^ seeds) * seeds).min(axis=1) for i in range(0, len(shingles), BLOCK)]
+    return functools.reduce(np.minimum, blocks)
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """Per coordinate, the least of all shingles under its own order."""
-    blocks = [((shingles[i:i + BLOCK] ^ _SEEDS) * _SEEDS).min(axis=1) for i in range(0, len(shingles), BLOCK)]
-    return mix(functools.reduce(np.minimum, blocks) ^ _SEEDS[:, 0])
+    return mix(_least(shingles, _SEEDS) ^ _SEEDS[:, 0])
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    least = _least((shingles >> np.uint64(32)).astype(np.uint32), _SKETCH_SEEDS)
+    bits = mix(least.astype(np.uint64) << np.uint64(32) | _SKETCH_SEEDS[:, 0]) & np.uint64(1)
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 def _describe(text: str | None) -> tuple[int, bytes | None, list[int] | None, list[int] | None]:
     shingles = shingle_set(text)
     if not len(shingles):
         return 0, None, None, None
-    values = signature(shingles)
-    return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), values.view(np.int64).tolist(), \
-        (values >> np.uint64(56)).astype(np.uint8).view(np.int64).tolist()
+    return (len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), signature(shingles).view(np.int64).tolist(),
+            sketch(shingles).tolist())
 
 
-def _matches(a: str, b: str) -> Column:
-    """Equal bytes of two sketches, which hold one byte per coordinate: nearly the coordinates that agree."""
-    def equal(i: int) -> Column:
-        bits = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        for shift in (4, 2, 1):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        return 8 - F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
-    return functools.reduce(operator.add, [equal(i) for i in range(COORDINATES // 8)])
+def _alike(a: str, b: str) -> Column:
+    """Whether enough bits of two sketches agree."""
+    differ = functools.reduce(operator.add, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)])
+    return differ <= SKETCH_BITS - SKETCH_MATCHES
 
 
 def posting_lists(sets: DataFrame) -> DataFrame:
-    """value, node, sketch: the lists of two or more `sets` (node, values, sketch) that decide about links."""
+    """value, node, lists, sketch: the lists of two or more `sets` (node, values, sketch) that decide about links.
+
+    `lists` holds all values under which the node is posted.
+    """
     posted = sets.select("node", F.explode("values").alias("value"))
     common = posted.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     ranked = posted.join(common, "value").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("held"))
     alone = COORDINATES - F.size("held")
     prefix = F.slice("held", 1, F.greatest(COORDINATES - MATCHES + 1 - alone, F.lit(0)))
-    listed = ranked.select("node", F.explode(prefix["value"]).alias("value"))
-    return listed.join(sets.select("node", "sketch"), "node")
+    listed = ranked.select("node", prefix["value"].alias("lists")).join(sets.select("node", "sketch"), "node")
+    return listed.select("node", "lists", "sketch", F.explode("lists").alias("value"))
 
 
 def confirm(pairs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -104,19 +116,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = described.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node")
     lists = stage(posting_lists(sets.where("values is not null")))
 
-    hubs = lists.groupBy("value").agg(F.min_by(F.struct("node", "sketch"), "node").alias("hub"))
+    hubs = lists.groupBy("value").agg(F.min_by(F.struct("node", "sketch"), F.xxhash64("node", "value")).alias("hub"))
     to_hubs = stage(lists.join(hubs, "value").select("node", "sketch", F.col("hub.node").alias("hub"), F.col("hub.sketch").alias("hub_sketch"))
-                    .where((F.col("node") != F.col("hub")) & (_matches("sketch", "hub_sketch") >= MATCHES))
-                    .select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
+                    .where((F.col("node") != F.col("hub")) & _alike("sketch", "hub_sketch"))
+                    .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct())
     links = stage(confirm(to_hubs, documents))
     grouped = lists.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    # In each list, sets outside its largest group meet all sets of other groups.
+    # In each list, sets outside its largest group meet all sets of other groups; a pair with several
+    # common lists meets in one of them.
     largest = (grouped.groupBy("value", "component").count().groupBy("value")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
     split = grouped.join(largest, "value")
-    others = split.where("component != largest").select("value", F.col("node").alias("other"), F.col("sketch").alias("other_sketch"), F.col("component").alias("of"))
-    rest = (others.join(split, "value").where((F.col("component") != F.col("of")) & (_matches("sketch", "other_sketch") >= MATCHES))
+    others = split.where("component != largest").select("value", F.col("node").alias("other"), F.col("sketch").alias("other_sketch"),
+                                                       F.col("lists").alias("other_lists"), F.col("component").alias("of"))
+    here = F.array_min(F.array_intersect("lists", "other_lists")) == F.col("value")
+    rest = (others.join(split, "value").where((F.col("component") != F.col("of")) & _alike("sketch", "other_sketch") & here)
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
     more = confirm(stage(rest.join(to_hubs, ["a", "b"], "left_anti")), documents)
 
