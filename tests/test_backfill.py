@@ -247,3 +247,15 @@ def test_registered_elsewhere_is_refused(spark, scratch):
     register_table(spark, "placed_target", os.path.join(scratch, "a") + "/", bf.target_schema(), ["mondate"])
     with pytest.raises(ValueError):
         register_table(spark, "placed_target", os.path.join(scratch, "b"), bf.target_schema(), ["mondate"])
+
+
+def test_an_empty_range_gives_an_empty_calendar(spark):
+    assert partition_calendar(spark, "2022-04-01", "2022-03-31", "day").count() == 0
+
+
+def test_a_calendar_of_many_periods_loads(spark, scratch, sf001):
+    calendar = partition_calendar(spark, "1800-01-01", "2080-01-01", "day")
+    assert calendar.count() > 100_000
+    source = spark.read.parquet(f"{sf001}/client_snapshots.parquet")
+    result = bf.backfill(spark, source, calendar, "many_periods", f"{scratch}/many")
+    assert len(result.loaded) == source.where("is_cancel = '0' AND snapshot_month IS NOT NULL").select("snapshot_month").distinct().count()

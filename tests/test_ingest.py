@@ -173,3 +173,13 @@ def test_quarantine_replay_is_idempotent(spark, scratch):
                          os.path.join(scratch, "ck"), **kwargs))
     assert spark.table("q_idem").count() == 1
     assert spark.table("q_idem_log").count() == 2
+
+
+def test_a_new_checkpoint_at_the_same_path_keeps_earlier_rows(spark, scratch):
+    path, table, ck = os.path.join(scratch, "log"), "renewed_checkpoint_log", os.path.join(scratch, "ck")
+    for wave in (1, 2):
+        folder = os.path.join(scratch, f"in{wave}")
+        _messages(spark, 5).write.parquet(folder)
+        ing.drain(ing.ingest(spark, file_stream(spark, folder), table, path, ck, clock="timestamp", idempotent=True))
+        os.rename(ck, f"{ck}-{wave}")
+    assert spark.table(table).count() == 10

@@ -55,8 +55,8 @@ def test_projection_prunes_columns(spark, data_root):
 
 def test_calendar_months_reach_scan(spark, data_root):
     text = plan(snapshot_reports.filter_active_months(spark, os.path.join(data_root, "sf0.001")))
-    assert "In(snapshot_month, [2022-01-01," in text
-    assert "Join" not in text.split("\n\n")[0]
+    assert "GreaterThanOrEqual(snapshot_month,2022-01-01)" in text and "LessThanOrEqual(snapshot_month," in text
+    assert "LeftSemi" in text
 
 
 def test_range_exchange_is_computed_once(spark, data_root):

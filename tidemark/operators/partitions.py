@@ -6,7 +6,7 @@ least one row; a listed but empty partition is missing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import DAY_FORMAT
@@ -14,12 +14,13 @@ from tidemark.functions.dates import DAY_FORMAT
 
 def partition_calendar(spark: SparkSession, start: str, end: str, grain: str = "month",
                        name: str = "mondate", fmt: str = DAY_FORMAT) -> DataFrame:
-    """Every month start (or day) from `start` to `end` inclusive, as formatted text."""
+    """Every month start (or day) from `start` to `end` inclusive, as formatted text; none if `end` is earlier."""
     step = {"month": "INTERVAL 1 MONTH", "day": "INTERVAL 1 DAY"}[grain]
     first = F.to_date(F.lit(start))
     if grain == "month":
         first = F.trunc(first, "month")
-    seq = F.sequence(first, F.to_date(F.lit(end)), F.expr(step))
+    last = F.to_date(F.lit(end))
+    seq = F.when(first <= last, F.sequence(first, last, F.expr(step)))
     return spark.range(1).select(F.explode(seq).alias("d")).select(F.date_format("d", fmt).alias(name))
 
 
@@ -28,28 +29,15 @@ def requested(calendar: DataFrame, name: str = "mondate") -> DataFrame:
     return calendar.select(F.col(calendar.columns[0]).alias(name)).where(F.col(name).isNotNull()).distinct()
 
 
-# Largest period list turned into scan literals; beyond it a semi join is used.
-MAX_LITERAL_PERIODS = 10_000
-
-
-def period_values(calendar: DataFrame, limit: int = MAX_LITERAL_PERIODS) -> list[str] | None:
-    """The distinct requested periods as a short sorted list, or None when there are more than `limit`."""
-    rows = requested(calendar, "p").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(r[0] for r in rows)
-
-
 def restrict_to_periods(df: DataFrame, calendar: DataFrame, period_col: str) -> DataFrame:
     """Rows of `df` whose `period_col` is a requested period.
 
-    A bounded list of periods becomes an IN filter the scan can prune with;
-    a longer one falls back to a semi join.
+    The first and last period bound the scan; a semi join picks the periods between them.
     """
-    values = period_values(calendar)
-    if values is None:
-        return df.join(requested(calendar, period_col), on=period_col, how="left_semi").select(*df.columns)
-    return df.where(F.col(period_col).isin(values)) if values else df.where(F.lit(False))
+    periods = requested(calendar, period_col)
+    first, last = periods.agg(F.min(period_col), F.max(period_col)).first()
+    return (df.where(F.col(period_col).between(F.lit(first), F.lit(last)))
+            .join(periods, on=period_col, how="left_semi").select(*df.columns))
 
 
 def present_periods(target: DataFrame, period_col: str = "mondate") -> DataFrame:
@@ -98,10 +86,6 @@ def multiset_reconcile(calendar: DataFrame, target: DataFrame, expected: DataFra
     return out.select(period_col, tr.alias("target_rows"), er.alias("expected_rows"), status.alias("status"))
 
 
-def is_in(col: Column, values: list[str]) -> Column:
-    return col.isin(values) if values else F.lit(False)
-
-
 def backfill_plan(calendar: DataFrame, target: DataFrame, latest: DataFrame,
                   period_col: str = "mondate") -> DataFrame:
     """What a backfill would do per requested period, without writing.

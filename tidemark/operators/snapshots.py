@@ -35,8 +35,8 @@ def active_versions(snapshots: DataFrame, periods: Sequence[str] | DataFrame | N
     """Rows whose cancel flag is exactly '0' (untrimmed; null fails), optionally of some periods.
 
     `periods` may be a list of values or a calendar DataFrame with one column
-    of periods (repeats count once); either way a bounded list reaches the
-    scan as literals, so a source partitioned by period is pruned.
+    of periods (repeats count once).  Either way the scan gets literals, the
+    values or their range, so a source partitioned by period is pruned.
     """
     df = snapshots.where(F.col("is_cancel") == F.lit(ACTIVE_FLAG))
     if periods is None:

@@ -32,9 +32,6 @@ from tidemark.operators.upsert import merge_greatest, register_state_table
 from tidemark.sources.catalog import (append, clear_partition, overwrite_partitions, register_table,
                                       session_conf, staged)
 
-# Largest number of requested periods one run accepts (periods travel as literals).
-MAX_PERIODS = 100_000
-
 
 def target_schema(period_col: str = "mondate") -> StructType:
     """Schema of the backfilled client table, partition column last."""
@@ -89,18 +86,9 @@ def latest_rows(source: DataFrame, periods: list[str], grain: str = "month",
     return snapshots.latest_per_client(mapped, period_col)
 
 
-def _requested_list(calendar: DataFrame) -> list[str]:
-    values = partitions.period_values(calendar, MAX_PERIODS)
-    if values is None:
-        raise ValueError(f"more than {MAX_PERIODS} requested periods; split the calendar")
-    return values
-
-
-def _present(spark: SparkSession, table: str, period_col: str, wanted: list[str]) -> set[str]:
-    if not wanted:
-        return set()
-    target = spark.table(table).where(F.col(period_col).isin(wanted))
-    return {r[0] for r in target.select(period_col).distinct().collect()}
+def _present(periods: DataFrame, calendar: DataFrame, name: str) -> set[str]:
+    """The requested periods among the values of column `name`."""
+    return {r[0] for r in partitions.restrict_to_periods(periods.select(name), calendar, name).distinct().collect()}
 
 
 def _row_counts(spark: SparkSession, table: str, period_col: str, periods: list[str]) -> dict[str, int]:
@@ -128,13 +116,13 @@ def backfill(spark: SparkSession, source: DataFrame, calendar: DataFrame, table:
     rows with the run time, as an audit trail of what every run did.
     """
     register_table(spark, table, path, target_schema(period_col), [period_col])
-    requested = _requested_list(calendar)
-    present = _present(spark, table, period_col, requested)
+    requested = sorted(r[0] for r in partitions.requested(calendar).collect())
+    present = _present(spark.table(table), calendar, period_col)
     missing = [p for p in requested if p not in present]
     with_rows: set[str] = set()
     if missing:
-        probe = _source_slice(source, grain, missing).select(_period_of(grain).alias("p")).distinct()
-        with_rows = {r[0] for r in probe.collect()}
+        active = snapshots.active_versions(source).select(_period_of(grain).alias("period"))
+        with_rows = _present(active, calendar, "period")
     size = chunk_size or max(len(missing), 1)
     chunks = [missing[i:i + size] for i in range(0, len(missing), size)]
     done: list[str] = []
@@ -243,7 +231,8 @@ def refresh_periods(spark: SparkSession, source: DataFrame, table: str, path: st
         filled = sorted(r[0] for r in rows.select(period_col).distinct().collect())
         if filled:
             overwrite_partitions(rows, table, rebalance=True)
-    stale = _present(spark, table, period_col, [p for p in wanted if p not in filled])
+    emptied = spark.table(table).where(F.col(period_col).isin([p for p in wanted if p not in filled]))
+    stale = {r[0] for r in emptied.select(period_col).distinct().collect()}
     for p in sorted(stale):
         clear_partition(spark, table, {period_col: p})
     return filled

@@ -72,6 +72,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder, asked of the Hadoop file system that serves it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(hpath) and files.getFileStatus(hpath).isDirectory()
+
+
 def table_columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
@@ -136,14 +143,17 @@ def clear_partition(spark: SparkSession, table: str, spec: dict[str, str]) -> No
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (`spark.checkpoint.dir`)."""
+    """The shared folder the cluster names for checkpoints (`spark.checkpoint.dir`).
+
+    Where it names none, a folder in the warehouse serves, which executors share as well.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that rewrite tables need a shared folder")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

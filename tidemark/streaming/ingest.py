@@ -15,7 +15,6 @@ instead of adding to it.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +24,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, Str
 
 from tidemark.functions.dates import DAY_FORMAT, MONTH_FORMAT, audit_columns
 from tidemark.functions.payload import PARSED, bad_value_reason, payload_columns, with_parsed
-from tidemark.operators.messages import POSITION, broadcast_if_small, latest_commits, next_positions
+from tidemark.operators.messages import POSITION, latest_commits, next_positions
 from tidemark.plans.log_maintenance import LOG_PARTITIONS, LOG_SCHEMA
 from tidemark.sources.broker import starting_offsets_json
 from tidemark.sources.catalog import append, overwrite_partitions, register_table, staged
@@ -89,25 +88,30 @@ def read_log(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*LOG_COLUMNS)
 
 
-def stream_id(checkpoint: str) -> str:
-    """A stable id of one stream: the same checkpoint gives the same id across restarts."""
-    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark keeps in a stream's checkpoint.
+
+    It stays the same across restarts, while a new checkpoint, whose batches are numbered from 0
+    again, gets another one even at the same path.
+    """
+    return spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
 
 
 class LogBatchWriter:
     """`foreachBatch` callback appending each micro-batch to the log (and quarantine)."""
 
-    def __init__(self, table: str, idempotent: bool, stream: str, quarantine: str | None = None,
+    def __init__(self, table: str, idempotent: bool, checkpoint: str, quarantine: str | None = None,
                  after_write: Callable[[int], None] | None = None):
         self.table = table
         self.idempotent = idempotent
-        self.stream = stream
+        self.checkpoint = checkpoint
         self.quarantine = quarantine
         self.after_write = after_write
 
     def _write(self, rows: DataFrame, table: str, batch_id: int) -> None:
         if self.idempotent:
-            tagged = rows.withColumn(BATCH_COLUMN, F.lit(f"{self.stream}-{batch_id:012d}"))
+            stream = stream_id(rows.sparkSession, self.checkpoint)
+            tagged = rows.withColumn(BATCH_COLUMN, F.lit(f"{stream}-{batch_id:012d}"))
             overwrite_partitions(tagged, table)
         else:
             append(rows, table)
@@ -166,7 +170,7 @@ def ingest(spark: SparkSession, messages: DataFrame, table: str, path: str, chec
         register_table(spark, quarantine_table, quarantine_path, q_schema, q_parts)
         keep = ["topic", "partition", "offset", "value"]
     stamped = log_rows(src, clock, offset_hours, keep=keep, with_reason=quarantine_table is not None)
-    writer = LogBatchWriter(table, idempotent, stream_id(checkpoint), quarantine_table, after_write)
+    writer = LogBatchWriter(table, idempotent, checkpoint, quarantine_table, after_write)
     ws = stamped.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if trigger == "available_now":
         ws = ws.trigger(availableNow=True)
@@ -207,11 +211,11 @@ def ingest_from_positions(spark: SparkSession, messages: DataFrame, positions_ta
     """
     register_log(spark, table, path)
     commits = spark.table(positions_table)
-    start = broadcast_if_small(latest_commits(commits))
+    start = latest_commits(commits)
     bounded = messages.join(start, on=["topic", "partition"], how="left")
     bounded = bounded.where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
     with staged(next_positions(bounded, F.current_timestamp())) as ends:
-        ends_small = broadcast_if_small(ends.select("topic", "partition", "next_offset"))
+        ends_small = ends.select("topic", "partition", "next_offset")
         selected = bounded.join(ends_small, on=["topic", "partition"])
         selected = selected.where(F.col("offset") < F.col("next_offset"))
         append(log_rows(selected, clock, offset_hours), table)
