@@ -42,6 +42,21 @@ def test_groups_match_comparing_all_pairs(spark, folder, texts, chains):
     assert len({r.component_id for r in rows}) < len(rows) - 60
 
 
+def test_a_loose_group_of_long_and_short_texts(spark, folder):
+    """Made-up copies of two texts, changed so much that only some pairs are links."""
+    draw, out = np.random.RandomState(5), []
+    for size, changes in ((150, 6), (1800, 60)):
+        words = [f"w{i}" for i in draw.randint(0, 10**6, size)]
+        for _ in range(25):
+            copy = list(words)
+            for at in draw.randint(0, size, draw.randint(0, changes)):
+                copy[at] = f"x{draw.randint(0, 10**6)}"
+            out.append(" ".join(copy))
+    documents = list(enumerate(out))
+    rows = neardup.grouped_documents(spark, folder(documents=documents)).collect()
+    assert sorted(map(tuple, rows)) == expected(documents)
+
+
 def test_empty_tables_and_repeated_rows(spark, folder):
     assert neardup.grouped_documents(spark, folder(documents=[])).count() == 0
     rows = neardup.grouped_documents(spark, folder(documents=[(4, "a b")] * 2 + [(5, "A  b"), (6, None), (7, " ")])).collect()

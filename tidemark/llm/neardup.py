@@ -8,6 +8,8 @@ more coordinates, agree often enough are confirmed on the full sets.
 
 Large groups of near copies would make every pair of a list a candidate.  So each set is first
 compared with one hub per list; then only pairs that these links leave in different groups are.
+A loose group has many such pairs just below the limit, which sketches cannot tell from links.  Sets
+that meet one are therefore compared by samples of their shingles, which hold most sets whole.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))[:, None] | np.uint6
 #: and fewer than SKETCH_MATCHES again with a chance of about 3 in a million.
 SKETCH_BITS, SKETCH_MATCHES = 512, 411
 _SKETCH_SEEDS = mix(np.arange(1000, 1000 + SKETCH_BITS, dtype=np.uint64)).astype(np.uint32)[:, None] | np.uint32(1)
+#: Shingles in a sample, and the percent that samples of larger sets share at least (again 3 in a million).
+SAMPLE, SAMPLE_SIMILARITY = 1024, 68
 #: Shingles that are compared with all coordinates at a time.
 BLOCK = 1 << 11
 
@@ -60,6 +64,12 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def sample(text: str | None) -> tuple[list[int], int]:
+    """The least shingles of a text, and up to which value they are all it has."""
+    least = (shingle_set(text)[:SAMPLE] >> np.uint64(1)).tolist()
+    return least, least[-1] if len(least) == SAMPLE else 2**63 - 1
+
+
 def _describe(text: str | None) -> tuple[int, bytes | None, list[int] | None, list[int] | None]:
     shingles = shingle_set(text)
     if not len(shingles):
@@ -74,6 +84,16 @@ def _alike(a: str, b: str) -> Column:
     return differ <= SKETCH_BITS - SKETCH_MATCHES
 
 
+def _share_samples() -> Column:
+    """Whether the samples (least, upto) and (other_least, other_upto) share enough where both are complete."""
+    upto = F.least("upto", "other_upto")
+    shared = F.size(F.array_intersect("least", "other_least"))
+    known = F.size(F.filter("least", lambda x: x <= upto)) + F.size(F.filter("other_least", lambda x: x <= upto))
+    # shared / (sizes - shared) reaches a share
+    return F.when(upto == 2**63 - 1, (100 + SIMILARITY) * shared >= SIMILARITY * (F.size("least") + F.size("other_least"))).otherwise(
+        (100 + SAMPLE_SIMILARITY) * shared >= SAMPLE_SIMILARITY * known)
+
+
 def posting_lists(sets: DataFrame) -> DataFrame:
     """value, node, lists, sketch: the lists of two or more `sets` (node, values, sketch) that decide about links.
 
@@ -103,6 +123,30 @@ def confirm(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return with_columns_from(both, ["_a", "_b"], "similar boolean", similar).where("similar").select("a", "b")
 
 
+def links_between_groups(grouped: DataFrame, documents: DataFrame) -> DataFrame:
+    """Likely links (a, b) between sets of different components in the posting lists `grouped`.
+
+    In each list, sets outside its largest group meet all sets of other groups; a pair with several
+    common lists meets in one of them.
+    """
+    largest = (grouped.groupBy("value", "component").count().groupBy("value")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
+    split = stage(grouped.join(largest, "value"))
+    others = split.where("component != largest").select(F.col("value").alias("at"), F.col("node").alias("other"), F.col("lists").alias("other_lists"),
+                                                       F.col("sketch").alias("other_sketch"), F.col("component").alias("of"))
+    meet = (F.col("value") == F.col("at")) & (F.col("component") != F.col("of")) & _alike("sketch", "other_sketch")
+    split = stage(split.join(others, meet, "left_semi"))
+    others = stage(others.join(split, meet, "left_semi"))
+
+    wanted = split.select("node").union(others.select("other")).distinct().withColumnRenamed("node", "doc_id")
+    texts = documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    samples = stage(with_columns_from(texts, ["text"], "least array<bigint>, upto bigint", sample).drop("text"))
+    here = F.array_min(F.array_intersect("lists", "other_lists")) == F.col("value")
+    return (others.join(samples.toDF("other", "other_least", "other_upto"), "other").join(split.join(samples.withColumnRenamed("doc_id", "node"), "node"),
+                                                                                       meet & here & _share_samples())
+            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept, per row of `documents` (doc_id, text).
 
@@ -123,17 +167,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = stage(confirm(to_hubs, documents))
     grouped = lists.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    # In each list, sets outside its largest group meet all sets of other groups; a pair with several
-    # common lists meets in one of them.
-    largest = (grouped.groupBy("value", "component").count().groupBy("value")
-               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
-    split = grouped.join(largest, "value")
-    others = split.where("component != largest").select("value", F.col("node").alias("other"), F.col("sketch").alias("other_sketch"),
-                                                       F.col("lists").alias("other_lists"), F.col("component").alias("of"))
-    here = F.array_min(F.array_intersect("lists", "other_lists")) == F.col("value")
-    rest = (others.join(split, "value").where((F.col("component") != F.col("of")) & _alike("sketch", "other_sketch") & here)
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    more = confirm(stage(rest.join(to_hubs, ["a", "b"], "left_anti")), documents)
+    more = confirm(stage(links_between_groups(grouped, documents).join(to_hubs, ["a", "b"], "left_anti")), documents)
 
     final = components(links.union(more))
     return (described.select("doc_id", "n_shingles", "same").join(nodes, "same", "left").join(final, "node", "left")
