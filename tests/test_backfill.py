@@ -190,8 +190,9 @@ def test_upsert_keeps_greatest(spark, scratch):
     path = os.path.join(scratch, "t")
     snaps = edge_snapshots(spark)
     bf.upsert_current(spark, snaps, ["2022-04-01"], "current", path, buckets=4)
-    bf.upsert_current(spark, snaps, ["2022-05-01", "2022-07-01"], "current", path, buckets=4)
+    bf.upsert_current(spark, snaps, ["2022-05-01", "2022-07-01"], "current", path, buckets=6)
     rows = {r.client_id: r for r in bf.current_rows(spark, "current").collect()}
+    assert len(rows) == spark.table("current").count()  # another bucket count repeats no client
     assert None not in rows
     assert rows[1].mondate == "2022-05-01" and rows[1].bon == 40.0
     assert rows[4].bon == 1.0 and rows[8].bon != rows[8].bon

@@ -23,6 +23,8 @@ def test_dedupe_survives_restart(spark, scratch):
     ing.drain(mon.start_dedupe(file_stream(spark, folder), out, ck))
     _write(spark, folder, [_msg(1, t0), _msg(3, t0)])  # position 1 delivered again, much later
     ing.drain(mon.start_dedupe(file_stream(spark, folder), out, ck))
+    with open(os.path.join(ck, "offsets", "0")) as first:
+        assert "RocksDBStateStoreProvider" in first.read()  # state lies on disk, not in executor memory
     offsets = sorted(r.offset for r in spark.read.schema(MESSAGE_SCHEMA).parquet(out).collect())
     assert offsets == [1, 2, 3]
 
@@ -41,6 +43,21 @@ def test_late_message_updates_its_own_hour(spark, scratch):
     assert got == {(dt.datetime(2024, 3, 1, 10), "sms"): 2, (dt.datetime(2024, 3, 1, 12), "sms"): 1}
 
 
+def test_new_checkpoint_that_reads_the_feed_again(spark, scratch):
+    folder, hour = os.path.join(scratch, "in"), dt.datetime(2024, 3, 1, 10)
+
+    def run(checkpoint):
+        ing.drain(mon.start_hourly_quality(spark, file_stream(spark, folder), "quality_again", os.path.join(scratch, "t"),
+                                           os.path.join(scratch, checkpoint)))
+        return [tuple(r) for r in mon.count_rows(spark, "quality_again", ["window_start", "messages", "unreadable"]).collect()]
+
+    for offset in range(3):
+        _write(spark, folder, [_msg(offset, hour)])
+        assert run("first") == [(hour, offset + 1, 0)]
+    _write(spark, folder, [_msg(3, hour)])
+    assert run("second") == [(hour, 4, 0)]
+
+
 def test_older_message_never_replaces_newer(spark, scratch):
     folder, ck = os.path.join(scratch, "in"), os.path.join(scratch, "ck")
     new, old = dt.datetime(2024, 3, 2), dt.datetime(2024, 3, 1)

@@ -4,6 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import CHUNK, neighbour_changes, ordered_row_number, range_chunks
+from tidemark.sources.catalog import session_conf
 
 
 def _rows(spark):
@@ -31,6 +32,15 @@ def test_row_number_equals_window(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
 
 
+def test_row_number_with_extra_columns_and_no_exchange_reuse(spark):
+    df = spark.range(20_000).select("id", (F.col("id") % 3).alias("g"), F.xxhash64("id").alias("t"), F.rand(3).alias("extra"))
+    want = df.select("id", F.row_number().over(Window.partitionBy("g").orderBy("t")).alias("rank"))
+    with session_conf(spark, spark__sql__exchange__reuse="false"):
+        got = ordered_row_number(df, ["g"], [F.col("t")], chunks=8)
+        assert got.columns == ["id", "g", "t", "extra", "rank"]
+        assert sorted(map(tuple, got.select("id", "rank").collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_neighbour_changes_equals_brute_force(spark):
     df = _rows(spark)
     got = {r.g: r.changes for r in neighbour_changes(df, ["g"], [F.col("t"), F.col("id")], "v", chunks=8).collect()}

@@ -57,14 +57,3 @@ def test_calendar_months_reach_scan(spark, data_root):
     text = plan(snapshot_reports.filter_active_months(spark, os.path.join(data_root, "sf0.001")))
     assert "GreaterThanOrEqual(snapshot_month,2022-01-01)" in text and "LessThanOrEqual(snapshot_month," in text
     assert "LeftSemi" in text
-
-
-def test_range_exchange_is_computed_once(spark, data_root):
-    df = snapshot_reports.rank_client_versions(spark, os.path.join(data_root, "sf0.001"))
-    df.collect()
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        df.explain()
-    final = buf.getvalue()
-    assert "isFinalPlan=true" in final
-    assert "ReusedExchange" in final and "rangepartitioning" in final

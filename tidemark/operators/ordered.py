@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CHUNK = "_chunk"
-
+from tidemark.sources.catalog import written
 
+CHUNK = "_chunk"
 GROUP = "_group"
 
 
@@ -42,14 +42,13 @@ def range_chunks(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     """Add `_chunk`: the range partition of each row by (group, order), and `_group`.
 
     Chunks of one group hold consecutive runs of its order, so chunk number
-    order is row order.  Every later use of the result must come from the
-    same plan (Spark reuses the one range exchange), which keeps the chunk
-    boundaries identical across those uses.
+    order is row order.  Chunk boundaries come from a sample, so the rows are
+    written with their chunk once: every later use sees the same boundaries.
     """
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    return _with_group_key(df.repartitionByRange(n, *keys), group).withColumn(CHUNK, F.spark_partition_id())
+    return _with_group_key(written(df.repartitionByRange(n, *keys).withColumn(CHUNK, F.spark_partition_id())), group)
 
 
 def chunk_offsets(chunked: DataFrame) -> DataFrame:

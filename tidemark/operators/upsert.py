@@ -1,7 +1,8 @@
 """Keep-the-greatest merges into a Parquet table without a table format that
 supports MERGE.
 
-The table is partitioned by a hash bucket of its key.  A merge reduces the
+The table is partitioned by a hash bucket of its key, and by the number of
+buckets, which its first merge fixes.  A merge reduces the
 incoming rows per key, reads only the buckets they touch, keeps per key the
 greatest row by an ordering tuple (stored or incoming), stages the result in
 the checkpoint folder and overwrites just those buckets.  Rows never get
@@ -19,7 +20,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tidemark.operators.ordered import top_per_group
 from tidemark.sources.catalog import overwrite_partitions, register_table, staged
 
-BUCKET = "bucket"
+BUCKET, BUCKETS = "bucket", "buckets"
 
 
 def bucket_of(keys: Sequence[str], buckets: int):
@@ -28,8 +29,8 @@ def bucket_of(keys: Sequence[str], buckets: int):
 
 def register_state_table(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
     """Register a keyed state table over `path`, partitioned by hash bucket."""
-    full = StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])
-    register_table(spark, table, path, full, [BUCKET])
+    full = StructType(list(schema.fields) + [StructField(BUCKETS, IntegerType()), StructField(BUCKET, IntegerType())])
+    register_table(spark, table, path, full, [BUCKETS, BUCKET])
 
 
 def reduce_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -42,9 +43,12 @@ def merge_greatest(spark: SparkSession, table: str, incoming: DataFrame, keys: S
                    order: Sequence[str], values: Sequence[str] = (), buckets: int = 64) -> None:
     """Upsert `incoming` into `table`: insert new keys, replace a stored row only by a greater one.
 
-    Rows with a null key part are ignored.  The touched buckets (at most
-    `buckets` values) are the only partitions rewritten.
+    Rows with a null key part are ignored.  The touched buckets are the only
+    partitions rewritten.  `buckets` counts for a table without rows; later
+    merges keep the number the table was begun with.
     """
+    begun = spark.table(table).select(BUCKETS).first()
+    buckets = begun[0] if begun else buckets
     cols = [*keys, *order, *values]
     valid = incoming.select(*cols)
     for k in keys:
@@ -57,6 +61,6 @@ def merge_greatest(spark: SparkSession, table: str, incoming: DataFrame, keys: S
         stored = spark.table(table).where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
         # clustering by bucket serves the grouping and leaves whole buckets per task for the write
         both = stored.unionByName(batch).repartition(BUCKET)
-        merged = reduce_greatest(both, [*keys, BUCKET], order, values)
+        merged = reduce_greatest(both, [*keys, BUCKET], order, values).withColumn(BUCKETS, F.lit(buckets))
         with staged(merged) as result:
             overwrite_partitions(result, table)

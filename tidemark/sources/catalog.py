@@ -164,6 +164,17 @@ def _delete(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Write `df` once to the checkpoint folder and read it back, for results that several uses must share.
+
+    The files live as long as the session's other checkpoints.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @contextlib.contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
     """Materialise `df` once as Parquet in the checkpoint folder and read it back.

@@ -16,6 +16,7 @@ instead of adding to it.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,11 @@ from tidemark.functions.payload import PARSED, bad_value_reason, payload_columns
 from tidemark.operators.messages import POSITION, latest_commits, next_positions
 from tidemark.plans.log_maintenance import LOG_PARTITIONS, LOG_SCHEMA
 from tidemark.sources.broker import starting_offsets_json
-from tidemark.sources.catalog import append, overwrite_partitions, register_table, staged
+from tidemark.sources.catalog import append, overwrite_partitions, register_table, session_conf, staged
 
 LOG_COLUMNS = tuple(f.name for f in LOG_SCHEMA.fields)
 BATCH_COLUMN = "load_batch"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 QUARANTINE_SCHEMA = StructType([
     StructField("topic", StringType()),
@@ -45,8 +47,8 @@ def dedupe_positions_stream(messages: DataFrame, horizon: str | None = None) ->
     """Drop repeated deliveries of a broker position from a stream.
 
     Without a horizon every position seen stays in the checkpointed state
-    (exact however late a repeat comes; use a RocksDB state store for large
-    state).  With a horizon the state expires behind a watermark on message
+    (exact however late a repeat comes; `disk_state` keeps it out of executor
+    memory).  With a horizon the state expires behind a watermark on message
     time.
     """
     if horizon is None:
@@ -178,7 +180,13 @@ def ingest(spark: SparkSession, messages: DataFrame, table: str, path: str, chec
         ws = ws.trigger(processingTime=interval)
     else:
         raise ValueError(f"unknown trigger {trigger!r}")
-    return ws.start()
+    with disk_state(spark):
+        return ws.start()
+
+
+def disk_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries started in this block keep their state in RocksDB, on disk: positions seen outgrow memory."""
+    return session_conf(spark, spark__sql__streaming__stateStore__providerClass=ROCKSDB)
 
 
 def drain(query: StreamingQuery) -> None:

@@ -4,7 +4,8 @@ Counts per hour of message time are stateful aggregations without a
 watermark, so late messages still count in their own hour; the state holds
 one row per hour (and service), which stays small.  Each micro-batch emits
 the groups it changed (update mode) and merges them into a result table by
-key, a greater batch id replacing the stored count.
+key.  Counts only grow, so a greater count replaces the stored one, also when
+a new checkpoint reads the feed again from its start.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tidemark.functions.payload import PARSED, bad_value_reason, payload_columns, with_parsed
 from tidemark.functions.text import client_key, service_key
-from tidemark.streaming.ingest import dedupe_positions_stream
-from tidemark.operators.upsert import BUCKET, merge_greatest, register_state_table
+from tidemark.streaming.ingest import dedupe_positions_stream, disk_state
+from tidemark.operators.upsert import merge_greatest, register_state_table
 from tidemark.sources.catalog import session_conf
 
 HOUR = "1 hour"
@@ -39,13 +40,11 @@ def _start(df: DataFrame, checkpoint: str, writer, trigger: str, interval: str,
 
 
 class _MergeCounts:
-    def __init__(self, table: str, keys: list[str], values: list[str]):
-        self.table, self.keys, self.values = table, keys, values
+    def __init__(self, table: str, keys: list[str], counts: list[str]):
+        self.table, self.keys, self.counts = table, keys, counts
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        merge_greatest(spark, self.table, rows, keys=self.keys, order=["batch_id"], values=self.values, buckets=8)
+        merge_greatest(batch.sparkSession, self.table, batch, keys=self.keys, order=self.counts, buckets=8)
 
 
 def hourly_counts(messages: DataFrame) -> DataFrame:
@@ -69,7 +68,7 @@ def start_hourly_service_counts(spark: SparkSession, messages: DataFrame, table:
                                 trigger: str = "available_now", interval: str = "1 minute") -> StreamingQuery:
     """Keep `table` = messages per (hour, service key), updated as the stream advances."""
     schema = StructType([StructField("window_start", TimestampType()), StructField("service_key", StringType()),
-                         StructField("batch_id", LongType()), StructField("messages", LongType())])
+                         StructField("messages", LongType())])
     register_state_table(spark, table, path, schema)
     writer = _MergeCounts(table, ["window_start", "service_key"], ["messages"])
     return _start(hourly_counts(messages), checkpoint, writer, trigger, interval,
@@ -79,8 +78,8 @@ def start_hourly_service_counts(spark: SparkSession, messages: DataFrame, table:
 def start_hourly_quality(spark: SparkSession, messages: DataFrame, table: str, path: str, checkpoint: str,
                          trigger: str = "available_now", interval: str = "1 minute") -> StreamingQuery:
     """Keep `table` = all and unreadable messages per hour, updated as the stream advances."""
-    schema = StructType([StructField("window_start", TimestampType()), StructField("batch_id", LongType()),
-                         StructField("messages", LongType()), StructField("unreadable", LongType())])
+    schema = StructType([StructField("window_start", TimestampType()), StructField("messages", LongType()),
+                         StructField("unreadable", LongType())])
     register_state_table(spark, table, path, schema)
     writer = _MergeCounts(table, ["window_start"], ["messages", "unreadable"])
     return _start(hourly_quality(messages), checkpoint, writer, trigger, interval,
@@ -98,7 +97,8 @@ def start_dedupe(messages: DataFrame, path: str, checkpoint: str, trigger: str =
     deduped = dedupe_positions_stream(messages, horizon)
     ws = deduped.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     ws = ws.trigger(availableNow=True) if trigger == "available_now" else ws.trigger(processingTime=interval)
-    return ws.start()
+    with disk_state(messages.sparkSession):
+        return ws.start()
 
 
 STATE_SCHEMA = StructType([
@@ -148,4 +148,4 @@ def state_rows(spark: SparkSession, table: str) -> DataFrame:
 
 
 def count_rows(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    return spark.table(table).drop(BUCKET, "batch_id").select(*columns)
+    return spark.table(table).select(*columns)
