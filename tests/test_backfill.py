@@ -1,11 +1,14 @@
 import datetime as dt
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.partitions import partition_calendar
 from tidemark.plans import backfill as bf
+from tidemark.sources import catalog
 from tidemark.sources.catalog import register_table
 
 SNAPSHOT_SCHEMA = ("record_id bigint, bon double, snapshot_timestamp timestamp_ntz, create_date date, "
@@ -198,19 +201,36 @@ def test_upsert_keeps_greatest(spark, scratch):
     assert rows[4].bon == 1.0 and rows[8].bon != rows[8].bon
 
 
-@pytest.mark.parametrize("legacy,physical", [(True, "FIXED_LEN_BYTE_ARRAY"), (False, "INT32")])
+@pytest.mark.parametrize("legacy,physical", [(True, "INT96"), (False, "INT64")])
 def test_legacy_parquet_layout(spark, scratch, legacy, physical):
-    import glob
+    path = os.path.join(scratch, "t")
+    res = bf.backfill(spark, edge_snapshots(spark), calendar(spark, MONTHS), f"layout_{physical}", path, legacy_parquet=legacy)
+    for name in glob.glob(os.path.join(path, "*", "*.parquet")):
+        columns = pq.ParquetFile(name).schema
+        assert columns.column(columns.names.index("snapshot_timestamp")).physical_type == physical
+    assert sorted((_key(tuple(r)) for r in res.appended.collect()), key=repr) == expected_rows()
+    with pytest.raises(ValueError):
+        bf.backfill(spark, edge_snapshots(spark), calendar(spark, MONTHS), f"layout_{physical}", path, legacy_parquet=not legacy)
 
-    import pyarrow.parquet as pq
 
-    from tidemark.sources.catalog import session_conf
-    df = spark.createDataFrame([(1,)], "x int").select(F.lit(1.25).cast("decimal(9,2)").alias("amount"))
-    out = os.path.join(scratch, "dec")
-    with session_conf(spark, spark__sql__parquet__writeLegacyFormat=str(legacy).lower()):
-        df.write.parquet(out)
-    f = glob.glob(os.path.join(out, "*.parquet"))[0]
-    assert pq.ParquetFile(f).schema.column(0).physical_type == physical
+def test_a_commit_cut_short_leaves_no_half_month(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "t")
+    snaps, cal = edge_snapshots(spark), calendar(spark, MONTHS)
+    overwrite = catalog.overwrite_partitions
+
+    def half(df, table, rebalance=False):
+        overwrite(df.where("client_id = 1"), table, rebalance)
+        raise RuntimeError("made-up failure during the commit")
+
+    monkeypatch.setattr(catalog, "overwrite_partitions", half)
+    with pytest.raises(RuntimeError):
+        bf.backfill(spark, snaps, cal, "half_month", path)
+    assert spark.table("half_month").count() == 2
+    monkeypatch.undo()
+    bf.backfill(spark, snaps, cal, "half_month", path)
+    rows = spark.table("half_month").collect()
+    assert sorted((_key(tuple(r)) for r in rows), key=repr) == expected_rows()
+    assert catalog.REPLACEMENT not in {r["key"] for r in spark.sql("SHOW TBLPROPERTIES half_month").collect()}
 
 
 def test_listed_but_empty_partition_is_loaded(spark, scratch):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidemark.operators.ordered import top_per_group
-from tidemark.sources.catalog import overwrite_partitions, register_table, staged
+from tidemark.sources.catalog import register_table, replace_partitions, staged
 
 BUCKET, BUCKETS = "bucket", "buckets"
 
@@ -62,5 +62,4 @@ def merge_greatest(spark: SparkSession, table: str, incoming: DataFrame, keys: S
         # clustering by bucket serves the grouping and leaves whole buckets per task for the write
         both = stored.unionByName(batch).repartition(BUCKET)
         merged = reduce_greatest(both, [*keys, BUCKET], order, values).withColumn(BUCKETS, F.lit(buckets))
-        with staged(merged) as result:
-            overwrite_partitions(result, table)
+        replace_partitions(merged, table)

@@ -7,10 +7,11 @@ rewritten, so the job is safe to re-run; a period without active snapshots
 writes nothing and is tried again next time.
 
 Only short lists reach the driver: the requested periods and those missing.
-They go back into the plan as literals, so the source scan is pruned to the
-missing periods, and one job computes all periods of a chunk (the window is
-keyed by period and client).  Long period lists run in chunks, each
-committed before the next, so a restart resumes with the unfinished chunks.
+Their range prunes the source scan, and one job computes all periods of a
+chunk (the window is keyed by period and client).  Long period lists run in
+chunks, each committed before the next, so a restart resumes with the
+unfinished chunks.  A commit that is cut short is finished at the next start,
+so no period stays half loaded.
 
 One writer per target at a time: the check for missing periods and the
 append are not atomic together.
@@ -29,16 +30,21 @@ from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, Struc
 from tidemark.functions.dates import DAY_FORMAT, previous_month_start
 from tidemark.operators import partitions, snapshots
 from tidemark.operators.upsert import merge_greatest, register_state_table
-from tidemark.sources.catalog import (append, clear_partition, overwrite_partitions, register_table,
-                                      session_conf, staged)
+from tidemark.sources.catalog import append, clear_partition, register_table, replace_partitions
 
+#: Session options under which Hive before 4.0 can read what is written.
+LEGACY_PARQUET = {"spark__sql__parquet__writeLegacyFormat": "true", "spark__sql__parquet__outputTimestampType": "INT96"}
 
-def target_schema(period_col: str = "mondate") -> StructType:
-    """Schema of the backfilled client table, partition column last."""
+
+def target_schema(period_col: str = "mondate", legacy_parquet: bool = False) -> StructType:
+    """Schema of the backfilled client table, partition column last.
+
+    INT96, the only timestamp that older Hive reads, exists for instants alone, so a legacy table holds those.
+    """
     return StructType([
         StructField("client_id", LongType()),
         StructField("bon", DoubleType()),
-        StructField("snapshot_timestamp", TimestampNTZType()),
+        StructField("snapshot_timestamp", TimestampType() if legacy_parquet else TimestampNTZType()),
         StructField("create_date", DateType()),
         StructField("delete_date", StringType()),
         StructField(period_col, StringType()),
@@ -67,19 +73,19 @@ def _period_of(grain: str) -> Column:
     raise ValueError(f"unknown grain {grain!r}")
 
 
-def _source_slice(source: DataFrame, grain: str, periods: list[str]) -> DataFrame:
-    """Active snapshots of `periods`, filtered with literals the scan can use."""
-    active = snapshots.active_versions(source)
+def _source_slice(source: DataFrame, grain: str, periods: list[str] | DataFrame) -> DataFrame:
+    """Active snapshots of `periods` (a list or a calendar), with filters the scan can use."""
     if grain == "month":
-        return active.where(F.col("snapshot_month").isin(periods))
-    days = sorted(periods)
-    lo = F.lit(days[0]).cast("timestamp_ntz")
-    hi = (F.lit(days[-1]).cast("date") + F.expr("INTERVAL 1 DAY")).cast("timestamp_ntz")
-    ts = F.col("snapshot_timestamp")
-    return active.where((ts >= lo) & (ts < hi) & _period_of(grain).isin(periods))
+        return snapshots.active_versions(source, periods)
+    if not isinstance(periods, DataFrame):
+        periods = source.sparkSession.createDataFrame([(p,) for p in periods], "period string")
+    first, last = partitions.requested(periods, "period").agg(F.min("period"), F.max("period")).first()
+    ts, end = F.col("snapshot_timestamp"), F.lit(last).cast("date") + F.expr("INTERVAL 1 DAY")
+    active = snapshots.active_versions(source).where((ts >= F.lit(first).cast("timestamp_ntz")) & (ts < end.cast("timestamp_ntz")))
+    return partitions.restrict_to_periods(active.withColumn("_period", _period_of(grain)), periods, "_period").drop("_period")
 
 
-def latest_rows(source: DataFrame, periods: list[str], grain: str = "month",
+def latest_rows(source: DataFrame, periods: list[str] | DataFrame, grain: str = "month",
                 period_col: str = "mondate") -> DataFrame:
     """Target rows for `periods`: latest active snapshot per period and client."""
     mapped = snapshots.to_target_shape(_source_slice(source, grain, periods), _period_of(grain), period_col)
@@ -91,10 +97,8 @@ def _present(periods: DataFrame, calendar: DataFrame, name: str) -> set[str]:
     return {r[0] for r in partitions.restrict_to_periods(periods.select(name), calendar, name).distinct().collect()}
 
 
-def _row_counts(spark: SparkSession, table: str, period_col: str, periods: list[str]) -> dict[str, int]:
-    if not periods:
-        return {}
-    rows = spark.table(table).where(F.col(period_col).isin(periods)).groupBy(period_col).count().collect()
+def _row_counts(spark: SparkSession, table: str, period_col: str, periods: DataFrame) -> dict[str, int]:
+    rows = partitions.restrict_to_periods(spark.table(table), periods, period_col).groupBy(period_col).count().collect()
     return {r[0]: r[1] for r in rows}
 
 
@@ -111,46 +115,37 @@ def backfill(spark: SparkSession, source: DataFrame, calendar: DataFrame, table:
     `chunk_size` at a time, and each chunk is written and committed before
     the next; `max_chunks` stops a run after that many chunks (the rest stay
     'pending' for the next run).  A chunk whose periods have no active rows
-    writes nothing.  `legacy_parquet` writes the layout older Hive readers
-    expect.  `status_table` (at `status_path`) receives each run's status
+    writes nothing.  `legacy_parquet` writes what Hive before 4.0 can read, into
+    a table begun that way; its INT96 timestamps are those of the session's time
+    zone, and `appended` has them back without one.  `status_table` (at `status_path`) receives each run's status
     rows with the run time, as an audit trail of what every run did.
     """
-    register_table(spark, table, path, target_schema(period_col), [period_col])
+    schema = target_schema(period_col, legacy_parquet)
+    register_table(spark, table, path, schema, [period_col])
+    if spark.table(table).schema["snapshot_timestamp"].dataType != schema["snapshot_timestamp"].dataType:
+        raise ValueError(f"table {table} was begun with legacy_parquet={not legacy_parquet}")
     requested = sorted(r[0] for r in partitions.requested(calendar).collect())
     present = _present(spark.table(table), calendar, period_col)
     missing = [p for p in requested if p not in present]
-    with_rows: set[str] = set()
-    if missing:
-        active = snapshots.active_versions(source).select(_period_of(grain).alias("period"))
-        with_rows = _present(active, calendar, "period")
     size = chunk_size or max(len(missing), 1)
-    chunks = [missing[i:i + size] for i in range(0, len(missing), size)]
-    done: list[str] = []
-    processed: set[str] = set()
-    for n, chunk in enumerate(chunks):
-        if max_chunks is not None and n >= max_chunks:
-            break
-        processed.update(chunk)
-        loadable = [p for p in chunk if p in with_rows]
-        if not loadable:
-            continue
+    processed = missing if max_chunks is None else missing[:size * max_chunks]
+    written: dict[str, int] = {}
+    for i in range(0, len(processed), size):
+        chunk = spark.createDataFrame([(p,) for p in processed[i:i + size]], "period string")
+        rows = latest_rows(source, chunk, grain, period_col)
+        rows = rows.withColumn("snapshot_timestamp", F.col("snapshot_timestamp").cast(schema["snapshot_timestamp"].dataType))
         # adaptive rebalance: few files per period, and a very large period still split across tasks
-        rows = latest_rows(source, loadable, grain, period_col).hint("rebalance", period_col)
-        if legacy_parquet:
-            with session_conf(spark, spark__sql__parquet__writeLegacyFormat="true"):
-                append(rows, table)
-        else:
-            append(rows, table)
-        done.extend(loadable)
-    written = _row_counts(spark, table, period_col, done)
+        if replace_partitions(rows, table, rebalance=True, **(LEGACY_PARQUET if legacy_parquet else {})):
+            written |= _row_counts(spark, table, period_col, chunk)
+    done, pending = [p for p in processed if p in written], missing[len(processed):]
     status = []
     for p in requested:
         if p in present:
             status.append((p, "skipped", 0))
-        elif p not in processed:
-            status.append((p, "pending", 0))
         elif p in written:
             status.append((p, "loaded", int(written[p])))
+        elif pending and p >= pending[0]:
+            status.append((p, "pending", 0))
         else:
             status.append((p, "empty", 0))
     status_df = spark.createDataFrame(status, STATUS_SCHEMA)
@@ -158,11 +153,12 @@ def backfill(spark: SparkSession, source: DataFrame, calendar: DataFrame, table:
         _log_status(spark, status_df, status_table, status_path)
     if period_col != "mondate":
         status_df = status_df.withColumnRenamed("mondate", period_col)
-    appended = spark.table(table).where(F.col(period_col).isin(done) if done else F.lit(False))
+    appended = spark.table(table).where(F.col(period_col).isin(done) if done else F.lit(False)).withColumn(
+        "snapshot_timestamp", F.col("snapshot_timestamp").cast("timestamp_ntz"))
     return BackfillResult(status=status_df, appended=appended, loaded=done,
                           skipped=sorted(present),
-                          empty=[p for p in missing if p in processed and p not in written],
-                          pending=[p for p in missing if p not in processed])
+                          empty=[p for p in processed if p not in written],
+                          pending=pending)
 
 
 # Run log of backfills: one row per requested period and run.
@@ -227,10 +223,7 @@ def refresh_periods(spark: SparkSession, source: DataFrame, table: str, path: st
     """
     register_table(spark, table, path, target_schema(period_col), [period_col])
     wanted = sorted(set(periods))
-    with staged(latest_rows(source, wanted, "month", period_col)) as rows:
-        filled = sorted(r[0] for r in rows.select(period_col).distinct().collect())
-        if filled:
-            overwrite_partitions(rows, table, rebalance=True)
+    filled = sorted(r[0] for r in replace_partitions(latest_rows(source, wanted, "month", period_col), table, rebalance=True))
     emptied = spark.table(table).where(F.col(period_col).isin([p for p in wanted if p not in filled]))
     stale = {r[0] for r in emptied.select(period_col).distinct().collect()}
     for p in sorted(stale):

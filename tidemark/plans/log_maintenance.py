@@ -1,9 +1,8 @@
 """Rewrites of the service log's day partitions: de-duplication and compaction.
 
-The new rows of the chosen days are staged as Parquet in the checkpoint folder first
-(the table cannot be read and overwritten in one job), then written with a
-dynamic partition overwrite, which swaps in each rewritten day partition and
-leaves every other partition's files alone.
+The new rows of the chosen days replace their partitions and leave every other
+partition's files alone.  They are written in full before an old file goes, so
+a rewrite that is cut short loses nothing: the next one finishes it.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tidemark.functions.payload import PAYLOAD_SCHEMA
 from tidemark.operators.servicelog import dedupe_days
-from tidemark.sources.catalog import overwrite_partitions, staged
+from tidemark.sources.catalog import finish_replacement, replace_partitions
 
 LOG_SCHEMA = StructType(list(PAYLOAD_SCHEMA.fields) + [
     StructField("update_ts", TimestampType()),
@@ -25,14 +24,14 @@ LOG_PARTITIONS = ("update_month", "update_date")
 
 
 def _days(spark: SparkSession, table: str, days: list[str] | None) -> DataFrame:
+    finish_replacement(spark, table)
     df = spark.table(table)
     return df if days is None else df.where(F.col("update_date").isin(days))
 
 
 def dedupe_log_days(spark: SparkSession, table: str, days: list[str] | None = None) -> None:
     """Keep each distinct payload of a day once, with its earliest load time."""
-    with staged(dedupe_days(_days(spark, table, days))) as rows:
-        overwrite_partitions(rows, table, rebalance=True)
+    replace_partitions(dedupe_days(_days(spark, table, days)), table, rebalance=True)
 
 
 def compact_log_days(spark: SparkSession, table: str, days: list[str] | None = None) -> None:
@@ -41,5 +40,4 @@ def compact_log_days(spark: SparkSession, table: str, days: list[str] | None = N
     A rebalance by the partition columns lets adaptive execution split very
     large days and merge small ones into files near the advisory size.
     """
-    with staged(_days(spark, table, days)) as rows:
-        overwrite_partitions(rows, table, rebalance=True)
+    replace_partitions(_days(spark, table, days), table, rebalance=True)

@@ -9,12 +9,16 @@ location and recovers the partitions already on disk.
 from __future__ import annotations
 
 import contextlib
+import json
 import uuid
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+#: Table property that names the rows of a replacement until it is complete.
+REPLACEMENT = "tidemark.replacement"
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -24,7 +28,8 @@ def register_table(spark: SparkSession, table: str, path: str, schema: StructTyp
                    partition_by: Sequence[str], options: dict[str, str] | None = None) -> None:
     """Create `table` over `path` unless the catalog already has it, then recover partitions.
 
-    Existing files at `path` become the table's rows; nothing is rewritten.
+    Existing files at `path` become the table's rows; nothing is rewritten,
+    unless an interrupted `replace_partitions` has to be finished first.
     A table the catalog already holds at another location is an error, so a
     job never writes somewhere its caller did not name.
     """
@@ -45,6 +50,7 @@ def register_table(spark: SparkSession, table: str, path: str, schema: StructTyp
     spark.sql(ddl)
     if partition_by and path_exists(spark, path):
         spark.catalog.recoverPartitions(table)
+    finish_replacement(spark, table)
 
 
 def table_location(spark: SparkSession, table: str) -> str | None:
@@ -129,6 +135,42 @@ def overwrite_partitions(df: DataFrame, table: str, rebalance: bool = False) ->
         out.write.insertInto(table, overwrite=True)
 
 
+def replace_partitions(df: DataFrame, table: str, rebalance: bool = False, **settings: str) -> list[Row]:
+    """Replace exactly the partitions present in `df`, so that an interruption loses no row; return them.
+
+    A partition overwrite removes old files before the new ones are in place.  So the
+    rows are written to the checkpoint folder first, and the table notes where, until the
+    overwrite is complete.  If it is not, `finish_replacement` repeats it from there.
+    `df` may read `table`.  `settings` are session options for the write (see `session_conf`).
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tidemark-staging/{uuid.uuid4().hex}"
+    df.select(*table_columns(spark, table)).write.parquet(path)
+    rows = spark.read.schema(df.select(*table_columns(spark, table)).schema).parquet(path)
+    replaced = rows.select(*partition_columns(spark, table)).distinct().collect()
+    if replaced:
+        note = json.dumps({"path": path, "rebalance": rebalance, "settings": settings})
+        escaped = note.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {_quote(table)} SET TBLPROPERTIES ('{REPLACEMENT}' = '{escaped}')")
+        finish_replacement(spark, table)
+    _delete(spark, path)
+    return replaced
+
+
+def finish_replacement(spark: SparkSession, table: str) -> None:
+    """Complete the partition replacement that `table` has noted, if any.
+
+    Call it before reading a table in order to rewrite it; `register_table` does.  The noted
+    rows must still exist: without them this fails rather than leave partitions half replaced.
+    """
+    notes = [r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(table)}").collect() if r["key"] == REPLACEMENT]
+    if notes:
+        note = json.loads(notes[0])
+        with session_conf(spark, **note["settings"]):
+            overwrite_partitions(spark.read.parquet(note["path"]), table, note["rebalance"])
+        spark.sql(f"ALTER TABLE {_quote(table)} UNSET TBLPROPERTIES ('{REPLACEMENT}')")
+
+
 def clear_partition(spark: SparkSession, table: str, spec: dict[str, str]) -> None:
     """Leave a partition with no rows, by a static overwrite with an empty selection."""
     schema = spark.table(table).schema
