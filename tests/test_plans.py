@@ -57,3 +57,10 @@ def test_calendar_months_reach_scan(spark, data_root):
     text = plan(snapshot_reports.filter_active_months(spark, os.path.join(data_root, "sf0.001")))
     assert "GreaterThanOrEqual(snapshot_month,2022-01-01)" in text and "LessThanOrEqual(snapshot_month," in text
     assert "LeftSemi" in text
+
+
+def test_presence_is_not_ranked(spark, data_root):
+    text = plan(snapshot_reports.client_month_changes(spark, os.path.join(data_root, "sf0.001")))
+    assert "Window" not in text and "Join" not in text
+    text = plan(snapshot_reports.client_validity_intervals(spark, os.path.join(data_root, "sf0.001")))
+    assert "WindowGroupLimit" not in text

@@ -1,8 +1,9 @@
 """Reports over the monthly client table: activity counts, month-over-month
 changes, balance deltas, validity intervals and cohorts.
 
-All of them start from the latest active row per (month, client) with a
-non-null client id, as the backfill would load it.  Months are 'yyyy-MM-dd'
+Reports on balances start from the latest active row per (month, client) with a
+non-null client id, as the backfill would load it.  Those on presence only need
+to know who has an active row in a month, so they rank nothing.  Months are 'yyyy-MM-dd'
 texts of a month start; "the previous month" is the calendar month before,
 whether or not it has rows.
 """
@@ -28,27 +29,29 @@ def active_client_counts(latest: DataFrame) -> DataFrame:
     )
 
 
-def month_changes(latest: DataFrame) -> DataFrame:
+def presence(active: DataFrame) -> DataFrame:
+    """The (mondate, client_id) pairs with an `active` snapshot row, each once."""
+    return known_clients(active.select(F.col("snapshot_month").alias("mondate"), F.col("record_id").alias("client_id"))).distinct()
+
+
+def month_changes(present: DataFrame) -> DataFrame:
     """Per month (except the first with clients): new, retained and lost clients.
 
-    Presence in the previous month is found by re-labelling each (month,
-    client) pair with the following month and full-joining on (month, client).
+    Each (month, client) pair of `present` counts for its own month and, as
+    the past, for the following one.  A month without any client has no row.
     """
-    present = known_clients(latest).select("mondate", "client_id")
-    carried = present.select(shift_month_text("mondate", 1).alias("mondate"), "client_id",
-                             F.lit(True).alias("in_prev"))
-    now = present.withColumn("in_now", F.lit(True))
-    both = now.join(carried, on=["mondate", "client_id"], how="full_outer")
-    first_month = present.select(F.min("mondate")).scalar()
-    months = present.select("mondate").distinct()
-    counts = both.groupBy("mondate").agg(
-        F.count_if(F.col("in_now") & F.col("in_prev").isNull()).alias("new_clients"),
+    now_and_next = F.inline(F.array(
+        F.struct(F.col("mondate"), F.lit(True).alias("now")),
+        F.struct(shift_month_text("mondate", 1).alias("mondate"), F.lit(False).alias("now"))))
+    seen = present.select("client_id", now_and_next).groupBy("mondate", "client_id").agg(
+        F.bool_or("now").alias("in_now"), F.bool_or(~F.col("now")).alias("in_prev"))
+    counts = seen.groupBy("mondate").agg(
+        F.count_if(F.col("in_now") & ~F.col("in_prev")).alias("new_clients"),
         F.count_if(F.col("in_now") & F.col("in_prev")).alias("retained"),
-        F.count_if(F.col("in_now").isNull() & F.col("in_prev")).alias("lost"),
+        F.count_if(~F.col("in_now")).alias("lost"),
     )
-    return (counts.join(months, on="mondate", how="left_semi")
-            .where(F.col("mondate") > first_month)
-            .select("mondate", "new_clients", "retained", "lost"))
+    first_month = present.select(F.min("mondate")).scalar()
+    return counts.where((F.col("new_clients") + F.col("retained") > 0) & (F.col("mondate") > first_month))
 
 
 def balance_deltas(latest: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ def balance_deltas(latest: DataFrame) -> DataFrame:
         "client_id", "mondate", "bon_prev", "bon", (F.col("bon") - F.col("bon_prev")).alias("delta"))
 
 
-def validity_intervals(latest: DataFrame) -> DataFrame:
+def validity_intervals(present: DataFrame) -> DataFrame:
     """One row per unbroken run of active months of a client.
 
     A run that reaches the latest month present among all clients stays open
@@ -68,7 +71,7 @@ def validity_intervals(latest: DataFrame) -> DataFrame:
     minus the client's running month count is constant within a run.  The
     window holds at most one row per client and month.
     """
-    base = known_clients(latest).select("client_id", "mondate").withColumn("k", month_index("mondate"))
+    base = present.select("client_id", "mondate").withColumn("k", month_index("mondate"))
     w = Window.partitionBy("client_id").orderBy("k")
     islands = base.withColumn("island", F.col("k") - F.row_number().over(w))
     runs = islands.groupBy("client_id", "island").agg(

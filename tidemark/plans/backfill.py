@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField, StructType,
@@ -73,12 +74,17 @@ def _period_of(grain: str) -> Column:
     raise ValueError(f"unknown grain {grain!r}")
 
 
+def _calendar(spark: SparkSession, periods: list[str]) -> DataFrame:
+    """`periods` as a table whose size Spark knows (it comes from Arrow), so joins can broadcast it."""
+    return spark.createDataFrame(pa.table({"period": pa.array(periods, pa.string())}))
+
+
 def _source_slice(source: DataFrame, grain: str, periods: list[str] | DataFrame) -> DataFrame:
     """Active snapshots of `periods` (a list or a calendar), with filters the scan can use."""
     if grain == "month":
         return snapshots.active_versions(source, periods)
     if not isinstance(periods, DataFrame):
-        periods = source.sparkSession.createDataFrame([(p,) for p in periods], "period string")
+        periods = _calendar(source.sparkSession, periods)
     first, last = partitions.requested(periods, "period").agg(F.min("period"), F.max("period")).first()
     ts, end = F.col("snapshot_timestamp"), F.lit(last).cast("date") + F.expr("INTERVAL 1 DAY")
     active = snapshots.active_versions(source).where((ts >= F.lit(first).cast("timestamp_ntz")) & (ts < end.cast("timestamp_ntz")))
@@ -131,7 +137,7 @@ def backfill(spark: SparkSession, source: DataFrame, calendar: DataFrame, table:
     processed = missing if max_chunks is None else missing[:size * max_chunks]
     written: dict[str, int] = {}
     for i in range(0, len(processed), size):
-        chunk = spark.createDataFrame([(p,) for p in processed[i:i + size]], "period string")
+        chunk = _calendar(spark, processed[i:i + size])
         rows = latest_rows(source, chunk, grain, period_col)
         rows = rows.withColumn("snapshot_timestamp", F.col("snapshot_timestamp").cast(schema["snapshot_timestamp"].dataType))
         # adaptive rebalance: few files per period, and a very large period still split across tasks

@@ -152,6 +152,10 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.latest_active(_snapshots(spark, data_dir))
 
 
+def _presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly.presence(snapshots.active_versions(_snapshots(spark, data_dir)))
+
+
 def monthly_active_client_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: active clients and the total and mean balance of their latest versions."""
     return monthly.active_client_counts(_latest(spark, data_dir))
@@ -165,7 +169,7 @@ FROM latest WHERE client_id IS NOT NULL GROUP BY mondate
 
 def client_month_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: clients new, retained and lost against the previous calendar month."""
-    return monthly.month_changes(_latest(spark, data_dir))
+    return monthly.month_changes(_presence(spark, data_dir))
 
 
 CLIENT_MONTH_CHANGES_SQL = "WITH " + LATEST_ACTIVE_CTE + """,
@@ -197,7 +201,7 @@ FROM b JOIN b AS p ON b.client_id = p.client_id
 
 def client_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals (open-ended at the latest month) from monthly client presence."""
-    return monthly.validity_intervals(_latest(spark, data_dir))
+    return monthly.validity_intervals(_presence(spark, data_dir))
 
 
 CLIENT_VALIDITY_INTERVALS_SQL = "WITH " + LATEST_ACTIVE_CTE + """,
