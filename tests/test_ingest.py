@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-from tidemark.functions.dates import with_audit_columns
+from tidemark.functions.dates import audit_columns
 from tidemark.sources.broker import MESSAGE_SCHEMA, file_stream, kafka_options
 from tidemark.streaming import ingest as ing
 
@@ -19,12 +19,33 @@ CLOCK_CASES = [
 
 def test_audit_columns_shift_first(spark):
     df = spark.createDataFrame([(dt.datetime.fromisoformat(c),) for c, *_ in CLOCK_CASES], "clock timestamp")
-    got = with_audit_columns(df, clock="clock").collect()
+    got = df.withColumns(audit_columns("clock")).collect()
     for r, (_, ts, day, month) in zip(got, CLOCK_CASES):
         assert r.update_ts == dt.datetime.fromisoformat(ts)
         assert (r.update_date, r.update_month) == (day, month)
 
 
+# Made-up messages with the log row each must become, but for its load time.
+PAYLOADS = [
+    (b'{"service":"sms","soc":"S1","expiration_date":"2024-05-01","client_id":"7","start_date":"2024-01-01"}',
+     ("sms", "S1", "2024-05-01", "7", "2024-01-01")),
+    (b"{'service':'sms','soc':'S2','client_id':' 8 '}", ("sms", "S2", None, " 8 ", None)),
+    (b'{"start_date":"","soc":12,"other":[1],"service":null}', (None, "12", None, None, "")),
+    (b"no JSON", (None,) * 5),
+    (b"", (None,) * 5),
+    (None, (None,) * 5),
+]
+
+
+def test_log_rows_hold_the_payload_and_the_load_time(spark):
+    messages = [(None, value, "t", 0, i, dt.datetime.fromisoformat(clock), 0)
+                for i, (value, _) in enumerate(PAYLOADS) for clock, *_ in CLOCK_CASES]
+    want = [(*fields, dt.datetime.fromisoformat(ts), month, day) for _, fields in PAYLOADS for _, ts, day, month in CLOCK_CASES]
+    got = ing.log_rows(spark.createDataFrame(messages, MESSAGE_SCHEMA), clock="timestamp")
+    assert got.columns == ["service", "soc", "expiration_date", "client_id", "start_date", "update_ts", "update_month", "update_date"]
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))
+
+
 def _messages(spark, n, start=0, day="2024-03-01"):
     base = dt.datetime.fromisoformat(day + " 20:00:00")
     rows = []

@@ -41,20 +41,12 @@ def audit_columns(clock: Column | str, offset_hours: int = 3) -> dict[str, Colum
     zone, which the jobs expect to be UTC.
     """
     ts = shifted_second(clock, offset_hours)
-    return {
-        "update_ts": ts,
-        "update_month": F.date_format(ts, MONTH_FORMAT),
-        "update_date": F.date_format(ts, DAY_FORMAT),
-    }
-
-
-def with_audit_columns(df, clock: Column | str | None = None, offset_hours: int = 3):
-    """Stamp rows with load-time columns; the clock defaults to processing time."""
-    c = F.current_timestamp() if clock is None else clock
-    ts = shifted_second(c, offset_hours)
-    return (df.withColumn("update_ts", ts)
-            .withColumn("update_month", F.date_format("update_ts", MONTH_FORMAT))
-            .withColumn("update_date", F.date_format("update_ts", DAY_FORMAT)))
+    return {"update_ts": ts} | partition_values(ts)
+
+
+def partition_values(ts: Column | str) -> dict[str, Column]:
+    """The month and day under which the log files a load time."""
+    return {"update_month": F.date_format(ts, MONTH_FORMAT), "update_date": F.date_format(ts, DAY_FORMAT)}
 
 
 def month_start(c: Column | str) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from tidemark.functions.dates import DAY_FORMAT, MONTH_FORMAT, audit_columns
+from tidemark.functions.dates import partition_values, shifted_second
 from tidemark.functions.payload import PARSED, bad_value_reason, payload_columns, with_parsed
 from tidemark.operators.messages import POSITION, latest_commits, next_positions
 from tidemark.plans.log_maintenance import LOG_PARTITIONS, LOG_SCHEMA
@@ -64,15 +64,12 @@ def log_rows(messages: DataFrame, clock: Column | str | None = None, offset_hour
     why the value cannot be ingested (null when it can).
     """
     c = F.current_timestamp() if clock is None else (F.col(clock) if isinstance(clock, str) else clock)
-    audit = audit_columns(c, offset_hours)
-    stamped = messages.select(*messages.columns, audit["update_ts"].alias("update_ts"))
+    stamped = messages.select(*messages.columns, shifted_second(c, offset_hours).alias("update_ts"))
     parsed = with_parsed(stamped, *keep, *(["value"] if with_reason and "value" not in keep else []), "update_ts")
     p = F.col(PARSED)
     extra = [bad_value_reason("value", p).alias("_reason")] if with_reason else []
-    ts = F.col("update_ts")
-    return parsed.select(*keep, *extra, *payload_columns(p), ts,
-                         F.date_format(ts, MONTH_FORMAT).alias("update_month"),
-                         F.date_format(ts, DAY_FORMAT).alias("update_date"))
+    return parsed.select(*keep, *extra, *payload_columns(p), "update_ts",
+                         *[c.alias(name) for name, c in partition_values("update_ts").items()])
 
 
 def register_log(spark: SparkSession, table: str, path: str, idempotent: bool = False) -> None:
