@@ -1,7 +1,8 @@
 """Clean a corpus of documents and pack it for training.
 
 Stages run in order.  Each takes all documents that the one before kept, and its result is written as
-Parquet before the next begins, so a failed run repeats one stage at most.
+Parquet before the next begins, so a failed run repeats one stage at most.  Rows pass whole through
+the stages and are never looked up by doc_id, which may be null or repeated.
 """
 
 from __future__ import annotations
@@ -13,38 +14,32 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.benchmarks import find_items
 from tidemark.llm.lines import drop_shared_lines
-from tidemark.llm.neardup import near_duplicates
+from tidemark.llm.neardup import without_near_duplicates
 from tidemark.llm.packing import pack, token_pieces
 from tidemark.llm.quality import judge_quality
 from tidemark.sources.catalog import checkpoint_dir
 from tidemark.sources.files import read_table
 
 
-def _only(docs: DataFrame, judged: DataFrame, condition: str) -> DataFrame:
-    """The `docs` whose doc_id `judged` has with `condition`."""
-    return docs.join(judged.where(condition).select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
-
-
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the rules learnt from the labels."""
-    return _only(docs, judge_quality(docs, read_table(spark, sf_dir, "labels")), "kept")
+    return judge_quality(docs, read_table(spark, sf_dir, "labels"), docs.columns).where("kept").select(*docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, each without the lines that a later one keeps."""
-    left = drop_shared_lines(docs).select("doc_id", F.col("text").alias("_text"))
-    others = docs.drop("text", "n_chars").join(left, "doc_id")
-    return others.withColumns({"text": F.col("_text"), "n_chars": F.length("_text").cast("bigint")}).select(*docs.columns)
+    left = drop_shared_lines(docs, by_text=True)
+    return left.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return _only(docs, near_duplicates(docs), "kept")
+    """One row of each group of near copies."""
+    return without_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
-    return _only(docs, find_items(docs, read_table(spark, sf_dir, "benchmark")), "size(hits) = 0")
+    return find_items(docs, read_table(spark, sf_dir, "benchmark")).where("size(hits) = 0").select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

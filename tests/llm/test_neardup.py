@@ -66,3 +66,10 @@ def test_empty_tables_and_repeated_rows(spark, folder):
 def test_components_of_a_long_path(spark):
     path = spark.createDataFrame([(i * 37 % 101, (i + 1) * 37 % 101) for i in range(100)] + [(500, 400), (400, 400)], "a long, b long")
     assert {tuple(r) for r in components(path).collect()} == {(i, 0) for i in range(1, 101)} | {(500, 400)}
+
+
+def test_near_copies_without_an_id_are_linked(spark, folder, chains):
+    copies = [(None, chains[0]), (None, chains[1]), (5, chains[12]), (None, chains[13]), (None, None)]
+    rows = neardup.grouped_documents(spark, folder(documents=copies)).collect()
+    assert sorted([(r.doc_id, r.component_id, r.kept) for r in rows], key=str) == [
+        (5, 5, True), (None, 5, False), (None, None, False), (None, None, True), (None, None, True)]

@@ -14,3 +14,15 @@ def test_stages_keep_clean_documents_and_columns(spark, folder, texts):
     docs = spark.read.parquet(f"{path}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, path).columns == docs.columns
+
+
+def test_rows_without_an_id_and_repeated_rows(spark, folder):
+    # Made-up texts; the two under one id have nothing in common.
+    clean = [" ".join(f"w{(i * k * k + k) % 9973}" for k in range(90)) for i in range(1, 9)]
+    documents = [(None, clean[0]), (None, clean[1]), *[(None, clean[2])] * 4, *[(7, clean[3])] * 5, (8, clean[4]), (8, clean[5]), (9, clean[6]), (None, clean[6])]
+    path = folder(documents=[(i, t, "en", "s", len(t)) for i, t in documents], labels=[(7, 1, 0)], benchmark=[(1, "none of these words")])
+    docs = spark.read.parquet(f"{path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        assert sorted(stage(spark, docs, path).collect(), key=str) == sorted(docs.collect(), key=str)
+    packed = corpus_pipeline.run(spark, path).where("piece = 0").collect()
+    assert sorted(r.doc_id or 0 for r in packed) == [0, 0, 0, 7, 8, 8, 9]

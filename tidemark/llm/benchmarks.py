@@ -66,18 +66,18 @@ def word_counts(documents: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int
 
 
 def find_items(documents: DataFrame, items: DataFrame, width: int = WINDOW) -> DataFrame:
-    """`documents` (doc_id, text) with n_words, `hits` and `items` added.
+    """`documents` (text and any others) with n_words, `hits` and `items` added.
 
     `hits` are the disjoint runs [start, end) of document words inside occurrences of an item's
     windows, `items` the ids of those items.  Texts without words have neither, equal items all count.
     The items are read in blocks of bounded size; each block sees every document.
     """
-    found = documents.select("doc_id", "text", F.lit(None).cast("array<struct<start:int,end:int>>").alias("hits"),
+    found = documents.select("*", F.lit(None).cast("array<struct<start:int,end:int>>").alias("hits"),
                              F.lit(None).cast("array<bigint>").alias("items"))
     for block in _blocks(items, width):
         found = _find_block(found, block)
     return with_columns_from(found, ["text"], "n_words bigint", lambda text: (len(words_of(text)),)).select(
-        "doc_id", "text", "n_words", *[F.coalesce(c, F.array()).alias(c) for c in ("hits", "items")])
+        *documents.columns, "n_words", *[F.coalesce(c, F.array()).alias(c) for c in ("hits", "items")])
 
 
 def _find_block(documents: DataFrame, windows: dict[tuple[bytes, ...], set]) -> DataFrame:
@@ -112,7 +112,7 @@ def _find_block(documents: DataFrame, windows: dict[tuple[bytes, ...], set]) ->
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: words, words inside benchmark windows, and the items they come from."""
-    found = find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_items(read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
     hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda n, h: n + h["end"] - h["start"])
     ids = F.array_sort(F.transform("items", lambda i: F.coalesce(i.cast("string"), F.lit(""))))
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),

@@ -78,15 +78,15 @@ def seen_again(documents: DataFrame, min_chars: int = MIN_CHARS, filter_bits: in
 
 
 def drop_shared_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS,
-                      filter_bits: int = FILTER_BITS) -> DataFrame:
-    """`documents` (doc_id, text) with the `text` left, and n_lines and n_dropped added.
+                      filter_bits: int = FILTER_BITS, by_text: bool = False) -> DataFrame:
+    """`documents` (doc_id, text and any others) with the `text` left, and n_lines and n_dropped added.
 
     Lines whose key has at least `min_chars` characters and stands in at least `min_documents`
     documents stay only in the largest doc_id that holds them.  A null text is one empty line, short
     lines always stay, rows of equal doc_id count as one document, a null doc_id as the smallest.
+    With `by_text`, only rows of equal doc_id and text count as one, so ids may be missing or repeated.
     """
     spark = documents.sparkSession
-    documents = documents.select("doc_id", "text")
     again = spark.sparkContext.broadcast(seen_again(documents, min_chars, filter_bits))
     bits = filter_bits // SLICES
 
@@ -100,7 +100,9 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_docu
         return ([key for key, is_noted in zip(keys, noted, strict=True) if is_noted] if keys else [],)
 
     order = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    held = (with_columns_from(documents, ["text"], "_keys array<binary>", suspects)
+    if by_text:
+        order = F.struct(order.alias("doc_id"), F.md5(F.coalesce("text", F.lit(""))).alias("text"))
+    held = (with_columns_from(documents.select("doc_id", "text"), ["text"], "_keys array<binary>", suspects)
             .select(order.alias("_id"), F.explode("_keys").alias("_key")).distinct())
     shared = held.groupBy("_key").agg(F.count("*").alias("_n"), F.max("_id").alias("_keeper")).where(F.col("_n") >= min_documents)
     dropped = held.join(shared, "_key").where("_id < _keeper").groupBy("_id").agg(F.collect_list("_key").alias("_drop"))
@@ -115,10 +117,10 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_docu
 
     joined = documents.withColumn("_id", order).join(dropped, "_id", "left").drop("_id")
     return (with_columns_from(joined, ["text", "_drop"], "_kept string, n_lines bigint, n_dropped bigint", keep)
-            .select("doc_id", F.col("_kept").alias("text"), "n_lines", "n_dropped"))
+            .select(*[F.col("_kept").alias(c) if c == "text" else c for c in documents.columns], "n_lines", "n_dropped"))
 
 
 def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, how many went, and a digest of the text that is left."""
-    left = drop_shared_lines(read_table(spark, data_dir, "documents"))
+    left = drop_shared_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

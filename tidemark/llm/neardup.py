@@ -109,9 +109,9 @@ def posting_lists(sets: DataFrame) -> DataFrame:
 
 
 def confirm(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The `pairs` (a, b) of document ids whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The `pairs` (a, b) of nodes whose full shingle sets are similar enough; `documents` has node and text."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = documents.join(wanted, "node", "left_semi")
     sets = stage(with_columns_from(texts, ["text"], "shingles binary", lambda t: (shingle_set(t).tobytes(),)).drop("text"))
     both = (pairs.join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b"))
 
@@ -138,41 +138,61 @@ def links_between_groups(grouped: DataFrame, documents: DataFrame) -> DataFrame:
     split = stage(split.join(others, meet, "left_semi"))
     others = stage(others.join(split, meet, "left_semi"))
 
-    wanted = split.select("node").union(others.select("other")).distinct().withColumnRenamed("node", "doc_id")
-    texts = documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    wanted = split.select("node").union(others.select("other")).distinct()
+    texts = documents.join(wanted, "node", "left_semi")
     samples = stage(with_columns_from(texts, ["text"], "least array<bigint>, upto bigint", sample).drop("text"))
     here = F.array_min(F.array_intersect("lists", "other_lists")) == F.col("value")
-    return (others.join(samples.toDF("other", "other_least", "other_upto"), "other").join(split.join(samples.withColumnRenamed("doc_id", "node"), "node"),
+    return (others.join(samples.toDF("other", "other_least", "other_upto"), "other").join(split.join(samples, "node"),
                                                                                        meet & here & _share_samples())
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept, per row of `documents` (doc_id, text).
+def near_groups(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `documents` (doc_id, text and any others) with a unique `_row`, and the group of each row.
 
-    The component is the smallest doc_id reachable over links; that document is kept.  Documents
-    without words stand alone.  doc_id must be unique and not null for texts that differ.
+    Groups have _row, doc_id, n_shingles and `first`: doc_id and _row of the group's row with the
+    smallest doc_id, nulls last.  Rows are told apart by `_row` alone, so ids may be null or repeated.
+    Documents without words stand alone.
     """
-    documents = documents.select("doc_id", "text")
-    described = stage(with_columns_from(documents, ["text"], "n_shingles bigint, same binary, values array<bigint>, sketch array<bigint>",
-                                        _describe).drop("text"))
-    nodes = stage(described.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("node")))
-    sets = described.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node")
-    lists = stage(posting_lists(sets.where("values is not null")))
+    # Written with their texts, since row numbers only last in a table that is not computed again.
+    described = stage(with_columns_from(documents.withColumn("_row", F.monotonically_increasing_id()), ["text"],
+                                        "n_shingles bigint, same binary, values array<bigint>, sketch array<bigint>", _describe))
+    nodes = stage(described.where("same is not null").groupBy("same").agg(F.min("_row").alias("node")))
+    sets = described.select(F.col("_row").alias("node"), "values", "sketch").join(nodes, "node", "left_semi")
+    lists = stage(posting_lists(sets))
+    texts = described.select(F.col("_row").alias("node"), "text")
 
     hubs = lists.groupBy("value").agg(F.min_by(F.struct("node", "sketch"), F.xxhash64("node", "value")).alias("hub"))
     to_hubs = stage(lists.join(hubs, "value").select("node", "sketch", F.col("hub.node").alias("hub"), F.col("hub.sketch").alias("hub_sketch"))
                     .where((F.col("node") != F.col("hub")) & _alike("sketch", "hub_sketch"))
                     .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct())
-    links = stage(confirm(to_hubs, documents))
+    links = stage(confirm(to_hubs, texts))
     grouped = lists.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    more = confirm(stage(links_between_groups(grouped, documents).join(to_hubs, ["a", "b"], "left_anti")), documents)
+    more = confirm(stage(links_between_groups(grouped, texts).join(to_hubs, ["a", "b"], "left_anti")), texts)
 
     final = components(links.union(more))
-    return (described.select("doc_id", "n_shingles", "same").join(nodes, "same", "left").join(final, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    placed = stage(described.select("_row", "doc_id", "n_shingles", "same").join(nodes, "same", "left").join(final, "node", "left")
+                   .select("_row", "doc_id", "n_shingles", F.coalesce("component", "node", "_row").alias("component")))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    return described.select("_row", *documents.columns), placed.join(placed.groupBy("component").agg(F.min(order).alias("first")), "component").drop("component")
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept, per row of `documents` (doc_id, text).
+
+    The component is the smallest doc_id reachable over links; that document is kept, with all rows
+    that repeat it.  Of documents linked only to others without a doc_id, one row is kept.
+    """
+    _, groups = near_groups(documents.select("doc_id", "text"))
+    return groups.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"),
+                         F.coalesce(F.col("doc_id") == F.col("first.doc_id"), F.col("_row") == F.col("first._row")).alias("kept"))
+
+
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One row of each group of near copies, that with the smallest doc_id."""
+    rows, groups = near_groups(documents)
+    return rows.join(groups.where("_row = first._row"), "_row", "left_semi").select(*documents.columns)
 
 
 def grouped_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ together.  Without enough labels a stratum has no cutoff.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -97,15 +98,16 @@ def cutoffs(holdout: DataFrame, strata: int) -> DataFrame:
     return counts.groupBy("stratum", "signal").applyInPandas(choose, "stratum string, signal string, cutoff double")
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, the STATISTICS, base_failed and kept, per row of `documents` (doc_id, text, lang).
+def judge_quality(documents: DataFrame, labels: DataFrame, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The `carried` columns, the STATISTICS, base_failed and kept, per row of `documents` (doc_id, text, lang).
 
     base_failed: under 50 words, or over half of them in repeated runs.  Others are kept unless a
     signal reaches its cutoff for their language; a null language is a stratum of its own.  Labels
     without a quality count for nothing, repeated labels of a document once.
     """
-    counted = with_columns_from(documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), "text"),
-                                ["text"], STATISTICS, text_statistics).drop("text")
+    needed = dict.fromkeys(["doc_id", "text", *carried])
+    counted = with_columns_from(documents.select(*needed, F.coalesce("lang", F.lit("")).alias("stratum")),
+                                ["text"], STATISTICS, text_statistics).drop(*{"text"} - set(carried))
     judged = stage(counted.withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
                    .withColumns({name: F.expr(rule) for name, rule in SIGNALS.items()}))
     good = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("good")).where("good is not null")
