@@ -52,3 +52,11 @@ def test_without_labels_only_the_base_rules_reject(spark, folder, texts):
     assert len(rows) == len(documents) and all(r.kept != r.base_failed for r in rows)
     assert all(r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words) for r in rows)
     assert quality.judged_documents(spark, folder(documents=[], labels=[])).count() == 0
+
+
+def test_a_language_with_few_labels_loses_its_junk(spark, folder, labelled):
+    documents, labels = labelled
+    few = [(i, t, "es") for i, t, _ in documents[:130]] + [(i, t, ["en", "de", "fr"][i % 3]) for i, t, _ in documents[130:160]]
+    rows = quality.judged_documents(spark, folder(documents=few, labels=[(i, int(i % 10 != 0), 0) for i in range(130)])).collect()
+    assert all(r.kept == (r.doc_id % 10 != 0) for r in rows if r.doc_id < 130 and not r.base_failed)
+    assert sum(not r.base_failed for r in rows) > 100

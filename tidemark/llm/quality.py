@@ -1,11 +1,11 @@
 """Reject low-quality documents at cutoffs that provably spare good ones.
 
-Labelled documents are the holdout.  For each stratum and signal, the cutoffs of a fixed grid are
-tested from the mildest on, until an exact binomial bound no longer shows that few good documents go.
-Of those that passed, the one that parts bad from good documents best is used.  Testing in a fixed
-order needs no correction for the number of cutoffs; the allowed rate is shared out among the signals
-and the error chance among signals and strata, so the limit holds for every stratum and all signals
-together.  Without enough labels a stratum has no cutoff.
+Labelled documents are the holdout.  A document has one score, that of its worst signal.  For each
+stratum, the cutoffs of a fixed grid are tested from the mildest on, until an exact binomial bound no
+longer shows that few good documents go.  Of those that passed, the one that parts bad from good
+documents best is used.  Testing in a fixed order needs no correction for the number of cutoffs; the
+error chance is shared out among the strata, so the limit holds for all of them together.  Without
+enough labels (86 good documents if there are four strata) a stratum has no cutoff.
 """
 
 from __future__ import annotations
@@ -25,15 +25,13 @@ from tidemark.sources.files import read_table
 #: Most good documents of a stratum that may be rejected, and the chance that more are.
 FALSE_REJECTIONS = 0.05
 ERROR_CHANCE = 0.05
-#: Cutoffs tried per signal: k / STEPS for k below STEPS.
+#: Cutoffs tried: k / STEPS for k below STEPS.
 STEPS = 64
 SYMBOLS = b"#*$%&|<>"
-#: Signals between 0 and 1; higher is worse.  Counts are those of `text_statistics`.
-SIGNALS = {
-    "symbols": "n_symbols / greatest(word_chars, 1)",
-    "capitals": "n_capitals / greatest(word_chars, 1)",
-    "repeated_words": "n_repeat_words / greatest(n_words, 1)",
-}
+#: Higher is worse.  Each signal is divided by a share that prose hardly reaches: a tenth of the characters
+#: for symbols, half for capitals and for repeated words.  Counts are those of `text_statistics`.
+SCORE = ("greatest(10 * n_symbols / greatest(word_chars, 1), 2 * n_capitals / greatest(word_chars, 1), "
+         "2 * n_repeat_words / greatest(n_words, 1))")
 STATISTICS = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
               "n_capitals bigint")
 
@@ -78,44 +76,44 @@ def most_rejections(documents: int, rate: float, chance: float) -> int:
 
 
 def cutoffs(holdout: DataFrame, strata: int) -> DataFrame:
-    """Per stratum and signal, the cutoff from which on values are rejected; null if none is safe.
+    """Per stratum, the cutoff from which on scores are rejected; null if none is safe.
 
-    `holdout` has one row per labelled document, with its `stratum`, the SIGNALS and whether it is `good`.
+    `holdout` has the labelled documents with doc_id, `stratum`, `score` and whether they are `good`;
+    repeated rows count once.
     """
-    step = {s: F.floor(F.least(F.col(s), F.lit(1.0)) * STEPS).cast("int") for s in SIGNALS}
-    binned = F.inline(F.array(*[F.struct(F.lit(s).alias("signal"), step[s].alias("step")) for s in SIGNALS]))
-    counts = holdout.select("stratum", "good", binned).groupBy("stratum", "signal", "step", "good").count()
-    rate, chance = FALSE_REJECTIONS / len(SIGNALS), ERROR_CHANCE / (max(strata, 1) * len(SIGNALS))
+    step = F.floor(F.least("score", F.lit(1.0)) * STEPS).cast("int").alias("step")
+    counts = holdout.select("doc_id", "stratum", "good", step).distinct().groupBy("stratum", "step", "good").count()
+    chance = ERROR_CHANCE / max(strata, 1)
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
         bad, good = (np.bincount(part["step"], part["count"], STEPS + 1)[::-1].cumsum()[::-1]
                      for part in (rows[~rows["good"]], rows[rows["good"]]))
-        allowed = most_rejections(int(good[0]), rate, chance)
+        allowed = most_rejections(int(good[0]), FALSE_REJECTIONS, chance)
         safe = [k for k in range(1, STEPS) if good[k] <= allowed]
         best = max(safe, key=lambda k: (bad[k] / max(bad[0], 1) - good[k] / good[0], k), default=None)
-        return pd.DataFrame({"stratum": rows["stratum"][:1], "signal": rows["signal"][:1], "cutoff": [best and best / STEPS]})
+        return pd.DataFrame({"stratum": rows["stratum"][:1], "cutoff": [best and best / STEPS]})
 
-    return counts.groupBy("stratum", "signal").applyInPandas(choose, "stratum string, signal string, cutoff double")
+    return counts.groupBy("stratum").applyInPandas(choose, "stratum string, cutoff double")
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The `carried` columns, the STATISTICS, base_failed and kept, per row of `documents` (doc_id, text, lang).
 
-    base_failed: under 50 words, or over half of them in repeated runs.  Others are kept unless a
-    signal reaches its cutoff for their language; a null language is a stratum of its own.  Labels
+    base_failed: under 50 words, or over half of them in repeated runs.  Others are kept unless
+    their score reaches the cutoff for their language; a null language is a stratum of its own.  Labels
     without a quality count for nothing, repeated labels of a document once.
     """
     needed = dict.fromkeys(["doc_id", "text", *carried])
     counted = with_columns_from(documents.select(*needed, F.coalesce("lang", F.lit("")).alias("stratum")),
                                 ["text"], STATISTICS, text_statistics).drop(*{"text"} - set(carried))
     judged = stage(counted.withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
-                   .withColumns({name: F.expr(rule) for name, rule in SIGNALS.items()}))
+                   .withColumn("score", F.expr(SCORE)))
     good = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("good")).where("good is not null")
     held_out = judged.where("not base_failed").join(good, "doc_id")
     strata = judged.agg(F.count_distinct("stratum")).first()[0]
-    chosen = cutoffs(held_out, strata).groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("signal", "cutoff"))).alias("_cutoffs"))
-    bad = F.exists(F.array(*[F.col(s) >= F.col("_cutoffs")[s] for s in SIGNALS]), lambda reached: F.coalesce(reached, F.lit(False)))
-    return judged.join(chosen, "stratum", "left").withColumn("kept", ~F.col("base_failed") & ~bad).drop("stratum", "_cutoffs", *SIGNALS)
+    bad = F.coalesce(F.col("score") >= F.col("cutoff"), F.lit(False))
+    return (judged.join(cutoffs(held_out, strata), "stratum", "left").withColumn("kept", ~F.col("base_failed") & ~bad)
+            .drop("stratum", "cutoff", "score"))
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
