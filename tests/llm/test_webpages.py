@@ -48,3 +48,13 @@ def test_neighbours_cross_partitions(spark):
     pairs = webpages.neighbours(rows, ["host", "n"], "host").collect()
     assert len(pairs) == 198
     assert all(r.b.n - r.a.n in (1, 2, 3) and r.a.host == r.b.host for r in pairs)
+
+
+def text_of(html):
+    return " ".join(line.text for line in webpages.page_lines(html) if not line.is_frame)
+
+
+def test_scripts_are_not_read_as_markup():
+    script = "<script>for(i=0;i<n;i++){x('<p title=\"')}</script >"
+    assert text_of(f"<p>one{script}</p><p>two</p><SCRIPT>a<b</SCRIPT><p>three") == "one two three"
+    assert text_of("<svg><svg>x</svg>y</svg>one<svg/> two<script>never closed <p>x</p>") == "one two"

@@ -24,6 +24,9 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 #: Elements whose content is no text of the page.
 HIDDEN = {"script", "style", "title", "textarea", "template", "noscript", "svg", "iframe", "object", "select"}
+#: Those of them that may hold others of their name.
+NESTED = {"template", "svg", "object"}
+TAGS_OF = {name: re.compile(rf"<(/?){name}(?=[\s/>])[^>]*>?", re.IGNORECASE) for name in HIDDEN}
 #: Elements that do not part the text they stand in.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
              "small span strike strong sub sup time tt u var wbr".split())
@@ -36,6 +39,8 @@ FRAME_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcr
                   "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 
 
+
+
 class Line(NamedTuple):
     text: str
     is_main: bool
@@ -44,7 +49,8 @@ class Line(NamedTuple):
 
 def page_lines(html: str | None) -> list[Line]:
     """The text blocks of a page in order, with references decoded and white space made single."""
-    out, parts, opened, hidden = [], [], [], None
+    html = html or ""
+    out, parts, opened, at = [], [], [], 0
 
     def close_line() -> None:
         if text := " ".join("".join(parts).split()):
@@ -52,30 +58,41 @@ def page_lines(html: str | None) -> list[Line]:
             out.append(Line(text, "main" in kinds and "frame" not in kinds, "frame" in kinds))
         parts.clear()
 
-    for found in MARKUP.finditer(html or ""):
-        closing, name, rest = found[1], (found[2] or "").lower(), found[3] or ""
-        if hidden:
-            hidden = None if closing and name == hidden else hidden
-        elif not name:
+    while found := MARKUP.match(html, at):
+        closing, name, rest, at = found[1], (found[2] or "").lower(), found[3] or "", found.end()
+        if not name:
             if not found[0].startswith(("<!", "<?")):
                 parts.append(entities.unescape(found[0]))
         elif name in HIDDEN:
-            hidden = None if closing or rest.endswith("/") else name
+            at = at if closing or rest.endswith("/") else _end_of(name, html, at)
         elif name == "br":
             parts.append(" ")
         else:
             if name not in INLINE:
                 close_line()
             if closing:
-                at = next((i for i in reversed(range(len(opened))) if opened[i][0] == name), None)
-                if at is not None and name not in INLINE | {"p", "li"}:
-                    del opened[at:]
+                start = next((i for i in reversed(range(len(opened))) if opened[i][0] == name), None)
+                if start is not None and name not in INLINE | {"p", "li"}:
+                    del opened[start:]
             elif name not in INLINE | VOID | {"p", "li"} or (rest and name not in VOID and _kind(name, rest)):
                 opened.append((name, _kind(name, rest)))
     close_line()
     return out
 
 
+def _end_of(name: str, html: str, at: int) -> int:
+    """Where the hidden element `name` ends whose content starts at `at`.  What it holds is not read as markup."""
+    depth, first = 1, None
+    for tag in TAGS_OF[name].finditer(html, at):
+        if tag[1]:
+            depth, first = depth - 1, first or tag.end()
+        elif name in NESTED and not tag[0].endswith("/>"):
+            depth += 1
+        if not depth:
+            return tag.end()
+    return first or len(html)
+
+
 def _kind(name: str, attributes: str) -> str | None:
     words = {w for value in ATTRIBUTE.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
     if name in FRAME and not (name == "header" and words & {"article", "entry", "post"}) or words & FRAME_WORDS:
