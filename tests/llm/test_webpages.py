@@ -58,3 +58,8 @@ def test_scripts_are_not_read_as_markup():
     script = "<script>for(i=0;i<n;i++){x('<p title=\"')}</script >"
     assert text_of(f"<p>one{script}</p><p>two</p><SCRIPT>a<b</SCRIPT><p>three") == "one two three"
     assert text_of("<svg><svg>x</svg>y</svg>one<svg/> two<script>never closed <p>x</p>") == "one two"
+
+
+def test_class_names_that_only_mention_a_frame():
+    assert text_of('<body class="home has-sidebar"><article class="post comments-open">one</article><div class="no-comments">two</div>') == "one two"
+    assert text_of('<body class="sidebar"><main id="search">one</main><div class="wide sidebar">two</div>') == "one"

@@ -39,6 +39,8 @@ FRAME_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcr
                   "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 
 
+#: Elements that no class, id or role turns into frame: theirs tell of the page (has-sidebar), not of the part.
+CONTENT = MAIN | {"html", "body"}
 
 
 class Line(NamedTuple):
@@ -94,10 +96,11 @@ def _end_of(name: str, html: str, at: int) -> int:
 
 
 def _kind(name: str, attributes: str) -> str | None:
-    words = {w for value in ATTRIBUTE.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
-    if name in FRAME and not (name == "header" and words & {"article", "entry", "post"}) or words & FRAME_WORDS:
+    names = {n for value in ATTRIBUTE.findall(attributes) for n in value.lower().strip("\"'").split()}
+    words = {w for n in names for w in re.split(r"[^a-z]+", n)}
+    if name in FRAME and not (name == "header" and words & {"article", "entry", "post"}) or name not in CONTENT and names & FRAME_WORDS:
         return "frame"
-    return "main" if name in MAIN or "main" in words else None
+    return "main" if name in MAIN or "main" in words and not words & FRAME_WORDS else None
 
 
 def common_lines(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
