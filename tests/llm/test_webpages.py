@@ -63,3 +63,13 @@ def test_scripts_are_not_read_as_markup():
 def test_class_names_that_only_mention_a_frame():
     assert text_of('<body class="home has-sidebar"><article class="post comments-open">one</article><div class="no-comments">two</div>') == "one two"
     assert text_of('<body class="sidebar"><main id="search">one</main><div class="wide sidebar">two</div>') == "one"
+
+
+def test_copies_of_an_article_keep_its_text(spark, folder):
+    # Made-up pages without markup of the main part: two equal ones, a near copy and another article.
+    first, other = ("".join(f"<p>{word} line {i} of the text</p>" for i in range(20)) for word in ("first", "other"))
+    bodies = [("a", first), ("a?ref=x", first), ("b", first + "<p>new"), ("c", other)]
+    pages = [(i, f"http://c.org/{path}", page(body)) for i, (path, body) in enumerate(bodies)] + [(9, "http://d.org/a", first), (10, "http://d.org/b", first)]
+    texts = {r.page_id: r.text for r in webpages.extracted_pages(spark, folder(pages=pages)).collect()}
+    one, two = (" ".join(f"{word} line {i} of the text" for i in range(20)) for word in ("first", "other"))
+    assert texts == {0: one, 1: one, 2: one + " new", 3: two, 9: one, 10: one}

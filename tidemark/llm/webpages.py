@@ -2,7 +2,8 @@
 
 Pages of a host are ordered by URL path, and each is paired with the next one.  Their text lines are
 aligned by a longest common subsequence; what they share is the site's frame, not the article, and is
-deleted.  Markup decides where it says what a part is: lines marked as main content stay even if a
+deleted.  Pages that hold copies of one article are not compared with each other, but take over what
+the others find.  Markup decides where it says what a part is: lines marked as main content stay even if a
 neighbour repeats them, and menus, adverts and the like go even if no neighbour has the same ones.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.components import components
 from tidemark.llm.rows import stage, with_columns_from
 from tidemark.sources.files import read_table
 
@@ -41,6 +44,8 @@ FRAME_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcr
 
 #: Elements that no class, id or role turns into frame: theirs tell of the page (has-sidebar), not of the part.
 CONTENT = MAIN | {"html", "body"}
+#: Two pages hold the same article if less than this share of the text of either is its own.
+OWN_SHARE = 0.1
 
 
 class Line(NamedTuple):
@@ -138,44 +143,64 @@ def neighbours(pages: DataFrame, order: list[str], within: str) -> DataFrame:
     return before.join(placed.select("_at", F.struct(*pages.columns).alias("b")), "_at").where(f"a.{within} = b.{within}").select("a", "b")
 
 
+def line_ids(lines: list[Line]) -> list[int | None]:
+    """Per line a hash of its text and of how often that stood before; None for lines marked as frame."""
+    seen, out = Counter(), []
+    for line in lines:
+        out.append(None if line.is_frame else xxhash.xxh3_64_intdigest(line.text, seen[line.text]) - (1 << 63))
+        seen[line.text] += not line.is_frame
+    return out
+
+
 def shared_lines(pages: DataFrame) -> DataFrame:
-    """page (MD5 of url and html) and `shared`: positions of lines outside the marked main content that
-    a neighbour has as well.  Equal pages are compared once."""
-    def hashes(html: str | None) -> tuple[list[int], list[bool]]:
+    """page (MD5 of url and html) and `shared`: ids of its lines that a neighbour with another article has as well.
+
+    Pages of a host with equal lines are compared once.
+    """
+    def describe(html: str | None) -> tuple[list[int], list[int], str]:
         lines = page_lines(html)
-        return [xxhash.xxh3_64_intdigest(line.text) - (1 << 63) for line in lines], [line.is_main for line in lines]
+        known = [(i, len(line.text)) for i, line in zip(line_ids(lines), lines, strict=True) if i is not None]
+        ids = [i for i, _ in known]
+        return ids, [n for _, n in known], xxhash.xxh3_128_hexdigest(np.array(ids, np.int64).tobytes())
 
     site = F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#]*)([^?#]*)", 2)
-    described = with_columns_from(pages, ["html"], "lines array<bigint>, main array<boolean>", hashes).select(
-        "page", site.alias("host"), path.alias("path"), "lines", "main").dropDuplicates(["page"])
+    described = stage(with_columns_from(pages, ["html"], "lines array<bigint>, chars array<int>, same string", describe).select(
+        "page", site.alias("host"), path.alias("path"), "lines", "chars", F.concat_ws(" ", "same", site).alias("node")))
+    bodies = described.where("size(lines) > 0").groupBy("node").agg(
+        F.first("host").alias("host"), F.min("path").alias("path"), F.first("lines").alias("lines"), F.first("chars").alias("chars"))
 
-    def align(a: dict, b: dict) -> tuple[list[dict]]:
+    def align(a: dict, b: dict) -> tuple[bool, list[int]]:
         one, two = np.array(a["lines"], np.int64), np.array(b["lines"], np.int64)
         in_one, in_two = np.flatnonzero(np.isin(one, two)), np.flatnonzero(np.isin(two, one))
-        out = []
-        for page, known, at in zip((a, b), (in_one, in_two), common_lines(one[in_one], two[in_two]), strict=True):
-            if positions := [int(i) for i in known[at] if not page["main"][i]]:
-                out.append({"page": page["page"], "at": positions})
-        return (out,)
+        at, _ = common_lines(one[in_one], two[in_two])
+        shared = in_one[at]
+        common = int(np.array(a["chars"])[shared].sum())
+        return common > (1 - OWN_SHARE) * min(sum(a["chars"]), sum(b["chars"])), one[shared].tolist()
 
-    pairs = with_columns_from(neighbours(described, ["host", "path", "page"], "host"), ["a", "b"], "found array<struct<page:string,at:array<int>>>", align)
-    return pairs.select(F.inline("found")).groupBy("page").agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("shared"))
+    pairs = stage(with_columns_from(neighbours(bodies, ["host", "path", "node"], "host"), ["a", "b"], "alike boolean, shared array<bigint>", align)
+                  .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), "alike", "shared"))
+    articles = components(pairs.where("alike").select("a", "b"))
+    article = F.coalesce("component", "node").alias("article")
+    found = (pairs.where("not alike").select(F.explode(F.array("a", "b")).alias("node"), "shared").join(articles, "node", "left")
+             .select(article, F.explode("shared").alias("line")).groupBy("article").agg(F.collect_set("line").alias("shared")))
+    return described.select("page", "node").distinct().join(articles, "node", "left").select("page", article).join(found, "article").select("page", "shared")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """`pages` (page_id, url, html) with their `text`: the article's blocks joined by one space.
 
-    A null or empty page has an empty text.  A page whose host has no other page is judged by its
-    markup alone.
+    A null or empty page has an empty text.  A page whose host has no other article is judged by
+    its markup alone.
     """
     keyed = pages.select("page_id", "url", "html", F.md5(F.to_json(F.struct("url", "html"))).alias("page"))
     # Written first, so that Spark knows its size and spares the pages a shuffle where it is small.
     shared = stage(shared_lines(keyed))
 
     def keep(html: str | None, shared: list[int] | None) -> tuple[str]:
-        gone = set(shared or ())
-        return (" ".join(line.text for i, line in enumerate(page_lines(html)) if line.is_main or not line.is_frame and i not in gone),)
+        lines, gone = page_lines(html), set(shared or ())
+        ids = line_ids(lines) if gone else [0] * len(lines)
+        return (" ".join(line.text for i, line in zip(ids, lines, strict=True) if line.is_main or not line.is_frame and i not in gone),)
 
     return with_columns_from(keyed.join(shared, "page", "left"), ["html", "shared"], "text string", keep).select("page_id", "url", "html", "text")
 
