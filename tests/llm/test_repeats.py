@@ -55,3 +55,11 @@ def test_empty_tables_and_repeated_rows(spark, folder):
     documents = [(1, "word " * 100), (1, "word " * 100), (2, None), (3, "")]
     rows = repeats.documents_without_repeats(spark, folder(documents=documents)).collect()
     assert sorted(map(tuple, rows)) == expected(documents)
+
+
+def test_texts_without_an_id_count(spark, folder):
+    passage = "".join(f"{i * i} " for i in range(100))[:450]
+    documents = [(None, "one " + passage), (2, passage + " two")]
+    rows = repeats.documents_without_repeats(spark, folder(documents=documents)).collect()
+    assert sorted((r.doc_id or 0, *r[1:]) for r in rows) == expected([(i or 0, t) for i, t in documents])
+    assert all(r.n_removed == 450 for r in rows)

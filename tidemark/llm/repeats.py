@@ -114,7 +114,9 @@ def _counted_way(places: DataFrame, width: int) -> DataFrame:
 
 def repeated_spans(documents: DataFrame, width: int = WIDTH, crowd: int = CROWD) -> DataFrame:
     """text_id (MD5 of the text) and start, end of the parts that repeats cover; parts may overlap."""
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.md5("text"))
+    # A null id would match nothing when the text is read again.
+    doc_id = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id")
+    texts = documents.select(doc_id, F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.md5("text"))
     found = "size bigint, anchors array<struct<gram:bigint,at:int,first:int,last:int>>"
     marked = with_columns_from(texts, ["text"], found, lambda t: (len(t.encode()), [
         dict(zip(("gram", "at", "first", "last"), a, strict=True)) for a in anchors(t.encode(), width)]))
