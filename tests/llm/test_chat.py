@@ -1,5 +1,7 @@
 import hashlib
 
+import pytest
+
 from tidemark.llm import chat
 
 # Made-up texts that hold the template's own markers, escaped ones too.
@@ -36,11 +38,18 @@ def test_layouts_are_told_apart_by_the_fields_they_fill(spark):
         UNION ALL SELECT 2, cast(null AS array<{message}>), 'q', 'a', null, null, null, 5
         UNION ALL SELECT 3, null, null, null, 'do', null, 'done', 5
         UNION ALL SELECT 4, null, null, null, 'do', 'it', 'done', null
-        UNION ALL SELECT 5, null, 'q', null, null, null, null, 5""")
+        UNION ALL SELECT 5, null, 'q', null, null, null, null, 5
+        UNION ALL SELECT 6, array(named_struct('role', 'user', 'content', 'q'), named_struct('role', 'assistant', 'content', 'a')), 'q', null, null, null, null, 5
+        UNION ALL SELECT 7, array(named_struct('role', 'assistant', 'content', 'a')), 'q', null, null, null, null, 5
+        UNION ALL SELECT 8, null, null, null, 'do', null, null, 5
+        UNION ALL SELECT 9, null, null, null, null, null, null, 5""")
     turns = chat.to_turns(records, ["id"]).orderBy("id", "position").collect()
     assert [(r.id, r.role, r.text) for r in turns] == [
         (1, "user", "q"), (1, "assistant", "a"), (2, "user", "q"), (2, "assistant", "a"), (3, "user", "do"), (3, "assistant", "done"),
-        (4, "user", "do"), (4, "user", "it"), (4, "assistant", "done"), (5, None, None)]
+        (4, "user", "do"), (4, "user", "it"), (4, "assistant", "done"), (5, "user", "q"),
+        (6, "user", "q"), (6, "assistant", "a"), (7, "user", "q"), (7, "assistant", "a"), (8, "user", "do"), (9, None, None)]
+    with pytest.raises(Exception, match="No layout has just the fields instruction, response"):
+        chat.to_turns(records.selectExpr("id", "messages", "prompt", "'a' response", "'do' instruction", "input", "output").where("id = 9"), ["id"]).collect()
 
 
 def test_an_empty_table(spark, folder):

@@ -7,6 +7,7 @@ The fingerprint selects a declared mapping to turns of a role and a text.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -32,8 +33,16 @@ def _messages(field: str, role: str, text: str) -> Callable[[], Column]:
     return lambda: F.transform(field, lambda m: F.struct(m[role], m[text])).cast(TURNS)
 
 
+def _prompt_and_messages() -> Column:
+    """The messages, behind the prompt unless one of them repeats it."""
+    messages = _messages("messages", "role", "content")()
+    repeated = F.exists(messages, lambda m: F.coalesce(m["text"] == F.col("prompt"), F.lit(False)))
+    return F.when(repeated, messages).otherwise(F.concat(_turns(("user", "prompt"))(), messages))
+
+
 LAYOUTS = (
     Layout(("messages[].role", "messages[].content"), _messages("messages", "role", "content")),
+    Layout(("messages[].role", "messages[].content", "prompt"), _prompt_and_messages),
     Layout(("conversations[].from", "conversations[].value"), _messages("conversations", "from", "value")),
     Layout(("prompt", "response"), _turns(("user", "prompt"), ("assistant", "response"))),
     Layout(("prompt", "completion"), _turns(("user", "prompt"), ("assistant", "completion"))),
@@ -41,6 +50,8 @@ LAYOUTS = (
     Layout(("instruction", "input", "output"), _turns(("user", "instruction"), ("user", "input"), ("assistant", "output"))),
     Layout(("role", "text"), lambda: F.array(F.struct("role", "text")).cast(TURNS)),
 )
+#: Who speaks in fields that are a turn each.
+SPEAKERS = {"prompt": "user", "instruction": "user", "input": "user", "response": "assistant", "completion": "assistant", "output": "assistant"}
 #: What other names for the two speakers become.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
@@ -61,12 +72,19 @@ def field_paths(schema: StructType) -> dict[str, Column]:
     return out
 
 
+def _parts(layout: Layout) -> dict[str, Callable[[], Column]]:
+    """Mappings of the records that fill only some fields of `layout`."""
+    some = [paths for n in range(1, len(layout.paths)) for paths in itertools.combinations(layout.paths, n)]
+    return {fingerprint(paths): _turns(*[(SPEAKERS[p], p) for p in paths]) if set(paths) <= set(SPEAKERS) else layout.turns for paths in some}
+
+
 def to_turns(records: DataFrame, keys: list[str]) -> DataFrame:
     """The `keys` of each record with its turns: position, role, text.
 
     A table whose known fields make up one layout has that layout throughout, nulls included.  In a
-    table of several layouts each record is judged by the fields it fills, and one that fits none gives
-    a single turn without role and text.  Fields that no layout knows are ignored.
+    table of several layouts each record is judged by the fields it fills; if those are part of a layout,
+    it has the turns of that part.  One that fills none gives a single turn without role and text, and
+    one whose fields fit no layout raises an error.  Fields that no layout knows are ignored.
     """
     known = {path for layout in LAYOUTS for path in layout.paths}
     filled = {path: is_filled for path, is_filled in field_paths(records.schema).items() if path in known and path not in keys}
@@ -77,7 +95,14 @@ def to_turns(records: DataFrame, keys: list[str]) -> DataFrame:
     else:
         paths = F.array_sort(F.array_compact(F.array(*[F.when(is_filled, path) for path, is_filled in filled.items()])))
         own = F.md5(F.array_join(paths, "\n"))
-        turns = F.coalesce(*[F.when(own == print_, mapped()) for print_, mapped in possible.items()], F.lit(None).cast(TURNS))
+        parts = {}
+        for layout in LAYOUTS:
+            if set(layout.paths) <= set(filled):
+                parts = _parts(layout) | parts
+        # Fields of their own are turns even where the rest of their layout is no column.
+        parts |= {fingerprint((path,)): _turns((SPEAKERS[path], path)) for path in filled if path in SPEAKERS}
+        unknown = F.raise_error(F.concat(F.lit("No layout has just the fields "), F.array_join(paths, ", "))).cast(TURNS)
+        turns = F.coalesce(*[F.when(own == print_, mapped()) for print_, mapped in (parts | possible).items()], F.when(F.size(paths) > 0, unknown))
     role = F.coalesce(*[F.when(F.col("_turn.role") == other, name) for other, name in ROLES.items()], "_turn.role")
     return records.select(*keys, F.posexplode_outer(turns).alias("position", "_turn")).select(
         *keys, "position", role.alias("role"), F.col("_turn.text").alias("text"))
