@@ -17,27 +17,43 @@ from tidemark.sources.catalog import checkpoint_dir
 SPACE = b" \t\n\x0b\x0c\r"
 
 
-def with_columns_from(df: DataFrame, inputs: list[str], fields: str, compute: Callable) -> DataFrame:
-    """Append `fields` (a DDL string), which `compute(*values of inputs)` returns as one tuple per row.
+#: Bytes of a batch that are Python objects at a time; whole batches of long texts would crowd a worker.
+OBJECT_BYTES = 4 << 20
 
-    Rows stream through Python in Arrow batches; the columns already there pass unchanged.
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about OBJECT_BYTES, or one row if that is longer."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * OBJECT_BYTES // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def with_columns_from(df: DataFrame, inputs: list[str], fields: str, compute: Callable, whole: bool = False) -> DataFrame:
+    """Add `fields` (a DDL string), which `compute(*values of inputs)` returns as one tuple per row.
+
+    With `whole`, it takes lists of the values of many rows and returns the only field's as a list.
+    Rows stream through Python in Arrow batches; the columns already there pass unchanged, but for
+    those named like a new one, which it replaces.
     """
-    schema = StructType(df.schema.fields + StructType.fromDDL(fields).fields)
+    new = StructType.fromDDL(fields)
+    old = [field for field in df.schema.fields if field.name not in new.names]
+    schema = StructType(old + new.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrow = to_arrow_schema(schema)
-        for batch in batches:
-            rows = [compute(*values) for values in zip(*(batch.column(c).to_pylist() for c in inputs), strict=True)]
-            added = list(arrow)[batch.num_columns:]
-            new = [pa.array([row[i] for row in rows], field.type) for i, field in enumerate(added)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=schema.names)
+        types = [field.type for field in to_arrow_schema(new)]
+        for batch in small_batches(batches):
+            values = [batch.column(c).to_pylist() for c in inputs]
+            columns = [compute(*values)] if whole else zip(*map(compute, *values), strict=True)
+            added = [pa.array(column, type) for column, type in zip(columns, types, strict=True)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in old), *added], names=schema.names)
 
     return df.mapInArrow(run, schema)
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
     """The rows of each `key`, one group at a time, from batches in which equal keys stand together."""
-    for _, rows in itertools.groupby((row for batch in batches for row in batch.to_pylist()), key=lambda row: row[key]):
+    for _, rows in itertools.groupby((row for batch in small_batches(batches) for row in batch.to_pylist()), key=lambda row: row[key]):
         yield list(rows)
 
 
