@@ -92,8 +92,8 @@ class Automaton:
     def ranks(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The rank of each word data[start:end] in the lexicon, -1 where it is not in it."""
         found = np.full(len(start), -1, np.int64)
-        word, at, state = np.arange(len(start)), start, np.full(len(start), len(self.base) - 1)
-        rank = np.zeros(len(start), np.int64)
+        word, at, end = np.arange(len(start), dtype=np.int32), start.astype(np.int32), end.astype(np.int32)
+        state, rank = np.full(len(start), len(self.base) - 1, np.int32), np.zeros(len(start), np.int32)
         while len(word):
             ended = at == end
             if ended.any():

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import io
+import itertools
 import json
 import os
 import re
@@ -174,7 +175,7 @@ class Lexicon:
         new = np.flatnonzero(rank < 0)
         merged = [self.merge(raw[a:b]) for a, b in zip(start[new].tolist(), end[new].tolist(), strict=True)]
         sizes = np.fromiter(map(len, merged), np.int64, len(merged))
-        table = np.concatenate([self.ids, np.fromiter((i for ids in merged for i in ids), np.int32, sizes.sum())])
+        table = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(merged), np.int32, sizes.sum())])
         source, count = self.first_id[rank].astype(np.int64), self.first_id[rank + 1] - self.first_id[rank]
         source[new], count[new] = len(self.ids) + np.cumsum(sizes) - sizes, sizes
         ends = np.cumsum(count)
