@@ -7,6 +7,8 @@ drops a message: unreadable values give five null fields.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -19,8 +21,6 @@ PAYLOAD_SCHEMA = StructType([StructField(name, StringType()) for name in PAYLOAD
 # Column that the JSON reader fills with the raw text of a value it cannot read.
 CORRUPT_FIELD = "_corrupt_record"
 
-_PARSE_SCHEMA = StructType(list(PAYLOAD_SCHEMA.fields) + [StructField(CORRUPT_FIELD, StringType())])
-
 # Quarantine reasons, from the most basic defect to the least.
 REASON_NULL = "null"
 REASON_EMPTY = "empty"
@@ -34,14 +34,15 @@ def decode_text(binary: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
-def parse_struct(text: Column | str) -> Column:
-    """Parse JSON text into a struct of the five fields plus the corrupt-record marker.
+def parse_struct(text: Column | str, more_fields: Sequence[str] = ()) -> Column:
+    """Parse JSON text into a struct of the five fields, `more_fields` and the corrupt-record marker.
 
     The struct is null for null or blank text; for text that is not one JSON
-    object the five fields are null and the marker holds the text.
+    object the fields are null and the marker holds the text.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    schema = StructType([StructField(name, StringType()) for name in (*PAYLOAD_FIELDS, *more_fields, CORRUPT_FIELD)])
+    return F.from_json(c, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
 def is_json_object(parsed: Column) -> Column:
@@ -49,10 +50,10 @@ def is_json_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
 
 
-def payload_columns(parsed: Column) -> list[Column]:
-    """The five payload fields of a parsed struct, null unless the value was one JSON object."""
+def payload_columns(parsed: Column, more_fields: Sequence[str] = ()) -> list[Column]:
+    """The five payload fields and `more_fields` of a parsed struct, null unless the value was one JSON object."""
     ok = is_json_object(parsed)
-    return [F.when(ok, parsed[name]).alias(name) for name in PAYLOAD_FIELDS]
+    return [F.when(ok, parsed[name]).alias(name) for name in (*PAYLOAD_FIELDS, *more_fields)]
 
 
 def bad_value_reason(value: Column | str, parsed: Column) -> Column:
@@ -70,10 +71,10 @@ def bad_value_reason(value: Column | str, parsed: Column) -> Column:
 PARSED = "_payload"
 
 
-def with_parsed(messages, *keep):
+def with_parsed(messages, *keep, more_fields: Sequence[str] = ()):
     """Project `keep` columns plus the parsed payload struct, parsed once per message.
 
     Later expressions read the struct column instead of repeating the parse,
     which conditional expressions (CASE chains, filters) would otherwise do.
     """
-    return messages.select(*keep, parse_struct(decode_text("value")).alias(PARSED))
+    return messages.select(*keep, parse_struct(decode_text("value"), more_fields).alias(PARSED))

@@ -8,7 +8,7 @@ value at a new offset and is a separate record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import DAY_FORMAT, MONTH_FORMAT, SECOND_FORMAT, audit_columns, shifted_second, strict_date
@@ -123,9 +123,13 @@ def offset_gaps(messages: DataFrame, block: int = GAP_BLOCK) -> DataFrame:
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
-    """Per topic partition, the position of its latest commit (ties: the larger position)."""
-    return commits.groupBy("topic", "partition").agg(
-        F.max(F.struct("committed_at", "next_offset"))["next_offset"].alias("committed_offset"))
+    """Per topic partition, the position of its latest commit.
+
+    Commits with a `sequence` number go by it and come after all without one; those go by
+    `committed_at` (ties: the larger position), which clocks that differ can put in a wrong order.
+    """
+    order = [c for c in ("sequence", "committed_at", "next_offset") if c in commits.columns]
+    return commits.groupBy("topic", "partition").agg(F.max(F.struct(*order))["next_offset"].alias("committed_offset"))
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
@@ -167,11 +171,10 @@ def messages_from_position(messages: DataFrame, commits: DataFrame) -> DataFrame
     return j.where(keep).drop("committed_offset")
 
 
-def next_positions(selected: DataFrame, committed_at) -> DataFrame:
+def next_positions(selected: DataFrame, committed_at: Column, sequence: int) -> DataFrame:
     """New commit rows: per consumed topic partition, its largest selected offset plus one."""
     return selected.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")).select(
-        "topic", "partition", "next_offset", committed_at.alias("committed_at"))
-
+        "topic", "partition", "next_offset", committed_at.alias("committed_at"), F.lit(sequence).cast("bigint").alias("sequence"))
 
 
 def events_by_topic_day(messages: DataFrame) -> DataFrame:

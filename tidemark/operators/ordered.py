@@ -97,3 +97,22 @@ def neighbour_changes(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     stitched = per_chunk.withColumn("_border", border.cast("int"))
     totals = stitched.groupBy(GROUP).agg((F.sum("_inner") + F.sum("_border")).cast("bigint").alias("changes"))
     return totals.select(*[F.col(f"{GROUP}.{g}").alias(g) for g in group], "changes")
+
+
+def nearest_value(chunked: DataFrame, order: Sequence[str], value: Column, name: str, after: bool = False) -> DataFrame:
+    """Add `name`: the nearest non-null `value` in the rows before each row of its group, or after it.
+
+    `chunked` comes from `range_chunks` with the same `order`, columns that go up with nulls first.
+    What a chunk lacks comes from one row per group and chunk, so a hot group stays spread.
+    """
+    marked = chunked.withColumn("_value", value)
+    rows = [F.col(c).desc_nulls_last() if after else F.col(c).asc_nulls_first() for c in order]
+    earlier = Window.partitionBy(CHUNK, GROUP).orderBy(*rows).rowsBetween(Window.unboundedPreceding, -1)
+    place = F.struct(*order)
+    edge = (F.min_by if after else F.max_by)("_value", place)
+    edges = marked.where(F.col("_value").isNotNull()).groupBy(GROUP, CHUNK).agg(edge.alias("_edge"))
+    chunks = chunked.select(GROUP, CHUNK).distinct().join(edges, [GROUP, CHUNK], "left")
+    passed = Window.partitionBy(GROUP).orderBy(F.desc(CHUNK) if after else F.asc(CHUNK)).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = chunks.select(GROUP, CHUNK, F.last("_edge", ignorenulls=True).over(passed).alias("_beyond"))
+    near = marked.withColumn("_near", F.last("_value", ignorenulls=True).over(earlier)).join(beyond, [GROUP, CHUNK])
+    return near.withColumn(name, F.coalesce("_near", "_beyond")).drop("_value", "_near", "_beyond")

@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 #: Table property that names the rows of a replacement until it is complete.
 REPLACEMENT = "tidemark.replacement"
@@ -135,23 +135,26 @@ def overwrite_partitions(df: DataFrame, table: str, rebalance: bool = False) ->
         out.write.insertInto(table, overwrite=True)
 
 
-def replace_partitions(df: DataFrame, table: str, rebalance: bool = False, **settings: str) -> list[Row]:
+def replace_partitions(df: DataFrame, table: str, rebalance: bool = False, emptied: Sequence[dict[str, str]] = (),
+                       whole: Sequence[str] = (), **settings: str) -> list[Row]:
     """Replace exactly the partitions present in `df`, so that an interruption loses no row; return them.
 
     A partition overwrite removes old files before the new ones are in place.  So the
     rows are written to the checkpoint folder first, and the table notes where, until the
     overwrite is complete.  If it is not, `finish_replacement` repeats it from there.
-    `df` may read `table`.  `settings` are session options for the write (see `session_conf`).
+    `df` may read `table`.  `emptied` partitions, given by all their column values, lose their
+    rows too.  With `whole`, the table's first partition columns, everything under their values in
+    `df` is replaced: partitions further down that `df` lacks go.  `settings` are session options
+    for the write (see `session_conf`).
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tidemark-staging/{uuid.uuid4().hex}"
     df.select(*table_columns(spark, table)).write.parquet(path)
     rows = spark.read.schema(df.select(*table_columns(spark, table)).schema).parquet(path)
     replaced = rows.select(*partition_columns(spark, table)).distinct().collect()
-    if replaced:
-        note = json.dumps({"path": path, "rebalance": rebalance, "settings": settings})
-        escaped = note.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {_quote(table)} SET TBLPROPERTIES ('{REPLACEMENT}' = '{escaped}')")
+    if replaced or emptied:
+        note = json.dumps({"path": path, "rebalance": rebalance, "emptied": list(emptied), "whole": list(whole), "settings": settings})
+        spark.sql(f"ALTER TABLE {_quote(table)} SET TBLPROPERTIES ('{REPLACEMENT}' = {_literal(note)})")
         finish_replacement(spark, table)
     _delete(spark, path)
     return replaced
@@ -166,18 +169,53 @@ def finish_replacement(spark: SparkSession, table: str) -> None:
     notes = [r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(table)}").collect() if r["key"] == REPLACEMENT]
     if notes:
         note = json.loads(notes[0])
+        rows = spark.read.parquet(note["path"])
         with session_conf(spark, **note["settings"]):
-            overwrite_partitions(spark.read.parquet(note["path"]), table, note["rebalance"])
+            if note.get("whole"):
+                _overwrite_below(rows, table, note["whole"])
+            else:
+                overwrite_partitions(rows, table, note["rebalance"])
+            for spec in note.get("emptied", ()):
+                clear_partition(spark, table, spec)
         spark.sql(f"ALTER TABLE {_quote(table)} UNSET TBLPROPERTIES ('{REPLACEMENT}')")
 
 
+def _literal(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def _overwrite_below(rows: DataFrame, table: str, whole: Sequence[str]) -> None:
+    """Replace all that lies under the values that `rows` have in the partition columns `whole`."""
+    spark, view = rows.sparkSession, f"_tidemark_rows_{uuid.uuid4().hex}"
+    inner = [c for c in partition_columns(spark, table) if c not in whole]
+    columns = ", ".join(f"`{c}`" for c in table_columns(spark, table) if c not in whole)
+    rows.createOrReplaceTempView(view)
+    try:
+        with session_conf(spark, spark__sql__sources__partitionOverwriteMode="static"):
+            for values in rows.select(*whole).distinct().collect():
+                fixed = [f"`{c}` = {_literal(value)}" for c, value in zip(whole, values, strict=True)]
+                spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({', '.join(fixed + [f'`{c}`' for c in inner])}) "
+                          f"SELECT {columns} FROM {view} WHERE {' AND '.join(fixed)}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def add_columns(spark: SparkSession, table: str, fields: Sequence[StructField]) -> None:
+    """Give `table` the `fields` it lacks.  Its files stay; their rows have nulls there."""
+    missing = [f for f in fields if f.name not in table_columns(spark, table)]
+    if missing:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in missing)
+        spark.sql(f"ALTER TABLE {_quote(table)} ADD COLUMNS ({columns})")
+
+
 def clear_partition(spark: SparkSession, table: str, spec: dict[str, str]) -> None:
     """Leave a partition with no rows, by a static overwrite with an empty selection."""
     schema = spark.table(table).schema
     data = StructType([f for f in schema.fields if f.name not in spec])
     view = f"_tidemark_empty_{uuid.uuid4().hex}"
     spark.createDataFrame([], data).createOrReplaceTempView(view)
-    part = ", ".join(f"`{k}` = '{v}'" for k, v in spec.items())
+    part = ", ".join(f"`{k}` = {_literal(v)}" for k, v in spec.items())
     try:
         spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({part}) SELECT * FROM {view}")
     finally:

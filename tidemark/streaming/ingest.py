@@ -21,19 +21,24 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (BinaryType, BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampType)
 
 from tidemark.functions.dates import partition_values, shifted_second
 from tidemark.functions.payload import PARSED, bad_value_reason, payload_columns, with_parsed
+from tidemark.functions.text import client_key
 from tidemark.operators.messages import POSITION, latest_commits, next_positions
 from tidemark.plans.log_maintenance import LOG_PARTITIONS, LOG_SCHEMA
 from tidemark.sources.broker import starting_offsets_json
-from tidemark.sources.catalog import append, overwrite_partitions, register_table, session_conf, staged
+from tidemark.sources.catalog import add_columns, append, overwrite_partitions, register_table, session_conf, staged
 
 LOG_COLUMNS = tuple(f.name for f in LOG_SCHEMA.fields)
 BATCH_COLUMN = "load_batch"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: What the log carries of each message's client, if asked to.
+CLIENT_FIELDS = [StructField("client_known", BooleanType()), StructField("bon", DoubleType()), StructField("create_date", DateType())]
+
 QUARANTINE_SCHEMA = StructType([
     StructField("topic", StringType()),
     StructField("partition", IntegerType()),
@@ -57,29 +62,35 @@ def dedupe_positions_stream(messages: DataFrame, horizon: str | None = None) ->
 
 
 def log_rows(messages: DataFrame, clock: Column | str | None = None, offset_hours: int = 3,
-             keep: Sequence[str] = (), with_reason: bool = False) -> DataFrame:
+             keep: Sequence[str] = (), with_reason: bool = False, more_fields: Sequence[str] = ()) -> DataFrame:
     """Messages (batch or stream) as log rows; `clock` defaults to processing time.
 
     `keep` broker columns are carried along; `with_reason` adds `_reason`,
-    why the value cannot be ingested (null when it can).
+    why the value cannot be ingested (null when it can).  `more_fields` of the
+    payload follow the five that every log has.
     """
     c = F.current_timestamp() if clock is None else (F.col(clock) if isinstance(clock, str) else clock)
     stamped = messages.select(*messages.columns, shifted_second(c, offset_hours).alias("update_ts"))
-    parsed = with_parsed(stamped, *keep, *(["value"] if with_reason and "value" not in keep else []), "update_ts")
+    parsed = with_parsed(stamped, *keep, *(["value"] if with_reason and "value" not in keep else []), "update_ts",
+                         more_fields=more_fields)
     p = F.col(PARSED)
     extra = [bad_value_reason("value", p).alias("_reason")] if with_reason else []
-    return parsed.select(*keep, *extra, *payload_columns(p), "update_ts",
+    return parsed.select(*keep, *extra, *payload_columns(p, more_fields), "update_ts",
                          *[c.alias(name) for name, c in partition_values("update_ts").items()])
 
 
-def register_log(spark: SparkSession, table: str, path: str, idempotent: bool = False) -> None:
-    """Register the log table over `path` (existing files stay) before the first append."""
-    schema = LOG_SCHEMA
-    parts = list(LOG_PARTITIONS)
+def register_log(spark: SparkSession, table: str, path: str, idempotent: bool = False,
+                 more: Sequence[StructField] = ()) -> None:
+    """Register the log table over `path` (existing files stay) before the first append.
+
+    `more` columns come before the partition columns.  A table that lacks them gets them, with
+    nulls in the rows it already has.
+    """
+    data, parts = LOG_SCHEMA.fields[:-len(LOG_PARTITIONS)], LOG_SCHEMA.fields[-len(LOG_PARTITIONS):]
     if idempotent:
-        schema = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, StringType())])
-        parts.append(BATCH_COLUMN)
-    register_table(spark, table, path, schema, parts)
+        parts = [*parts, StructField(BATCH_COLUMN, StringType())]
+    register_table(spark, table, path, StructType([*data, *more, *parts]), [f.name for f in parts])
+    add_columns(spark, table, more)
 
 
 def read_log(spark: SparkSession, table: str) -> DataFrame:
@@ -96,12 +107,26 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
     return spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
 
 
+def with_client_attributes(rows: DataFrame, clients: DataFrame) -> DataFrame:
+    """Log rows with client_known, bon and create_date of the client that their payload names.
+
+    `clients` has one row per client_id, as `plans.backfill.upsert_current` keeps them.  A row names a
+    client by its id in plain digits, white space around them aside; no row is added or dropped.
+    """
+    known = clients.where("client_id IS NOT NULL").select(
+        F.col("client_id").cast("string").alias("_client"), F.lit(True).alias("_known"), "bon", "create_date")
+    joined = rows.withColumn("_client", client_key("client_id")).join(known, "_client", "left")
+    return joined.withColumn("client_known", F.coalesce("_known", F.lit(False))).drop("_client", "_known")
+
+
 class LogBatchWriter:
     """`foreachBatch` callback appending each micro-batch to the log (and quarantine)."""
 
     def __init__(self, table: str, idempotent: bool, checkpoint: str, quarantine: str | None = None,
-                 after_write: Callable[[int], None] | None = None):
+                 after_write: Callable[[int], None] | None = None, more: Sequence[str] = (), clients: str | None = None):
         self.table = table
+        self.columns = [*LOG_COLUMNS, *more]
+        self.clients = clients
         self.idempotent = idempotent
         self.checkpoint = checkpoint
         self.quarantine = quarantine
@@ -115,17 +140,21 @@ class LogBatchWriter:
         else:
             append(rows, table)
 
+    def _log(self, rows: DataFrame, batch_id: int) -> None:
+        if self.clients is not None:
+            rows = with_client_attributes(rows, rows.sparkSession.table(self.clients))
+        self._write(rows.select(*self.columns), self.table, batch_id)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.quarantine is None:
-            self._write(batch.select(*LOG_COLUMNS), self.table, batch_id)
+            self._log(batch, batch_id)
         else:
             batch = batch.persist()
             try:
-                good = batch.where(F.col("_reason").isNull()).select(*LOG_COLUMNS)
                 bad = batch.where(F.col("_reason").isNotNull()).select(
                     "topic", "partition", "offset", "value", F.col("_reason").alias("reason"))
                 self._write(bad, self.quarantine, batch_id)
-                self._write(good, self.table, batch_id)
+                self._log(batch.where(F.col("_reason").isNull()), batch_id)
             finally:
                 batch.unpersist()
         if self.after_write is not None:
@@ -137,7 +166,8 @@ def ingest(spark: SparkSession, messages: DataFrame, table: str, path: str, chec
            idempotent: bool = False, dedupe: bool = False, dedupe_horizon: str | None = None,
            quarantine_table: str | None = None,
            quarantine_path: str | None = None, trigger: str = "available_now",
-           interval: str = "10 seconds", after_write: Callable[[int], None] | None = None) -> StreamingQuery:
+           interval: str = "10 seconds", after_write: Callable[[int], None] | None = None,
+           more_fields: Sequence[str] = (), clients: str | None = None) -> StreamingQuery:
     """Start the ingestion of a message stream into the log table.
 
     `messages` is a streaming DataFrame in the broker layout (Kafka or file
@@ -150,9 +180,13 @@ def ingest(spark: SparkSession, messages: DataFrame, table: str, path: str, chec
     of the log (written the same way as the log, so also exactly once with
     `idempotent`).  `trigger` is 'available_now' (drain and stop) or
     'processing_time' (always on, every `interval`).  `after_write` is called
-    after a batch is written and before it is committed.
+    after a batch is written and before it is committed.  `more_fields` of the
+    payload become columns, also of a log that began without them.  `clients`
+    names a table with one row per client, read anew for every batch, whose
+    attributes the log rows then carry (see `with_client_attributes`).
     """
-    register_log(spark, table, path, idempotent)
+    more = [StructField(name, StringType()) for name in more_fields] + (CLIENT_FIELDS if clients else [])
+    register_log(spark, table, path, idempotent, more)
     src = messages
     if topics:
         src = src.where(F.col("topic").isin(list(topics)))
@@ -168,8 +202,8 @@ def ingest(spark: SparkSession, messages: DataFrame, table: str, path: str, chec
             q_parts = [BATCH_COLUMN]
         register_table(spark, quarantine_table, quarantine_path, q_schema, q_parts)
         keep = ["topic", "partition", "offset", "value"]
-    stamped = log_rows(src, clock, offset_hours, keep=keep, with_reason=quarantine_table is not None)
-    writer = LogBatchWriter(table, idempotent, checkpoint, quarantine_table, after_write)
+    stamped = log_rows(src, clock, offset_hours, keep=keep, with_reason=quarantine_table is not None, more_fields=more_fields)
+    writer = LogBatchWriter(table, idempotent, checkpoint, quarantine_table, after_write, [f.name for f in more], clients)
     ws = stamped.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if trigger == "available_now":
         ws = ws.trigger(availableNow=True)
@@ -211,15 +245,19 @@ def ingest_from_positions(spark: SparkSession, messages: DataFrame, positions_ta
     starts; the upper bounds are fixed first, so the rows logged and the
     positions saved agree even if new messages arrive meanwhile.  With
     Kafka, pass a `kafka_batch` started at `saved_start_offsets` so only new
-    records are read; the position filter then changes nothing.  Returns
-    the new positions (one per consumed topic partition).
+    records are read; the position filter then changes nothing.  New
+    positions carry a `sequence` number above all before them, so they count
+    however the clocks of earlier runs stood.  Returns them (one per consumed
+    topic partition).
     """
     register_log(spark, table, path)
+    add_columns(spark, positions_table, [StructField("sequence", LongType())])
     commits = spark.table(positions_table)
+    sequence = (commits.agg(F.max("sequence")).first()[0] or 0) + 1
     start = latest_commits(commits)
     bounded = messages.join(start, on=["topic", "partition"], how="left")
     bounded = bounded.where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
-    with staged(next_positions(bounded, F.current_timestamp())) as ends:
+    with staged(next_positions(bounded, F.current_timestamp(), sequence)) as ends:
         ends_small = ends.select("topic", "partition", "next_offset")
         selected = bounded.join(ends_small, on=["topic", "partition"])
         selected = selected.where(F.col("offset") < F.col("next_offset"))
