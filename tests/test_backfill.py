@@ -263,6 +263,27 @@ def test_runs_are_logged(spark, scratch):
     assert statuses == {"loaded", "empty", "skipped"}
 
 
+def test_status_survives_a_run_that_failed(spark, scratch):
+    months = ["2022-01-01", "2022-02-01", "2022-03-01", "2022-04-01", "2022-05-01"]
+    rows = [(i, 1.0, ts("2022-01-05 00:00:00"), None, "0", month) for i, month in enumerate(months) if month != "2022-02-01"]
+    snaps, cal = spark.createDataFrame(rows, SNAPSHOT_SCHEMA), calendar(spark, months)
+    paths = {name: os.path.join(scratch, name) for name in ("target", "runs")}
+    bf.backfill(spark, snaps, calendar(spark, months[:1]), "failed_target", paths["target"])
+    broken = snaps.withColumn("bon", F.when(F.col("snapshot_month") == months[3], F.raise_error(F.lit("made-up failure"))).otherwise(F.col("bon")))
+    with pytest.raises(Exception, match="made-up failure"):
+        bf.backfill(spark, broken, cal, "failed_target", paths["target"], chunk_size=2, status_table="failed_runs", status_path=paths["runs"])
+
+    def status():
+        # Other table names stand for a session that knows neither table yet.
+        found = bf.last_status(spark, cal, "found_target", paths["target"], "found_runs", paths["runs"]).orderBy("mondate").collect()
+        return [(r.status, r.rows_written) for r in found]
+
+    assert status() == [("skipped", 0), ("empty", 0), ("loaded", 1), ("pending", 0), ("pending", 0)]
+    bf.backfill(spark, snaps, cal, "failed_target", paths["target"], chunk_size=2)
+    spark.catalog.refreshTable("found_target")
+    assert status() == [("skipped", 0), ("empty", 0), ("loaded", 1), ("loaded", 1), ("loaded", 1)]
+
+
 def test_registered_elsewhere_is_refused(spark, scratch):
     register_table(spark, "placed_target", os.path.join(scratch, "a"), bf.target_schema(), ["mondate"])
     register_table(spark, "placed_target", os.path.join(scratch, "a") + "/", bf.target_schema(), ["mondate"])

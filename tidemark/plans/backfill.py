@@ -20,6 +20,7 @@ append are not atomic together.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -124,9 +125,12 @@ def backfill(spark: SparkSession, source: DataFrame, calendar: DataFrame, table:
     writes nothing.  `legacy_parquet` writes what Hive before 4.0 can read, into
     a table begun that way; its INT96 timestamps are those of the session's time
     zone, and `appended` has them back without one.  `status_table` (at `status_path`) receives each run's status
-    rows with the run time, as an audit trail of what every run did.
+    rows with the run time, as an audit trail of what every run did: those of a
+    chunk as soon as it is committed, so `last_status` can tell what a run that
+    failed left undone.
     """
     schema = target_schema(period_col, legacy_parquet)
+    log = _status_log(spark, status_table, status_path)
     register_table(spark, table, path, schema, [period_col])
     if spark.table(table).schema["snapshot_timestamp"].dataType != schema["snapshot_timestamp"].dataType:
         raise ValueError(f"table {table} was begun with legacy_parquet={not legacy_parquet}")
@@ -136,6 +140,7 @@ def backfill(spark: SparkSession, source: DataFrame, calendar: DataFrame, table:
     size = chunk_size or max(len(missing), 1)
     processed = missing if max_chunks is None else missing[:size * max_chunks]
     written: dict[str, int] = {}
+    log([(p, "skipped", 0) for p in requested if p in present])
     for i in range(0, len(processed), size):
         chunk = _calendar(spark, processed[i:i + size])
         rows = latest_rows(source, chunk, grain, period_col)
@@ -143,6 +148,7 @@ def backfill(spark: SparkSession, source: DataFrame, calendar: DataFrame, table:
         # adaptive rebalance: few files per period, and a very large period still split across tasks
         if replace_partitions(rows, table, rebalance=True, **(LEGACY_PARQUET if legacy_parquet else {})):
             written |= _row_counts(spark, table, period_col, chunk)
+        log([(p, "loaded" if p in written else "empty", written.get(p, 0)) for p in processed[i:i + size]])
     done, pending = [p for p in processed if p in written], missing[len(processed):]
     status = []
     for p in requested:
@@ -155,8 +161,7 @@ def backfill(spark: SparkSession, source: DataFrame, calendar: DataFrame, table:
         else:
             status.append((p, "empty", 0))
     status_df = spark.createDataFrame(status, STATUS_SCHEMA)
-    if status_table is not None:
-        _log_status(spark, status_df, status_table, status_path)
+    log([(p, "pending", 0) for p in pending])
     if period_col != "mondate":
         status_df = status_df.withColumnRenamed("mondate", period_col)
     appended = spark.table(table).where(F.col(period_col).isin(done) if done else F.lit(False)).withColumn(
@@ -176,11 +181,40 @@ RUN_LOG_SCHEMA = StructType([
 ])
 
 
-def _log_status(spark: SparkSession, status: DataFrame, table: str, path: str | None) -> None:
+def _status_log(spark: SparkSession, table: str | None, path: str | None) -> Callable[[list[tuple[str, str, int]]], None]:
+    """Appends status rows of one run, all with its start time, to the run log; without a log, does nothing."""
+    if table is None:
+        return lambda rows: None
     if path is None:
         raise ValueError("a status table needs a path")
     register_table(spark, table, path, RUN_LOG_SCHEMA, [])
-    append(status.withColumnRenamed("mondate", "period").withColumn("run_at", F.current_timestamp()), table)
+    started = spark.range(1).select(F.current_timestamp()).first()[0]
+
+    def log(rows: list[tuple[str, str, int]]) -> None:
+        if rows:
+            append(spark.createDataFrame([(*row, started) for row in rows], RUN_LOG_SCHEMA).coalesce(1), table)
+
+    return log
+
+
+def last_status(spark: SparkSession, calendar: DataFrame, table: str, path: str, status_table: str, status_path: str, *,
+                period_col: str = "mondate") -> DataFrame:
+    """Status of every period in `calendar` after the last backfill, also if it failed: period, status, rows_written.
+
+    Both tables are found by their paths, whatever the session knows of them.  Periods that the run
+    did not come to are 'pending'.  If it stopped between committing a chunk and noting that, the
+    target itself shows what was loaded.
+    """
+    register_table(spark, table, path, target_schema(period_col), [period_col])
+    register_table(spark, status_table, status_path, RUN_LOG_SCHEMA, [])
+    log = spark.table(status_table)
+    last = log.join(log.agg(F.max("run_at").alias("run_at")), "run_at")
+    noted = last.groupBy("period").agg(F.max(F.struct("status", "rows_written")).alias("noted"))
+    stored = partitions.restrict_to_periods(spark.table(table), calendar, period_col).groupBy(F.col(period_col).alias("period")).count()
+    periods = partitions.requested(calendar).toDF("period").join(noted, "period", "left").join(stored, "period", "left")
+    unnoted = F.when(F.col("count") > 0, "loaded").otherwise("pending")
+    return periods.select(F.col("period").alias(period_col), F.coalesce("noted.status", unnoted).alias("status"),
+                          F.coalesce("noted.rows_written", "count", F.lit(0)).cast("bigint").alias("rows_written"))
 
 
 def previous_month_calendar(spark: SparkSession, clock: dt.datetime | str) -> DataFrame:

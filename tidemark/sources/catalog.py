@@ -71,6 +71,13 @@ def _same_location(a: str, b: str) -> bool:
     return norm(a) == norm(b)
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in `folder`, asked of the Hadoop file system that serves it; none if it doesn't exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in files.listStatus(hpath)] if files.exists(hpath) else []
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists, asked of the Hadoop file system that serves it."""
     jvm = spark.sparkContext._jvm
@@ -196,7 +203,7 @@ def _overwrite_below(rows: DataFrame, table: str, whole: Sequence[str]) -> None:
             for values in rows.select(*whole).distinct().collect():
                 fixed = [f"`{c}` = {_literal(value)}" for c, value in zip(whole, values, strict=True)]
                 spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({', '.join(fixed + [f'`{c}`' for c in inner])}) "
-                          f"SELECT {columns} FROM {view} WHERE {' AND '.join(fixed)}")
+                          f"SELECT /*+ REBALANCE */ {columns} FROM {view} WHERE {' AND '.join(fixed)}")
     finally:
         spark.catalog.dropTempView(view)
 

@@ -15,6 +15,7 @@ instead of adding to it.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
@@ -30,10 +31,13 @@ from tidemark.functions.text import client_key
 from tidemark.operators.messages import POSITION, latest_commits, next_positions
 from tidemark.plans.log_maintenance import LOG_PARTITIONS, LOG_SCHEMA
 from tidemark.sources.broker import starting_offsets_json
-from tidemark.sources.catalog import add_columns, append, overwrite_partitions, register_table, session_conf, staged
+from tidemark.sources.catalog import (add_columns, append, file_names, finish_replacement, overwrite_partitions, register_table,
+                                      replace_partitions, session_conf, staged)
 
 LOG_COLUMNS = tuple(f.name for f in LOG_SCHEMA.fields)
 BATCH_COLUMN = "load_batch"
+#: Stands in BATCH_COLUMN for all batches that were folded into one.
+FOLDED = "folded"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 #: What the log carries of each message's client, if asked to.
@@ -215,6 +219,35 @@ def ingest(spark: SparkSession, messages: DataFrame, table: str, path: str, chec
         return ws.start()
 
 
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int:
+    """The number of the last batch whose positions the stream has committed; -1 before the first."""
+    return max((int(name) for name in file_names(spark, f"{checkpoint.rstrip('/')}/commits") if name.isdigit()), default=-1)
+
+
+def fold_batches(spark: SparkSession, table: str, checkpoint: str) -> list[str]:
+    """Fold the batch partitions that exactly-once ingestion left under each day into one; return the days.
+
+    Only batches whose positions are committed are folded.  One that a crash left uncommitted stays
+    under its own name, so its replay still replaces it.  A fold that is cut short is finished at the next start of
+    the ingestion or of a fold.  Don't run it while the stream is writing.
+    """
+    finish_replacement(spark, table)
+    last = f"{stream_id(spark, checkpoint)}-{last_committed_batch(spark, checkpoint):012d}"
+
+    def committed(batch: str) -> bool:
+        return batch == FOLDED or last[:-12] <= batch <= last
+
+    batches = [dict(part.split("=", 1) for part in row[0].split("/")) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    found = Counter(batch["update_date"] for batch in batches if committed(batch[BATCH_COLUMN]))
+    days = sorted(day for day, n in found.items() if n > 1)
+    if days:
+        name = F.col(BATCH_COLUMN)
+        folded = F.when(name.between(last[:-12], last), FOLDED).otherwise(name)
+        rows = spark.table(table).where(F.col("update_date").isin(days)).withColumn(BATCH_COLUMN, folded)
+        replace_partitions(rows, table, whole=LOG_PARTITIONS)
+    return days
+
+
 def disk_state(spark: SparkSession) -> AbstractContextManager[None]:
     """Queries started in this block keep their state in RocksDB, on disk: positions seen outgrow memory."""
     return session_conf(spark, spark__sql__streaming__stateStore__providerClass=ROCKSDB)
