@@ -163,7 +163,7 @@ def replace_partitions(df: DataFrame, table: str, rebalance: bool = False, empti
         note = json.dumps({"path": path, "rebalance": rebalance, "emptied": list(emptied), "whole": list(whole), "settings": settings})
         spark.sql(f"ALTER TABLE {_quote(table)} SET TBLPROPERTIES ('{REPLACEMENT}' = {_literal(note)})")
         finish_replacement(spark, table)
-    _delete(spark, path)
+    delete_folder(spark, path)
     return replaced
 
 
@@ -245,20 +245,44 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def _delete(spark: SparkSession, path: str) -> None:
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def written(df: DataFrame) -> DataFrame:
+#: Per open `intermediate_tables` block, the folders written in it.
+_intermediate: list[list[str]] = []
+
+
+@contextlib.contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, what `written` wrote in it.
+
+    Results computed in the block read those tables, so write or collect them before it ends.
+    """
+    made: list[str] = []
+    _intermediate.append(made)
+    try:
+        yield
+    finally:
+        _intermediate.remove(made)
+        for path in made:
+            delete_folder(spark, path)
+
+
+def written(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write `df` once to the checkpoint folder and read it back, for results that several uses must share.
 
-    The files live as long as the session's other checkpoints.
+    Later steps neither compute it again nor lose it with an executor.  The files stay until the
+    enclosing `intermediate_tables` block ends; without one, as long as the session's other checkpoints.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    if _intermediate:
+        _intermediate[-1].append(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -276,4 +300,4 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        _delete(spark, path)
+        delete_folder(spark, path)
