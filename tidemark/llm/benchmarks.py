@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import with_columns_from
+from tidemark.llm.rows import keeping_others, small_batches, with_columns_from
 from tidemark.sources.files import read_table
 
 WINDOW = 10
@@ -56,7 +56,7 @@ def word_counts(documents: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
-        for batch in batches:
+        for batch in small_batches(batches):
             for text in batch.column(0).to_pylist():
                 counts.update(filter(wanted.value.__contains__, words_of(text)))
         yield pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
@@ -65,6 +65,7 @@ def word_counts(documents: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int
     return {bytes(r["word"]): r["n"] for r in counted.collect()}
 
 
+@keeping_others("text")
 def find_items(documents: DataFrame, items: DataFrame, width: int = WINDOW) -> DataFrame:
     """`documents` (text and any others) with n_words, `hits` and `items` added.
 

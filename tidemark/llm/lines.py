@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import SPACE, with_columns_from
+from tidemark.llm.rows import SPACE, keeping_others, small_batches, with_columns_from
 from tidemark.sources.files import read_table
 
 MIN_CHARS = 20
@@ -46,7 +46,7 @@ def _hashes(keys: set[bytes]) -> np.ndarray:
 def seen_again(documents: DataFrame, min_chars: int = MIN_CHARS, filter_bits: int = FILTER_BITS) -> np.ndarray:
     """Filter of the lines found in two documents or more, one row of packed bits per slice."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             keys = [_hashes(set(line_keys(t, min_chars)) - {None}) for t in batch.column(0).to_pylist()]
             hashes = np.concatenate([*keys, np.zeros(0, np.uint64)])
             of = hashes % np.uint64(SLICES)
@@ -77,6 +77,7 @@ def seen_again(documents: DataFrame, min_chars: int = MIN_CHARS, filter_bits: in
     return found
 
 
+@keeping_others("doc_id", "text")
 def drop_shared_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS,
                       filter_bits: int = FILTER_BITS, by_text: bool = False) -> DataFrame:
     """`documents` (doc_id, text and any others) with the `text` left, and n_lines and n_dropped added.

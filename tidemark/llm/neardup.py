@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
 from tidemark.llm.hashing import mix, shingle_hashes
-from tidemark.llm.rows import stage, with_columns_from
+from tidemark.llm.rows import keeping_others, stage, with_columns_from
 from tidemark.sources.files import read_table
 
 SHINGLE_WORDS = 5
@@ -189,6 +189,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                          F.coalesce(F.col("doc_id") == F.col("first.doc_id"), F.col("_row") == F.col("first._row")).alias("kept"))
 
 
+@keeping_others("doc_id", "text")
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One row of each group of near copies, that with the smallest doc_id."""
     rows, groups = near_groups(documents)

@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import stage, with_columns_from
+from tidemark.llm.rows import keeping_others, stage, with_columns_from
 from tidemark.sources.files import read_table
 
 CAPACITY = 2048
@@ -136,6 +136,7 @@ def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
+@keeping_others("length")
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add sequence_id and offset to rows with a `length` from 1 to `capacity`.
 

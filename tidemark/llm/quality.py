@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import shingle_hashes
-from tidemark.llm.rows import SPACE, stage, with_columns_from
+from tidemark.llm.rows import SPACE, hidden_names, shown_again, stage, with_columns_from
 from tidemark.sources.files import read_table
 
 #: Most good documents of a stratum that may be rejected, and the chance that more are.
@@ -103,17 +103,18 @@ def judge_quality(documents: DataFrame, labels: DataFrame, carried: Sequence[str
     their score reaches the cutoff for their language; a null language is a stratum of its own.  Labels
     without a quality count for nothing, repeated labels of a document once.
     """
-    needed = dict.fromkeys(["doc_id", "text", *carried])
-    counted = with_columns_from(documents.select(*needed, F.coalesce("lang", F.lit("")).alias("stratum")),
-                                ["text"], STATISTICS, text_statistics).drop(*{"text"} - set(carried))
+    hidden = hidden_names(carried, ["doc_id", "text"])
+    needed = documents.select("doc_id", "text", *[F.col(c).alias(h) for c, h in hidden.items()], F.coalesce("lang", F.lit("")).alias("stratum"))
+    counted = with_columns_from(needed, ["text"], STATISTICS, text_statistics).drop(*{"text"} - set(carried))
     judged = stage(counted.withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
                    .withColumn("score", F.expr(SCORE)))
     good = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("good")).where("good is not null")
     held_out = judged.where("not base_failed").join(good, "doc_id")
     strata = judged.agg(F.count_distinct("stratum")).first()[0]
     bad = F.coalesce(F.col("score") >= F.col("cutoff"), F.lit(False))
-    return (judged.join(cutoffs(held_out, strata), "stratum", "left").withColumn("kept", ~F.col("base_failed") & ~bad)
-            .drop("stratum", "cutoff", "score"))
+    # Written, the cutoffs are known to be a few rows, so the documents stay where they are.
+    judged = judged.join(stage(cutoffs(held_out, strata)), "stratum", "left").withColumn("kept", ~F.col("base_failed") & ~bad)
+    return shown_again(judged.drop("stratum", "cutoff", "score"), hidden)
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

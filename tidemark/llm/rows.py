@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidemark.sources.catalog import checkpoint_dir
+from tidemark.sources.catalog import written
 
 #: ASCII white space that separates words and is stripped from lines.
 SPACE = b" \t\n\x0b\x0c\r"
@@ -58,12 +58,27 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Write `df` once to the shared checkpoint folder and read it back.
+    """Write `df` once to the shared checkpoint folder and read it back (see `sources.catalog.written`)."""
+    return written(df, "zstd")
 
-    Later steps that use the table several times neither compute it again nor lose it with an
-    executor.  The files live as long as the session's other checkpoints.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+
+def hidden_names(columns: Sequence[str], needed: Sequence[str]) -> dict[str, str]:
+    """Names that clash with nothing for all `columns` but the `needed` ones."""
+    return {c: f"_other_{i}" for i, c in enumerate(columns) if c not in needed}
+
+
+def shown_again(result: DataFrame, hidden: dict[str, str]) -> DataFrame:
+    """Give hidden columns their own names back; one that is named like a new column goes."""
+    clashing = [h for c, h in hidden.items() if c in result.columns]
+    return result.drop(*clashing).withColumnsRenamed({h: c for c, h in hidden.items() if h not in clashing})
+
+
+def keeping_others(*needed: str) -> Callable:
+    """For a function of a table that uses its `needed` columns and adds some: others may have any name."""
+    def wrap(operate: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(operate)
+        def run(rows: DataFrame, *args, **options) -> DataFrame:
+            hidden = hidden_names(rows.columns, needed)
+            return shown_again(operate(rows.withColumnsRenamed(hidden), *args, **options), hidden)
+        return run
+    return wrap

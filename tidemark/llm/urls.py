@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.rows import keeping_others
 from tidemark.sources.files import read_table
 
 TOKEN = r"[^-./?#\x00-\x20]+"
@@ -58,6 +59,7 @@ def _rows(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
     return spark.range(1).select(F.inline(listed))
 
 
+@keeping_others("url")
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, default: str = "allow") -> DataFrame:
     """Host, path, rule and verdict of rows with a `url`, added to their columns.
 
