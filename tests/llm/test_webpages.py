@@ -73,3 +73,53 @@ def test_copies_of_an_article_keep_its_text(spark, folder):
     texts = {r.page_id: r.text for r in webpages.extracted_pages(spark, folder(pages=pages)).collect()}
     one, two = (" ".join(f"{word} line {i} of the text" for i in range(20)) for word in ("first", "other"))
     assert texts == {0: one, 1: one, 2: one + " new", 3: two, 9: one, 10: one}
+
+
+def test_parts_of_a_line_are_judged_apart_and_always_end():
+    assert text_of('<article><p>Some <span class="share">12 <span>x</span></span> more text</p><p>next para</p></article>') == "Some more text next para"
+    assert text_of('<div><p class="ad">Buy<p>one<ul><li class="share">x<li>two<ul><li class="ad">y</ul>three</ul></div>four') == "one two three four"
+    assert text_of('<table><tr><td class="ad">x<td>one<tr><td>two</table><b class="ad">never closed</p><div>z</div>') == "one two"
+    assert text_of('<a class="ad"><div>x</div></a>one<img class="ad"> two<span class="ad"/> three') == "one two three"
+
+
+def test_stray_quotes_do_not_open_a_value():
+    assert text_of("""<p title=5">one</p><p title='a > b' class = "x > y">two</p><p it's>three</p>""") == "one two three"
+
+
+def test_class_names_that_begin_with_a_word_for_frames():
+    names = ["comment-list", "comments-section", "cookie-banner", "related-posts", "ad_box", "sidebar2"]
+    assert text_of("".join(f'<div class="x {name}">{name}</div>' for name in names) + '<div class="with-menu adverse">one</div>') == "one"
+
+
+def test_differencing_of_unmarked_pages_matches_brute_force(spark, folder):
+    """Pages without any markup of parts: all depends on what neighbouring pages share."""
+    draw = np.random.RandomState(5)
+    bodies = [[f"own {page} {i}" for i in range(12)] for page in range(30)]
+    for number in range(8):  # lines of the site's frame, each on some of the pages and more than once on a few
+        for body in bodies:
+            for _ in range(draw.randint(0, 3)):
+                body.insert(draw.randint(0, len(body) + 1), f"frame {number}")
+    paths = [f"/{p:02}" for p in draw.permutation(30)]
+    pages = [(i, f"http://h{i % 2}.org{paths[i]}", "<div>" + "</div><div>".join(body)) for i, body in enumerate(bodies)]
+
+    def numbered(body):
+        return [(line, body[:i].count(line)) for i, line in enumerate(body)]
+
+    def shared(a, b):
+        best = [[()] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + (x,) if x == y else max(best[i][j + 1], best[i + 1][j], key=len)
+        return best[-1][-1]
+
+    found = {r.page_id: r.text for r in webpages.extracted_pages(spark, folder(pages=pages)).collect()}
+    for host in (0, 1):
+        order = sorted(range(host, 30, 2), key=lambda i: paths[i])
+        for at, i in enumerate(order):
+            own = numbered(bodies[i])
+            near = [numbered(bodies[j]) for j in order[max(0, at - 1):at] + order[at + 1:at + 2]]
+            # Of several longest alignments any will do, so only how much goes is fixed, not which repeat of it.
+            sizes = [len(shared(own, other)) for other in near]
+            gone = [line for line, _ in own if line not in found[i]]
+            assert all(f"own {i} {k}" in found[i] for k in range(12)), (i, found[i])
+            assert max(sizes) <= len(own) - found[i].count("own") - found[i].count("frame") <= sum(sizes), (i, gone)

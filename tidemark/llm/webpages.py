@@ -12,6 +12,7 @@ from __future__ import annotations
 import html as entities
 import re
 from collections import Counter
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from tidemark.llm.components import components
 from tidemark.llm.rows import stage, with_columns_from
 from tidemark.sources.files import read_table
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|[^<]+|<""", re.DOTALL)
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*)(?:>|\Z)|[^<]+|<""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 #: Elements whose content is no text of the page.
 HIDDEN = {"script", "style", "title", "textarea", "template", "noscript", "svg", "iframe", "object", "select"}
@@ -42,6 +43,9 @@ FRAME_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcr
                   "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 
 
+#: Elements that end where one of these begins, unless a list or table that the latter belongs to began in between.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
+LISTS = {"ul", "ol", "menu", "dl", "table"}
 #: Elements that no class, id or role turns into frame: theirs tell of the page (has-sidebar), not of the part.
 CONTENT = MAIN | {"html", "body"}
 #: Two pages hold the same article if less than this share of the text of either is its own.
@@ -55,7 +59,10 @@ class Line(NamedTuple):
 
 
 def page_lines(html: str | None) -> list[Line]:
-    """The text blocks of a page in order, with references decoded and white space made single."""
+    """The text blocks of a page in order, with references decoded and white space made single.
+
+    Parts of a line that are no article text themselves are left out of it.
+    """
     html = html or ""
     out, parts, opened, at = [], [], [], 0
 
@@ -65,23 +72,38 @@ def page_lines(html: str | None) -> list[Line]:
             out.append(Line(text, "main" in kinds and "frame" not in kinds, "frame" in kinds))
         parts.clear()
 
+    def end(names: set[str], stays: Callable[[str], bool] = lambda name: False) -> None:
+        """End the last open element of these names with all in it, unless something that `stays` is open in it."""
+        for i in reversed(range(len(opened))):
+            if opened[i][0] in names:
+                del opened[i:]
+                return
+            if stays(opened[i][0]):
+                return
+
     while found := MARKUP.match(html, at):
         closing, name, rest, at = found[1], (found[2] or "").lower(), found[3] or "", found.end()
         if not name:
-            if not found[0].startswith(("<!", "<?")):
+            if not found[0].startswith(("<!", "<?")) and not any(kind == "frame" and name in INLINE for name, kind in opened):
                 parts.append(entities.unescape(found[0]))
         elif name in HIDDEN:
             at = at if closing or rest.endswith("/") else _end_of(name, html, at)
         elif name == "br":
             parts.append(" ")
+        elif name in INLINE:
+            if closing:
+                last = next((i for i in reversed(range(len(opened))) if opened[i][0] == name), None)
+                if last is not None:
+                    del opened[last]
+            elif name not in VOID and not rest.endswith("/"):
+                opened.append((name, _kind(name, rest)))
         else:
-            if name not in INLINE:
-                close_line()
+            close_line()
             if closing:
-                start = next((i for i in reversed(range(len(opened))) if opened[i][0] == name), None)
-                if start is not None and name not in INLINE | {"p", "li"}:
-                    del opened[start:]
-            elif name not in INLINE | VOID | {"p", "li"} or (rest and name not in VOID and _kind(name, rest)):
+                end({name})
+            elif name not in VOID:
+                end({"p"}, lambda inner: inner not in INLINE)
+                end(ENDED_BY.get(name, set()), LISTS.__contains__)
                 opened.append((name, _kind(name, rest)))
     close_line()
     return out
@@ -103,7 +125,9 @@ def _end_of(name: str, html: str, at: int) -> int:
 def _kind(name: str, attributes: str) -> str | None:
     names = {n for value in ATTRIBUTE.findall(attributes) for n in value.lower().strip("\"'").split()}
     words = {w for n in names for w in re.split(r"[^a-z]+", n)}
-    if name in FRAME and not (name == "header" and words & {"article", "entry", "post"}) or name not in CONTENT and names & FRAME_WORDS:
+    # What a name begins with says what the part is (comment-list), what follows may say what it has (has-sidebar).
+    kinds = {re.split(r"[^a-z]+", n)[0] for n in names}
+    if name in FRAME and not (name == "header" and words & {"article", "entry", "post"}) or name not in CONTENT and kinds & FRAME_WORDS:
         return "frame"
     return "main" if name in MAIN or "main" in words and not words & FRAME_WORDS else None
 
