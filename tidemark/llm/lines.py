@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.rows import SPACE, keeping_others, small_batches, with_columns_from
+from tidemark.llm.rows import SPACE, keeping_others, small_batches, stage, with_columns_from
 from tidemark.sources.files import read_table
 
 MIN_CHARS = 20
@@ -103,9 +103,10 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_docu
     order = F.coalesce("doc_id", F.lit(-(1 << 63)))
     if by_text:
         order = F.struct(order.alias("doc_id"), F.md5(F.coalesce("text", F.lit(""))).alias("text"))
-    held = (with_columns_from(documents.select("doc_id", "text"), ["text"], "_keys array<binary>", suspects)
-            .select(order.alias("_id"), F.explode("_keys").alias("_key")).distinct())
-    shared = held.groupBy("_key").agg(F.count("*").alias("_n"), F.max("_id").alias("_keeper")).where(F.col("_n") >= min_documents)
+    held = stage(with_columns_from(documents.select("doc_id", "text"), ["text"], "_keys array<binary>", suspects)
+                 .select(order.alias("_id"), F.explode("_keys").alias("_key")).distinct())
+    # Written before the join, which can then split a line that very many documents hold.
+    shared = stage(held.groupBy("_key").agg(F.count("*").alias("_n"), F.max("_id").alias("_keeper")).where(F.col("_n") >= min_documents))
     dropped = held.join(shared, "_key").where("_id < _keeper").groupBy("_id").agg(F.collect_list("_key").alias("_drop"))
 
     def keep(text: str | None, drop: list[bytes] | None) -> tuple[str, int, int]:

@@ -100,7 +100,7 @@ def posting_lists(sets: DataFrame) -> DataFrame:
     `lists` holds all values under which the node is posted.
     """
     posted = sets.select("node", F.explode("values").alias("value"))
-    common = posted.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    common = stage(posted.groupBy("value").agg(F.count("*").alias("n")).where("n > 1"))
     ranked = posted.join(common, "value").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("held"))
     alone = COORDINATES - F.size("held")
     prefix = F.slice("held", 1, F.greatest(COORDINATES - MATCHES + 1 - alone, F.lit(0)))
@@ -175,7 +175,8 @@ def near_groups(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     placed = stage(described.select("_row", "doc_id", "n_shingles", "same").join(nodes, "same", "left").join(final, "node", "left")
                    .select("_row", "doc_id", "n_shingles", F.coalesce("component", "node", "_row").alias("component")))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    return described.select("_row", *documents.columns), placed.join(placed.groupBy("component").agg(F.min(order).alias("first")), "component").drop("component")
+    first = stage(placed.groupBy("component").agg(F.min(order).alias("first")))
+    return described.select("_row", *documents.columns), placed.join(first, "component").drop("component")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def _counted_way(places: DataFrame, width: int) -> DataFrame:
 
     each = stage(with_columns_from(places, ["before", "after"], "windows array<struct<window:bigint,left:int>>", windows)
                  .select("gram", "around", F.inline("windows")))
-    repeated = each.groupBy("gram", "window", "left").count().where("count > 1").drop("count")
+    repeated = stage(each.groupBy("gram", "window", "left").count().where("count > 1").drop("count"))
     return each.join(repeated, ["gram", "window", "left"]).groupBy("gram", "around").agg(
         F.max("left").alias("left"), (width - F.min("left")).alias("right"))
 
@@ -126,7 +126,8 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH, crowd: int = CROWD)
 
     # Only grams found twice can belong to a repeat; only for them are texts read.
     each = distinct.select("text_id", "doc_id", F.inline("anchors"))
-    twice = each.groupBy("gram").count().where("count > 1").select("gram")
+    # Written, as are other counts below: a join with a table that is not counted in the same step can split a frequent gram.
+    twice = stage(each.groupBy("gram").count().where("count > 1").select("gram"))
     wanted = each.join(twice, "gram").groupBy("text_id", "doc_id").agg(F.collect_list(F.struct("gram", "at", "first", "last")).alias("anchors"))
 
     def surroundings(text: str, anchors: list[dict]) -> tuple[list[dict]]:
@@ -141,13 +142,12 @@ def repeated_spans(documents: DataFrame, width: int = WIDTH, crowd: int = CROWD)
     joined = texts.join(wanted, ["text_id", "doc_id"])
     places = stage(with_columns_from(joined, ["text", "anchors"], fields, surroundings).select("text_id", F.inline("found")))
     kinds = stage(places.groupBy("gram", "around").agg(F.count("*").alias("n"), F.first("before").alias("before"), F.first("after").alias("after")))
-    sizes = kinds.groupBy("gram").count()
-    several = kinds.join(sizes.where("count > 1"), "gram")
+    several = kinds.join(stage(kinds.groupBy("gram").count().where("count > 1")), "gram")
     reach = (_sorted_way(several.where(F.col("count") <= crowd), width)
              .union(_counted_way(several.where(F.col("count") > crowd), width)))
     # Equal surroundings found twice are repeated as a whole.
     whole = kinds.where("n > 1").select("gram", "around", F.octet_length("before").alias("left"), F.octet_length("after").alias("right"))
-    reach = reach.union(whole).groupBy("gram", "around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    reach = stage(reach.union(whole).groupBy("gram", "around").agg(F.max("left").alias("left"), F.max("right").alias("right")))
     covered = places.select("text_id", "gram", "at", "around").join(reach, ["gram", "around"])
     return copied.union(covered.select("text_id", F.expr("at - left"), F.expr("at + right")))
 
@@ -158,7 +158,7 @@ def remove_repeats(documents: DataFrame, width: int = WIDTH, crowd: int = CROWD)
     Every byte goes that lies in a string of `width` bytes which also starts elsewhere, in the same
     text or another.  Removal may split characters, so `kept` is binary.  A null text is empty.
     """
-    spans = repeated_spans(documents, width, crowd).groupBy("text_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    spans = stage(repeated_spans(documents, width, crowd).groupBy("text_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.md5("text"))
 
     def cut(text: str, spans: list[dict] | None) -> tuple[int, list[dict], bytes]:
