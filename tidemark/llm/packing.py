@@ -9,7 +9,6 @@ rank among the pieces of equal length.
 
 from __future__ import annotations
 
-import base64
 import functools
 import os
 import zlib
@@ -19,13 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.rows import keeping_others, stage, with_columns_from
+from tidemark.llm.tokens import VOCABULARY, vocabulary
 from tidemark.sources.files import read_table
 
 CAPACITY = 2048
 #: Closes every document.
 END_ID = (0).to_bytes(4, "little")
-VOCABULARY = "byte_bpe_50k.tiktoken"
-SPECIAL = {"<|endoftext|>": 50256}
 #: How the vocabulary's texts are split before byte pairs are merged.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a worker remembers at a time.
@@ -39,15 +37,15 @@ class TokenIds(dict):
     starts one.  Hence the ids of a word after a space are looked up here, and found once.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, path: str):
         super().__init__()
-        with open(vocabulary, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        words = vocabulary(path)
+        self.special = words.special
+        self.tokens = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=words.ranks, special_tokens=words.special)
 
     def encode(self, text: str) -> bytes:
         first, *words = text.split(" ")
-        if not first[-1:].isspace() and not any(s in text for s in SPECIAL):
+        if not first[-1:].isspace() and not any(s in text for s in self.special):
             try:
                 return self.pack(first) + b"".join(map(self.__getitem__, words))
             except ValueError:
@@ -67,8 +65,8 @@ class TokenIds(dict):
 
 
 @functools.lru_cache(maxsize=1)
-def _token_ids(vocabulary: str) -> TokenIds:
-    return TokenIds(vocabulary)
+def _token_ids(path: str) -> TokenIds:
+    return TokenIds(path)
 
 
 def token_pieces(documents: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str | None = None) -> DataFrame:
@@ -77,10 +75,10 @@ def token_pieces(documents: DataFrame, capacity: int = CAPACITY, tokenizer_dir:
     A document is its token ids and one closing id; a null text is empty.  Only documents above
     `capacity` are cut, into full pieces behind a first one that may be shorter.
     """
-    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
     def pieces(text: str | None) -> tuple[list[dict]]:
-        ids = _token_ids(vocabulary).encode(text or "") + END_ID
+        ids = _token_ids(path).encode(text or "") + END_ID
         size = len(ids) // 4
         cuts = [0, *range(size % capacity or capacity, size, capacity), size]
         return ([{"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[4 * a:4 * b])}

@@ -56,12 +56,11 @@ class Vocabulary:
             content = json.load(file)
         self.special = {token["content"]: token["id"] for token in content["added_tokens"]}
         signs = _byte_of_sign()
-        merged = {bytes(map(signs.__getitem__, token)): i
-                  for token, i in content["model"]["vocab"].items() if token not in self.special}
-        self.bytes_of = merged_bytes = {i: token for token, i in merged.items()}
-        merged_bytes.update((i, token.encode()) for token, i in self.special.items())
+        self.ranks = {bytes(map(signs.__getitem__, token)): i
+                      for token, i in content["model"]["vocab"].items() if token not in self.special}
+        self.bytes_of = {i: token for token, i in self.ranks.items()} | {i: token.encode() for token, i in self.special.items()}
         # One pattern for everything: what is merged here is one word already.
-        self._merges = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=merged, special_tokens={})
+        self._merges = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=self.ranks, special_tokens={})
 
     def merge(self, word: bytes) -> list[int]:
         return self._merges.encode_ordinary(word.decode())
