@@ -195,10 +195,11 @@ def search(documents: DataFrame, queries: DataFrame, best: int = BEST) -> DataFr
     groups = asked.count() // QUERIES + 1
     terms = with_columns_from(asked, ["text"], "terms array<string>", lambda text: ([w.decode() for w in set(words_of(text))],)).select(
         F.pmod(F.xxhash64("query"), F.lit(groups)).cast("int").alias("group"), "query", "item_id", F.explode("terms").alias("term"))
-    holders = index.join(terms.select("term").distinct(), "term").groupBy("term").agg(F.sum(F.size("documents")).alias("holders"))
+    # Written, the queries' terms have a known size, so the index isn't shuffled to meet a few of them.
+    holders = index.join(stage(terms.select("term").distinct()), "term").groupBy("term").agg(F.sum(F.size("documents")).alias("holders"))
     weight = F.floor(1000 * F.log(F.lit(2.0 * (n or 0) + 2) / (2 * F.col("holders") + 1)))
     wanted = terms.groupBy("group", "term").agg(F.collect_list(F.struct("query", "item_id")).alias("askers")).join(holders, "term")
-    postings = index.join(wanted.withColumn("weight", weight), "term")
+    postings = index.join(stage(wanted.withColumn("weight", weight)), "term")
     every = index.where("term IS NULL").select("*", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
                                                F.lit(None).cast("bigint").alias("weight"), F.lit(None).alias("askers"))
     columns = ["group", "block", "term", "documents", "counts", "ids", "weight", "askers"]
