@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import functools
 import io
-import itertools
 import json
 import os
 import re
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm.automaton import Automaton
-from tidemark.llm.rows import small_batches, with_columns_from
+from tidemark.llm.rows import small_batches, stage, with_columns_from
 from tidemark.sources.catalog import checkpoint_dir
 from tidemark.sources.files import read_table
 
@@ -35,7 +35,7 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Frequent words in the automaton.  More only make it larger and the rest of the words fewer.
 LEXICON_WORDS = 1 << 16
 #: Distinct words that a worker counts, or remembers the merges of, at a time.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 18
 LETTER, NUMBER, SPACE, OTHER = range(4)
 #: What a word can end with when it begins with an apostrophe.
 SHORT_FORMS = (b"s", b"t", b"m", b"d", b"re", b"ve", b"ll")
@@ -134,12 +134,12 @@ class Lexicon:
                  character_classes(vocabulary_path).view(np.int32)]
         return np.concatenate([[len(parts)], [len(part) for part in parts], *parts]).astype(np.int32)
 
-    def merge(self, word: bytes) -> list[int]:
+    def merge(self, word: bytes) -> bytes:
         ids = self.merged.get(word)
         if ids is None:
             if len(self.merged) >= REMEMBERED_WORDS:
                 self.merged.clear()
-            ids = self.merged[word] = self.vocabulary.merge(word)
+            ids = self.merged[word] = array("i", self.vocabulary.merge(word)).tobytes()
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -173,8 +173,8 @@ class Lexicon:
         rank = self.automaton.ranks(data, start, end)
         new = np.flatnonzero(rank < 0)
         merged = [self.merge(raw[a:b]) for a, b in zip(start[new].tolist(), end[new].tolist(), strict=True)]
-        sizes = np.fromiter(map(len, merged), np.int64, len(merged))
-        table = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(merged), np.int32, sizes.sum())])
+        sizes = np.fromiter(map(len, merged), np.int64, len(merged)) // 4
+        table = np.concatenate([self.ids, np.frombuffer(b"".join(merged), np.int32)])
         source, count = self.first_id[rank].astype(np.int64), self.first_id[rank + 1] - self.first_id[rank]
         source[new], count[new] = len(self.ids) + np.cumsum(sizes) - sizes, sizes
         ends = np.cumsum(count)
@@ -189,7 +189,11 @@ def _lexicon(file: str, vocabulary_path: str) -> Lexicon:
 
 
 def frequent_words(documents: DataFrame, size: int) -> list[bytes]:
-    """The `size` most frequent words of all texts, counted in Spark; ties go to the smaller word."""
+    """The most frequent words of all texts, `size` at most, counted in Spark.
+
+    They are those above a count; how many there would be for each of some counts decides it.  A word
+    that stands only once isn't frequent.
+    """
     words = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+")
 
     def tally(chunks: Counter) -> pa.RecordBatch:
@@ -209,8 +213,16 @@ def frequent_words(documents: DataFrame, size: int) -> list[bytes]:
                 chunks.clear()
         yield tally(chunks)
 
-    counted = documents.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row["word"].encode() for row in counted.orderBy(F.desc("n"), "word").limit(size).collect()]
+    counted = stage(documents.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+                    .where("n > 1").withColumn("step", F.floor(16 * F.log2("n"))))
+    steps, total = sorted(counted.groupBy("step").count().collect(), reverse=True), 0
+    least = None
+    for step, words_there in steps:
+        total += words_there
+        if total > size:
+            break
+        least = step
+    return [row["word"].encode() for row in counted.where(F.col("step") >= F.lit(least)).select("word").collect()]
 
 
 def share_lexicon(spark: SparkSession, words: list[bytes], vocabulary_path: str) -> str:
