@@ -91,7 +91,56 @@ def test_outcomes_match_brute_force(spark):
         assert r.avg_days_to_cancel == (pytest.approx(sum(days) / len(days)) if days else None)
 
 
+def on_each_day(rows):
+    """(day, service): (holders, gained, lost), found by asking for every client's latest record on every day."""
+    groups = records(rows)
+    times = [r[0] for group in groups.values() for r in group]
+    days = [min(times).date() + dt.timedelta(days=i) for i in range((max(times).date() - min(times).date()).days + 1)]
+
+    def valid(text):
+        try:
+            return dt.date.fromisoformat(text.strip()) if len(text.strip()) == 10 else None
+        except ValueError:
+            return None
+
+    def holds(group, day):
+        known = [r for r in group if r[0].date() <= day]
+        if not known or max(known)[1] == sh.CANCELLED:
+            return False
+        start, end = valid(max(known)[5]), valid(max(known)[6])
+        return start is not None and start <= day and (not max(known)[6] or end is not None and end >= day)
+
+    out, before = {}, defaultdict(set)
+    for day in days:
+        now = defaultdict(set)
+        for (client, service), group in groups.items():
+            if holds(group, day):
+                now[service].add(client)
+        for service in {*now, *before}:
+            row = len(now[service]), len(now[service] - before[service]), len(before[service] - now[service])
+            if any(row):
+                out[day, service] = row
+        before = now
+    return out
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_movement_matches_a_look_at_every_day(spark, seed):
+    draw, rows = random.Random(seed), []
+    dates = ["2024-02-20", "2024-03-04", " 2024-03-09 ", "2024-03-15", "2024-03-30", "2024-02-30", "soon"]  # made up, two invalid
+    for offset in range(150):
+        payload = {"service": draw.choice(["TV", "tv ", "SMS"]), "client_id": str(draw.randint(1, 12)), "soc": "A",
+                   "start_date": draw.choice(dates), "expiration_date": draw.choice([None, None, *dates])}
+        topic = f"subscriber.service.{draw.choice(['activate', 'change', 'cancel', 'renew'])}"
+        when = START + dt.timedelta(hours=draw.randint(0, 40) * 12)
+        rows.append((None, json.dumps(payload).encode(), topic, 0, offset, when, 0))
+    found = sh.movement_by_day(spark.createDataFrame(rows + rows[:20], MESSAGE_SCHEMA)).collect()
+    assert len(found) == len({(r.day, r.service_key) for r in found})
+    assert {(r.day, r.service_key): (r.holders, r.gained, r.lost) for r in found} == on_each_day(rows)
+
+
 def test_no_messages_no_history(spark, scratch):
     none = spark.createDataFrame([], MESSAGE_SCHEMA)
     sh.merge_history(spark, none, "no_history", f"{scratch}/none")
     assert sh.history_rows(spark, "no_history").count() == 0 and sh.outcomes_by_month(none).count() == 0
+    assert sh.movement_by_day(none).count() == 0

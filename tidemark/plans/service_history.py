@@ -6,15 +6,15 @@ share of the feed, so records are dealt out by time as well (see `operators.orde
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType, TimestampType
 
-from tidemark.functions.dates import MONTH_FORMAT
+from tidemark.functions.dates import MONTH_FORMAT, strict_date
 from tidemark.operators.messages import POSITION
-from tidemark.operators.ordered import CHUNK, GROUP, nearest_value, range_chunks
+from tidemark.operators.ordered import CHUNK, GROUP, nearest_value, range_chunks, top_per_group
 from tidemark.operators.upsert import BUCKET, BUCKETS, bucket_of, register_state_table
-from tidemark.sources.catalog import replace_partitions, staged
+from tidemark.sources.catalog import replace_partitions, staged, written
 from tidemark.sources.files import read_table, use_utc
 from tidemark.streaming.monitors import STATE_SCHEMA, service_events
 
@@ -98,3 +98,55 @@ def activation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How activations of each service and month went on, from the raw messages."""
     use_utc(spark)
     return outcomes_by_month(read_table(spark, data_dir, "broker_messages"))
+
+
+def held_periods(records: DataFrame) -> DataFrame:
+    """client_id, service_key, first_day and last_day of each unbroken time in which a client held a service.
+
+    On a day, the latest record up to its end decides: the client holds the service unless that is a
+    cancellation, from its start date to its expiration date.  An invalid date counts as not held, a
+    missing expiration as open.  last_day is null while nothing has ended the holding.
+    `records` hold the last record of each client, service and `day`, so a client's window has one row a day.
+    """
+    in_time = Window.partitionBy(*KEYS).orderBy("day")
+    start, end = strict_date("start_date"), strict_date("expiration_date")
+    usable = (F.col("topic") != CANCELLED) & start.isNotNull() & (F.col("expiration_date").isNull() | end.isNotNull())
+    decided = records.withColumn("until", F.date_sub(F.lead("day").over(in_time), 1)).where(usable)
+    # `least` and `greatest` pass over nulls, so an open end stays open only if neither limit is known.
+    spans = decided.select(*KEYS, F.greatest("day", start).alias("day"), F.least("until", end).alias("last_day"))
+    spans = spans.where(F.col("last_day").isNull() | (F.col("day") <= F.col("last_day")))
+    before = F.lag("last_day").over(in_time)
+    begins = F.coalesce(F.date_add(before, 1) != F.col("day"), F.lit(True))
+    numbered = spans.withColumn("begins", begins).withColumn("period", F.count_if("begins").over(in_time))
+    return numbered.groupBy(*KEYS, "period").agg(F.min("day").alias("first_day"), F.max_by("last_day", "day").alias("last_day")).drop("period")
+
+
+def movement_by_day(messages: DataFrame) -> DataFrame:
+    """day, service_key, holders, gained, lost: clients holding each service, and those who began or ceased to.
+
+    Days run from the first to the last UTC day with a usable message; a day and service without
+    holders and losses has no row.  Repeated messages and the order of arrival change nothing.
+    """
+    events = service_events(messages).where("event_ts IS NOT NULL").withColumn("day", F.to_date("event_ts"))
+    records = written(top_per_group(events, [*KEYS, "day"], ORDER))
+    end = F.lit(records.agg(F.max("day")).first()[0]).cast("date")
+    steps = F.array(F.struct(F.col("first_day").alias("day"), F.lit(1).alias("gained"), F.lit(0).alias("lost")),
+                    F.struct(F.date_add("last_day", 1).alias("day"), F.lit(0).alias("gained"), F.lit(1).alias("lost")))
+    moved = held_periods(records).select("service_key", F.inline(steps)).where(F.col("day") <= end).groupBy("service_key", "day").agg(
+        F.sum("gained").alias("gained"), F.sum("lost").alias("lost"))
+    # One row a day and service from here on; days without movement repeat the holders of the last one with any.
+    in_time = Window.partitionBy("service_key").orderBy("day")
+    held = moved.withColumn("holders", F.sum(F.col("gained") - F.col("lost")).over(in_time))
+    until = F.when(F.col("holders") > 0, F.coalesce(F.date_sub(F.lead("day").over(in_time), 1), end)).otherwise(F.col("day"))
+    days = held.withColumn("until", until).select("*", F.explode(F.sequence("day", "until")).alias("on"))
+
+    def on_first(count: str):
+        return F.when(F.col("on") == F.col("day"), F.col(count)).otherwise(F.lit(0)).alias(count)
+
+    return days.select(F.col("on").alias("day"), "service_key", "holders", on_first("gained"), on_first("lost"))
+
+
+def daily_subscriber_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clients held, gained and lost each service on each day, from the raw messages."""
+    use_utc(spark)
+    return movement_by_day(read_table(spark, data_dir, "broker_messages"))
