@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.partitions import partition_calendar
+from tidemark.operators.snapshots import came_late
 from tidemark.plans import backfill as bf
 from tidemark.sources import catalog
 from tidemark.sources.catalog import register_table
@@ -301,3 +302,35 @@ def test_a_calendar_of_many_periods_loads(spark, scratch, sf001):
     source = spark.read.parquet(f"{sf001}/client_snapshots.parquet")
     result = bf.backfill(spark, source, calendar, "many_periods", f"{scratch}/many")
     assert len(result.loaded) == source.where("is_cancel = '0' AND snapshot_month IS NOT NULL").select("snapshot_month").distinct().count()
+
+
+def snapshot_rows(spark, rows):
+    """Made-up versions (client, balance, timestamp, flag, month), all created in March 2021."""
+    return spark.createDataFrame([(c, float(b), ts(t), d("2021-03-17"), flag, month) for c, b, t, flag, month in rows], SNAPSHOT_SCHEMA)
+
+
+def test_late_versions_correct_loaded_months(spark, scratch):
+    april, may = "2022-04-01", "2022-05-01"
+    loaded = [(1, 10, "2022-04-05", "0", april), (2, 20, "2022-04-06", "0", april), (None, 5, None, "0", april), (1, 11, "2022-05-05", "0", may)]
+    late = [(1, 12, "2022-05-02", "0", april), (1, 13, "2022-05-02", "0", april), (2, 99, "2022-05-03", "1", april),
+            (3, 30, "2022-05-01", "0", april), (None, 6, "2022-05-01", "0", april)]
+    table, path = "corrected_monthly", f"{scratch}/monthly"
+    assert bf.correct_periods(spark, snapshot_rows(spark, loaded), table, path).where("change = 'added'").count() == 4
+    files = set(spark.table(table).where(F.col("mondate") == may).inputFiles())
+
+    changes = bf.correct_periods(spark, snapshot_rows(spark, late), table, path).drop("snapshot_timestamp").collect()
+    assert sorted(map(tuple, changes), key=str) == sorted(
+        [(april, 1, "changed", 10, 13), (april, 3, "added", None, 30), (april, None, "changed", 5, 6)], key=str)
+    want = bf.latest_rows(snapshot_rows(spark, loaded + late), [april, may], "month", "mondate").select(*spark.table(table).columns)
+    assert sorted(map(tuple, spark.table(table).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert set(spark.table(table).where(F.col("mondate") == may).inputFiles()) == files
+
+    before = sorted(spark.table(table).inputFiles())
+    assert bf.correct_periods(spark, snapshot_rows(spark, late), table, path).count() == 0
+    assert sorted(spark.table(table).inputFiles()) == before
+
+
+def test_only_versions_after_their_month_are_late(spark):
+    rows = [(1, 1, "2022-04-30T23:59:59", "0", "2022-04-01"), (2, 1, "2022-05-01", "0", "2022-04-01"), (3, 1, None, "0", "2022-04-01"),
+            (4, 1, "2022-05-01", "0", "April"), (5, 1, "2022-03-01", "0", "2022-04-01"), (6, 1, "2022-05-01", "0", None)]
+    assert [r.record_id for r in snapshot_rows(spark, rows).where(came_late()).collect()] == [2]

@@ -136,6 +136,12 @@ def late_versions(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def came_late() -> Column:
+    """Whether a version's timestamp lies after the month it is filed under; false without a timestamp or a valid month."""
+    end = F.to_timestamp_ntz(F.add_months(F.trunc(F.try_to_date("snapshot_month", "yyyy-MM-dd"), "month"), 1))
+    return F.coalesce(F.col("snapshot_timestamp") >= end, F.lit(False))
+
+
 def latest_cancelled(snapshots: DataFrame) -> DataFrame:
     """Client months whose newest version is cancelled while an active version exists.
 

@@ -32,7 +32,7 @@ from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, Struc
 from tidemark.functions.dates import DAY_FORMAT, previous_month_start
 from tidemark.operators import partitions, snapshots
 from tidemark.operators.upsert import merge_greatest, register_state_table
-from tidemark.sources.catalog import append, clear_partition, register_table, replace_partitions
+from tidemark.sources.catalog import append, clear_partition, register_table, replace_partitions, written
 
 #: Session options under which Hive before 4.0 can read what is written.
 LEGACY_PARQUET = {"spark__sql__parquet__writeLegacyFormat": "true", "spark__sql__parquet__outputTimestampType": "INT96"}
@@ -271,6 +271,33 @@ def refresh_periods(spark: SparkSession, source: DataFrame, table: str, path: st
     return filled
 
 
+def correct_periods(spark: SparkSession, versions: DataFrame, table: str, path: str) -> DataFrame:
+    """Correct loaded months with snapshot `versions` that came after their backfill; return what that changed.
+
+    A stored row holds all that versions are ranked by, so it is enough to compare it with the best
+    new version: the snapshots of the first load are not read again.  Only months with a change are
+    rewritten, and the same versions a second time change nothing.  Returned: mondate, client_id, change
+    ('added' or 'changed'), bon_before, and bon and snapshot_timestamp as they are now.
+    """
+    register_table(spark, table, path, target_schema(), ["mondate"])
+    new = written(snapshots.latest_active(versions))
+    months = [r[0] for r in new.select("mondate").distinct().collect()]
+    # A null month is a partition too, which isin would miss.
+    stored = spark.table(table).where(F.col("mondate").isin(months) | (F.col("mondate").isNull() if None in months else F.lit(False)))
+    rank = F.struct(*snapshots.VERSION_ORDER)
+    same = F.col("mondate").eqNullSafe(F.col("_month")) & F.col("client_id").eqNullSafe(F.col("_client"))
+    before = stored.select(F.col("mondate").alias("_month"), F.col("client_id").alias("_client"), rank.alias("_before"))
+    better = F.col("_before").isNull() | (rank > F.col("_before"))
+    changes = written(new.join(before, same, "left").where(better))
+    changed = [r[0] for r in changes.select("mondate").distinct().collect()]
+    if changed:
+        keys = changes.select(F.col("mondate").alias("_month"), F.col("client_id").alias("_client"))
+        kept = stored.where(F.coalesce(F.col("mondate").isin(changed), F.lit(None in changed))).join(keys, same, "left_anti")
+        replace_partitions(kept.unionByName(changes.select(*kept.columns)), table, rebalance=True)
+    return changes.select("mondate", "client_id", F.when(F.col("_before").isNull(), "added").otherwise("changed").alias("change"),
+                          F.col("_before.bon").alias("bon_before"), "bon", "snapshot_timestamp")
+
+
 # Columns of the current-state client table.
 CURRENT_SCHEMA = StructType([
     StructField("client_id", LongType()),
