@@ -10,6 +10,7 @@ from tidemark.plans import log_maintenance as lm
 from tidemark.sources import catalog
 from tidemark.sources.broker import MESSAGE_SCHEMA, file_stream
 from tidemark.streaming import ingest as ing
+from tidemark.streaming.progress import LoadedPositions
 
 
 def messages(spark, offsets, day=1, **fields):
@@ -139,3 +140,32 @@ def test_erased_clients_leave_no_row_and_other_partitions_stay(spark, scratch):
     assert set(kept) <= {*spark.table("erased_log").inputFiles(), *spark.table("erased_monthly").inputFiles()}
     again = lm.erase_clients(spark, [7], "erased_log", "erased_monthly")
     assert again.agg(F.sum("rows_removed")).first()[0] == 0
+
+
+def test_lost_checkpoints_neither_double_nor_lose_messages(spark, log, monkeypatch):
+    notes = {"idempotent": True, "progress_table": f"{log.table}_progress", "progress_path": f"{log.path}_progress"}
+    log.add(messages(spark, range(6)))
+    log.add(messages(spark, [6, 7, 7]))  # one message comes twice and stays so
+    log.drain(**notes)
+    first = log.rows()
+
+    log.add(messages(spark, range(8, 12)))
+    with monkeypatch.context() as patch:  # rows are written, but never noted as complete
+        patch.setattr(LoadedPositions, "finish", stop)
+        with pytest.raises(Exception, match="made-up failure"):
+            log.drain(**notes)
+    assert len(log.rows()) == 13
+
+    for i in range(2):
+        log.checkpoint += f"_lost{i}"
+        log.add(messages(spark, [12 + i]))
+        log.drain(**notes)
+        every = [*range(7), 7, 7, *range(8, 13 + i)]
+        assert log.rows() == sorted(map(tuple, ing.log_rows(messages(spark, every), clock="timestamp").collect()), key=str)
+    assert not set(first) - set(log.rows())
+
+
+def test_progress_needs_batches_that_can_be_told_apart(spark, log):
+    log.add(messages(spark, range(2)))
+    with pytest.raises(ValueError, match="idempotent"):
+        log.drain(progress_table="some_progress", progress_path=f"{log.path}_progress")

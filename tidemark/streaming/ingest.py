@@ -33,6 +33,7 @@ from tidemark.plans.log_maintenance import LOG_PARTITIONS, LOG_SCHEMA
 from tidemark.sources.broker import starting_offsets_json
 from tidemark.sources.catalog import (add_columns, append, file_names, finish_replacement, overwrite_partitions, register_table,
                                       replace_partitions, session_conf, staged)
+from tidemark.streaming.progress import LoadedPositions
 
 LOG_COLUMNS = tuple(f.name for f in LOG_SCHEMA.fields)
 BATCH_COLUMN = "load_batch"
@@ -123,12 +124,19 @@ def with_client_attributes(rows: DataFrame, clients: DataFrame) -> DataFrame:
     return joined.withColumn("client_known", F.coalesce("_known", F.lit(False))).drop("_client", "_known")
 
 
+def batch_name(stream: str, batch_id: int) -> str:
+    """What exactly-once ingestion calls a batch in BATCH_COLUMN."""
+    return f"{stream}-{batch_id:012d}"
+
+
 class LogBatchWriter:
     """`foreachBatch` callback appending each micro-batch to the log (and quarantine)."""
 
     def __init__(self, table: str, idempotent: bool, checkpoint: str, quarantine: str | None = None,
-                 after_write: Callable[[int], None] | None = None, more: Sequence[str] = (), clients: str | None = None):
+                 after_write: Callable[[int], None] | None = None, more: Sequence[str] = (), clients: str | None = None,
+                 progress: LoadedPositions | None = None):
         self.table = table
+        self.progress = progress
         self.columns = [*LOG_COLUMNS, *more]
         self.clients = clients
         self.idempotent = idempotent
@@ -139,8 +147,7 @@ class LogBatchWriter:
     def _write(self, rows: DataFrame, table: str, batch_id: int) -> None:
         if self.idempotent:
             stream = stream_id(rows.sparkSession, self.checkpoint)
-            tagged = rows.withColumn(BATCH_COLUMN, F.lit(f"{stream}-{batch_id:012d}"))
-            overwrite_partitions(tagged, table)
+            overwrite_partitions(rows.withColumn(BATCH_COLUMN, F.lit(batch_name(stream, batch_id))), table)
         else:
             append(rows, table)
 
@@ -150,6 +157,21 @@ class LogBatchWriter:
         self._write(rows.select(*self.columns), self.table, batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.progress is None:
+            self._load(batch, batch_id)
+        else:
+            stream = stream_id(batch.sparkSession, self.checkpoint)
+            name = batch_name(stream, batch_id)
+            batch = self.progress.begin(batch, stream, name).persist()
+            try:
+                self._load(batch, batch_id)
+                self.progress.finish(batch, name)
+            finally:
+                batch.unpersist()
+        if self.after_write is not None:
+            self.after_write(batch_id)
+
+    def _load(self, batch: DataFrame, batch_id: int) -> None:
         if self.quarantine is None:
             self._log(batch, batch_id)
         else:
@@ -161,8 +183,6 @@ class LogBatchWriter:
                 self._log(batch.where(F.col("_reason").isNull()), batch_id)
             finally:
                 batch.unpersist()
-        if self.after_write is not None:
-            self.after_write(batch_id)
 
 
 def ingest(spark: SparkSession, messages: DataFrame, table: str, path: str, checkpoint: str, *,
@@ -171,7 +191,8 @@ def ingest(spark: SparkSession, messages: DataFrame, table: str, path: str, chec
            quarantine_table: str | None = None,
            quarantine_path: str | None = None, trigger: str = "available_now",
            interval: str = "10 seconds", after_write: Callable[[int], None] | None = None,
-           more_fields: Sequence[str] = (), clients: str | None = None) -> StreamingQuery:
+           more_fields: Sequence[str] = (), clients: str | None = None,
+           progress_table: str | None = None, progress_path: str | None = None) -> StreamingQuery:
     """Start the ingestion of a message stream into the log table.
 
     `messages` is a streaming DataFrame in the broker layout (Kafka or file
@@ -187,8 +208,13 @@ def ingest(spark: SparkSession, messages: DataFrame, table: str, path: str, chec
     after a batch is written and before it is committed.  `more_fields` of the
     payload become columns, also of a log that began without them.  `clients`
     names a table with one row per client, read anew for every batch, whose
-    attributes the log rows then carry (see `with_client_attributes`).
+    attributes the log rows then carry (see `with_client_attributes`).  With
+    `idempotent`, a progress table keeps what is loaded, so that a stream whose
+    checkpoint was lost can begin anew without loading a message twice (see
+    `streaming.progress`).
     """
+    if progress_table is not None and not (idempotent and progress_path):
+        raise ValueError("a progress table needs a path and idempotent batches")
     more = [StructField(name, StringType()) for name in more_fields] + (CLIENT_FIELDS if clients else [])
     register_log(spark, table, path, idempotent, more)
     src = messages
@@ -206,8 +232,11 @@ def ingest(spark: SparkSession, messages: DataFrame, table: str, path: str, chec
             q_parts = [BATCH_COLUMN]
         register_table(spark, quarantine_table, quarantine_path, q_schema, q_parts)
         keep = ["topic", "partition", "offset", "value"]
+    progress = None
+    if progress_table is not None:
+        progress, keep = LoadedPositions(spark, progress_table, progress_path, table), keep or list(POSITION)
     stamped = log_rows(src, clock, offset_hours, keep=keep, with_reason=quarantine_table is not None, more_fields=more_fields)
-    writer = LogBatchWriter(table, idempotent, checkpoint, quarantine_table, after_write, [f.name for f in more], clients)
+    writer = LogBatchWriter(table, idempotent, checkpoint, quarantine_table, after_write, [f.name for f in more], clients, progress)
     ws = stamped.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if trigger == "available_now":
         ws = ws.trigger(availableNow=True)
