@@ -42,7 +42,7 @@ class LoadedPositions:
             return batch
         # One row for each partition of the broker.
         start = spark.createDataFrame(self.loaded, "topic string, partition int, _loaded bigint")
-        rows = batch.join(F.broadcast(start), ["topic", "partition"], "left")
+        rows = batch.join(start, ["topic", "partition"], "left")
         return rows.where(F.col("_loaded").isNull() | (F.col("offset") >= F.col("_loaded"))).select(*batch.columns)
 
     def finish(self, batch: DataFrame, name: str) -> None:
