@@ -165,6 +165,16 @@ def test_lost_checkpoints_neither_double_nor_lose_messages(spark, log, monkeypat
     assert not set(first) - set(log.rows())
 
 
+def test_messages_loaded_before_are_passed_over_without_a_shuffle(spark, scratch):
+    progress = LoadedPositions(spark, "unshuffled_progress", f"{scratch}/progress", "no_log")
+    progress.loaded = [("t", 0, 4), ("t", 1, 9), ("u", 0, 9)]
+    batch = messages(spark, range(6)).unionByName(messages(spark, [0]).withColumn("topic", F.lit(None).cast("string")))
+    left = progress.begin(batch, "stream", "stream-0")
+    assert sorted(map(tuple, left.select("topic", "offset").collect()), key=str) == [("t", 4), ("t", 5), (None, 0)]
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_progress_needs_batches_that_can_be_told_apart(spark, log):
     log.add(messages(spark, range(2)))
     with pytest.raises(ValueError, match="idempotent"):

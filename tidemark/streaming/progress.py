@@ -8,6 +8,8 @@ write to a log.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -40,16 +42,21 @@ class LoadedPositions:
         self._note(spark.range(1), name, False)
         if not self.loaded:
             return batch
-        # One row for each partition of the broker.
-        start = spark.createDataFrame(self.loaded, "topic string, partition int, _loaded bigint")
-        rows = batch.join(start, ["topic", "partition"], "left")
-        return rows.where(F.col("_loaded").isNull() | (F.col("offset") >= F.col("_loaded"))).select(*batch.columns)
+        # One entry for each partition of the broker.  A join would send all messages of a partition to one task.
+        ends = defaultdict(list)
+        for topic, partition, offset in self.loaded:
+            ends[topic] += [F.lit(partition), F.lit(offset).cast("bigint")]
+        by_topic = F.create_map(*[c for topic, offsets in ends.items() for c in (F.lit(topic), F.create_map(*offsets))])
+        loaded = by_topic[F.col("topic")][F.col("partition")]
+        return batch.where(loaded.isNull() | (F.col("offset") >= loaded))
 
     def finish(self, batch: DataFrame, name: str) -> None:
         """Note that all rows of the batch `name` are in the log."""
         reached = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-        # A batch without rows is complete too.
-        self._note(batch.sparkSession.range(1).join(reached, how="left"), name, True)
+        # One row for each partition of the broker.  Collected first, since the one task that writes them would otherwise
+        # read the whole batch.  A batch without rows is complete too.
+        ends = [tuple(row) for row in reached.collect()] or [(None, None, None)]
+        self._note(batch.sparkSession.createDataFrame(ends, reached.schema), name, True)
 
     def _note(self, rows: DataFrame, name: str, complete: bool) -> None:
         known = [F.col(c) if c in rows.columns else F.lit(None).alias(c) for c in ("topic", "partition", "next_offset")]
@@ -68,5 +75,5 @@ class LoadedPositions:
                 spec = dict(part.split("=", 1) for part in row[0].split("/"))
                 if spec["load_batch"] in broken:
                     clear_partition(spark, self.log, spec)
-        reached = notes.join(last.where("whole"), "load_batch", "left_semi").where("next_offset IS NOT NULL")
+        reached = notes.join(last.where("whole"), "load_batch", "left_semi").dropna(subset=["topic", "partition", "next_offset"])
         return [tuple(row) for row in reached.groupBy("topic", "partition").agg(F.max("next_offset")).collect()]
