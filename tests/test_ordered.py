@@ -3,7 +3,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordered import CHUNK, neighbour_changes, ordered_row_number, range_chunks
+from tidemark.operators.ordered import (CHUNK, GROUP, nearest_value, neighbour_changes, ordered_row_number, range_chunks,
+                                        spread_rows)
 from tidemark.sources.catalog import session_conf
 
 
@@ -67,3 +68,17 @@ def test_offset_gaps_across_blocks(spark):
             if b > a + 1:
                 want.append((t, p, a + 1, b - 1, b - a - 1))
     assert got == sorted(want)
+
+
+def test_nearest_value_looks_into_other_chunks_for_spread_groups_only(spark):
+    chunked = range_chunks(_rows(spark), ["g"], [F.col("t").asc_nulls_first(), F.col("id").asc_nulls_first()], chunks=8)
+    spread = spread_rows(chunked)
+    places = chunked.groupBy(GROUP).agg(F.count_distinct(CHUNK).alias("n")).where("n > 1").select(GROUP)
+    found = spread.select(GROUP).distinct()
+    assert 0 < found.count() == places.count() and not found.exceptAll(places).count()
+    for after in (False, True):
+        order = [F.desc("t"), F.desc("id")] if after else ["t", "id"]
+        in_time = Window.partitionBy("g").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        want = chunked.select("id", F.last("v", ignorenulls=True).over(in_time).alias("near"))
+        got = nearest_value(chunked, spread, ["t", "id"], F.col("v"), "near", after).select("id", "near")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -48,7 +48,7 @@ def range_chunks(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    return _with_group_key(written(df.repartitionByRange(n, *keys).withColumn(CHUNK, F.spark_partition_id())), group)
+    return _with_group_key(written(df.repartitionByRange(n, *keys).withColumn(CHUNK, F.spark_partition_id()), "zstd"), group)
 
 
 def chunk_offsets(chunked: DataFrame) -> DataFrame:
@@ -99,20 +99,25 @@ def neighbour_changes(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     return totals.select(*[F.col(f"{GROUP}.{g}").alias(g) for g in group], "changes")
 
 
-def nearest_value(chunked: DataFrame, order: Sequence[str], value: Column, name: str, after: bool = False) -> DataFrame:
+def spread_rows(chunked: DataFrame) -> DataFrame:
+    """The rows of groups that lie in several chunks: one or two groups for each chunk, however many there are."""
+    places = chunked.groupBy(GROUP).agg(F.min(CHUNK).alias("_from"), F.max(CHUNK).alias("_to"))
+    return chunked.join(written(places.where("_from < _to").select(GROUP)), GROUP, "left_semi")
+
+
+def nearest_value(chunked: DataFrame, spread: DataFrame, order: Sequence[str], value: Column, name: str,
+                  after: bool = False) -> DataFrame:
     """Add `name`: the nearest non-null `value` in the rows before each row of its group, or after it.
 
-    `chunked` comes from `range_chunks` with the same `order`, columns that go up with nulls first.
-    What a chunk lacks comes from one row per group and chunk, so a hot group stays spread.
+    `chunked` comes from `range_chunks` with the same `order`, columns that go up with nulls first, and
+    `spread` has those of its rows that `spread_rows` finds.  What a chunk lacks comes from one row per chunk
+    of such a group, so a hot group stays spread and the rows of all others are shuffled once.
     """
-    marked = chunked.withColumn("_value", value)
     rows = [F.col(c).desc_nulls_last() if after else F.col(c).asc_nulls_first() for c in order]
     earlier = Window.partitionBy(CHUNK, GROUP).orderBy(*rows).rowsBetween(Window.unboundedPreceding, -1)
-    place = F.struct(*order)
-    edge = (F.min_by if after else F.max_by)("_value", place)
-    edges = marked.where(F.col("_value").isNotNull()).groupBy(GROUP, CHUNK).agg(edge.alias("_edge"))
-    chunks = chunked.select(GROUP, CHUNK).distinct().join(edges, [GROUP, CHUNK], "left")
+    edge = (F.min_by if after else F.max_by)(value, F.when(value.isNotNull(), F.struct(*order)))
+    edges = spread.groupBy(GROUP, CHUNK).agg(edge.alias("_edge"))
     passed = Window.partitionBy(GROUP).orderBy(F.desc(CHUNK) if after else F.asc(CHUNK)).rowsBetween(Window.unboundedPreceding, -1)
-    beyond = chunks.select(GROUP, CHUNK, F.last("_edge", ignorenulls=True).over(passed).alias("_beyond"))
-    near = marked.withColumn("_near", F.last("_value", ignorenulls=True).over(earlier)).join(beyond, [GROUP, CHUNK])
-    return near.withColumn(name, F.coalesce("_near", "_beyond")).drop("_value", "_near", "_beyond")
+    beyond = edges.select(GROUP, CHUNK, F.last("_edge", ignorenulls=True).over(passed).alias("_beyond"))
+    near = chunked.withColumn("_near", F.last(value, ignorenulls=True).over(earlier)).join(beyond, [GROUP, CHUNK], "left")
+    return near.withColumn(name, F.coalesce("_near", "_beyond")).drop("_near", "_beyond")

@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType, TimestampTyp
 
 from tidemark.functions.dates import MONTH_FORMAT, strict_date
 from tidemark.operators.messages import POSITION
-from tidemark.operators.ordered import CHUNK, GROUP, nearest_value, range_chunks, top_per_group
+from tidemark.operators.ordered import CHUNK, GROUP, nearest_value, range_chunks, spread_rows, top_per_group
 from tidemark.operators.upsert import BUCKET, BUCKETS, bucket_of, register_state_table
 from tidemark.sources.catalog import replace_partitions, staged, written
 from tidemark.sources.files import read_table, use_utc
@@ -33,11 +33,17 @@ def with_versions(records: DataFrame) -> DataFrame:
 
     The last version is open-ended.  `records` have one row per broker position.
     """
-    chunked = range_chunks(records, KEYS, [F.col(c).asc_nulls_first() for c in ORDER])
-    state = F.struct(*STATE)
-    opened = nearest_value(chunked, ORDER, state, "_before").withColumn("opens", ~F.col("_before").eqNullSafe(state))
-    ended = nearest_value(opened, ORDER, F.when(F.col("opens"), F.col("event_ts")), "_next", after=True)
-    return ended.withColumn("valid_to", F.coalesce("_next", F.lit(OPEN_END).cast("timestamp"))).drop("_before", "_next", CHUNK, GROUP)
+    # The keys are in GROUP as well, and needn't be shuffled twice.
+    chunked = range_chunks(records, KEYS, [F.col(c).asc_nulls_first() for c in ORDER]).drop(*KEYS)
+    state, spread = F.struct(*STATE), spread_rows(chunked)
+
+    def opened(rows: DataFrame) -> DataFrame:
+        known = nearest_value(rows, spread, ORDER, state, "_before")
+        return known.withColumn("opens", ~F.col("_before").eqNullSafe(state)).drop("_before")
+
+    ended = nearest_value(opened(chunked), opened(spread), ORDER, F.when(F.col("opens"), F.col("event_ts")), "_next", after=True)
+    return ended.withColumn("valid_to", F.coalesce("_next", F.lit(OPEN_END).cast("timestamp"))).select(
+        f"{GROUP}.*", "*").drop("_next", CHUNK, GROUP)
 
 
 def merge_history(spark: SparkSession, messages: DataFrame, table: str, path: str, buckets: int = 64) -> None:
@@ -81,7 +87,7 @@ def outcomes_by_month(messages: DataFrame) -> DataFrame:
     # Only the first following outcome counts, and cancellations stand before renewals.
     chunked = range_chunks(counted, KEYS, [F.col("event_ts").asc_nulls_first(), F.col("kind").asc_nulls_first()])
     outcome = F.when(F.col("kind") < 2, F.struct("event_ts", "kind"))
-    found = nearest_value(chunked, ["event_ts", "kind"], outcome, "next", after=True).where("kind = 2")
+    found = nearest_value(chunked, spread_rows(chunked), ["event_ts", "kind"], outcome, "next", after=True).where("kind = 2")
     days = (F.unix_micros("next.event_ts") - F.unix_micros("event_ts")) / F.lit(86_400_000_000)
 
     def counts(kind: int):
