@@ -111,6 +111,21 @@ def test_rows_carry_what_is_known_of_their_client(spark, log):
     assert spark.table(log.table).count() == len(ids)
 
 
+def test_rows_of_a_busy_client_are_written_by_several_tasks(spark, log):
+    for i in range(4):
+        log.add(messages(spark, range(500 * i, 500 * i + 500), client_id="42"))
+    spark.sql("SELECT 42L AS client_id, 1.5D AS bon, DATE '2024-01-01' AS create_date").write.saveAsTable(f"clients_of_{log.table}")
+    small = {"spark__sql__adaptive__advisoryPartitionSizeInBytes": "1k", "spark__sql__autoBroadcastJoinThreshold": "-1",
+             "spark__sql__adaptive__autoBroadcastJoinThreshold": "-1"}
+    with catalog.session_conf(spark, **small):
+        ing.drain(ing.ingest(spark, file_stream(spark, log.folder), log.table, log.path, log.checkpoint, clock="timestamp",
+                             clients=f"clients_of_{log.table}"))
+    rows = spark.table(log.table)
+    assert rows.where("client_known AND bon = 1.5").count() == 2000
+    files = rows.select("update_date", F.input_file_name()).distinct().groupBy("update_date").count().collect()
+    assert all(day["count"] > 1 for day in files)
+
+
 def test_saved_positions_outrank_commits_of_a_fast_clock(spark, scratch):
     commits = [("t", 0, 2, dt.datetime(2024, 1, 1)), ("t", 0, 3, dt.datetime(2199, 1, 1))]
     spark.createDataFrame(commits, ing.POSITIONS_SCHEMA).write.parquet(f"{scratch}/positions")

@@ -152,9 +152,16 @@ class LogBatchWriter:
             append(rows, table)
 
     def _log(self, rows: DataFrame, batch_id: int) -> None:
-        if self.clients is not None:
-            rows = with_client_attributes(rows, rows.sparkSession.table(self.clients))
-        self._write(rows.select(*self.columns), self.table, batch_id)
+        if self.clients is None:
+            self._write(rows.select(*self.columns), self.table, batch_id)
+            return
+        spark = rows.sparkSession
+        # The join sends all rows of a client to one task, which sorts them; whatever is larger than a usual task is dealt to several.
+        usual = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        with session_conf(spark, spark__sql__adaptive__skewJoin__skewedPartitionFactor="0",
+                          spark__sql__adaptive__skewJoin__skewedPartitionThresholdInBytes=usual):
+            rows = with_client_attributes(rows, spark.table(self.clients))
+            self._write(rows.select(*self.columns), self.table, batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.progress is None:
